@@ -1,0 +1,23 @@
+"""Column names that come from data or from file headers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnLike = Column | str
+
+
+def column(name: ColumnLike) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    if isinstance(name, Column):
+        return name
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def header_name(cell: Column) -> Column:
+    """The column that a header cell names: `` Bare Nuclei`` is ``bare_nuclei``."""
+    return F.replace(F.lower(F.trim(cell)), F.lit(" "), F.lit("_"))
+
+
+def plain_name(cell: str) -> str:
+    """``header_name`` for a name in a schema."""
+    return cell.strip(" ").lower().replace(" ", "_")

@@ -1,0 +1,111 @@
+"""Growing trees from few cells: each task takes all cells of a fold and a bundle of trees."""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablelearn.learners.arrays import midpoints, to_matrix, to_vector
+from tablelearn.learners.cart.forest import LEAF, NODES, Forest
+from tablelearn.learners.cart.rules import TIE, Rules, split_impurity
+from tablelearn.limits import task_count
+
+BUNDLE_TREES = 25
+
+
+def grow_in_bundles(
+    cells: DataFrame, variants: Sequence[Rules], width: int, n_classes: int
+) -> DataFrame:
+    """The ``NODES`` per ``fold`` and ``variant``. One fold's cells must fit in one block."""
+    bundles = [
+        f"struct({variant} AS variant, {first} AS first_tree)"
+        for variant, rules in enumerate(variants)
+        for first in range(0, rules.n_trees, BUNDLE_TREES)
+    ]
+
+    def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        fold, variant, first_tree = key
+        rules, first = variants[variant.as_py()], first_tree.as_py()
+        trees = np.arange(first, min(first + BUNDLE_TREES, rules.n_trees))
+        counts = to_matrix(table["weights"], n_classes)
+        weights = rules.resample(trees, to_vector(table["draw"]), counts)
+        nodes = _grow(to_matrix(table["vector"], width), weights, trees, rules).to_table()
+        labelled = nodes.add_column(0, "variant", pa.repeat(variant, nodes.num_rows))
+        return labelled.add_column(0, "fold", pa.repeat(fold, nodes.num_rows))
+
+    bundle = ["fold", "variant", "first_tree"]
+    return (
+        cells.selectExpr("*", f"inline(array({', '.join(bundles)}))")
+        .repartition(task_count(cells.sparkSession), *bundle)
+        .groupBy(*bundle)
+        .applyInArrow(grow, f"fold int, variant int, {NODES}")
+    )
+
+
+def _grow(values: np.ndarray, weights: np.ndarray, trees: np.ndarray, rules: Rules) -> Forest:
+    """Grow a bundle's trees together, level by level, from weights per tree, cell and class."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    tree_place, cell = np.nonzero(weights.any(axis=2))
+    weights = weights[tree_place, cell].T
+    grown, node = np.unique(tree_place, return_inverse=True)
+    tree, node_id = trees[grown], np.ones(len(grown), np.int64)
+    levels = []
+    for depth in range(rules.max_depth + 1):
+        totals = _sum_by(node, weights, len(tree))
+        mixed = np.count_nonzero(totals, axis=0) > 1
+        large = totals.sum(axis=0) >= rules.min_samples_split
+        may_split = mixed & large & (depth < rules.max_depth)
+        allowed = may_split[:, None] & rules.allowed_features(tree, node_id, values.shape[1])
+        entry, tried = np.nonzero(allowed[node])
+        candidates = (node[entry], tried, ranks[cell[entry], tried])
+        shape = (len(tree), values.shape[1], len(distinct))
+        feature, below, above = _best_splits(candidates, shape, weights[:, entry], totals, rules)
+        threshold = np.where(feature == LEAF, 0.0, midpoints(distinct[below], distinct[above]))
+        levels.append((tree, node_id, np.full(len(tree), depth), feature, threshold, totals.T))
+
+        splits = feature != LEAF
+        if not splits.any():
+            break
+        moves = splits[node]
+        node, cell, weights = node[moves], cell[moves], weights[:, moves]
+        node = 2 * (np.cumsum(splits) - 1)[node] + (values[cell, feature[node]] > threshold[node])
+        tree = np.repeat(tree[splits], 2)
+        node_id = (2 * node_id[splits, None] + [0, 1]).ravel()
+    return Forest(*map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(
+    candidates: tuple[np.ndarray, np.ndarray, np.ndarray],
+    shape: tuple[int, int, int],
+    weights: np.ndarray,
+    totals: np.ndarray,
+    rules: Rules,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From weights per (node, feature, value's rank): each node's feature and ranks to part."""
+    keys, place = np.unique(np.ravel_multi_index(candidates, shape), return_inverse=True)
+    node, feature, rank = np.unravel_index(keys, shape)
+    sums = _sum_by(place, weights, len(keys))
+    so_far = np.cumsum(sums, axis=1)
+    left = so_far - (so_far - sums)[:, np.searchsorted(keys, keys - rank)]
+    right = totals[:, node] - left
+    smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
+    valid = np.flatnonzero(smaller_side >= rules.min_samples_leaf)
+
+    scores = split_impurity(left.take(valid, axis=1), right.take(valid, axis=1), rules.criterion)
+    lowest = np.full(shape[0], math.inf)
+    np.minimum.at(lowest, node[valid], scores)
+    tied = valid[scores <= lowest[node[valid]] + TIE]
+    split_nodes, first = np.unique(node[tied], return_index=True)
+    best = tied[first]
+
+    chosen = np.zeros((3, shape[0]), int)
+    chosen[0] = LEAF
+    chosen[:, split_nodes] = feature[best], rank[best], rank[best + 1]
+    return tuple(chosen)
+
+
+def _sum_by(group: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    return np.array([np.bincount(group, of_class, groups) for of_class in weights], float)
