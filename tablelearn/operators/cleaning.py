@@ -11,6 +11,9 @@ from tablelearn.functions.numbers import all_of, is_numeric_text
 from tablelearn.limits import BLOCK_ROWS
 from tablelearn.operators.frames import require_columns
 
+# What laboratories write for a value that was not measured.
+SENTINEL = "?"
+
 
 def is_filled(field: StructField) -> Column:
     """True where a column's cell is neither null nor NaN."""
@@ -25,7 +28,7 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
-def replace_sentinel(df: DataFrame, tokens: Sequence[str] = ("?",)) -> DataFrame:
+def replace_sentinel(df: DataFrame, tokens: Sequence[str] = (SENTINEL, "")) -> DataFrame:
     """Make every text cell null that is exactly one of the tokens."""
     return df.withColumns(
         {name: F.when(~column(name).isin(*tokens), column(name)) for name in text_columns(df)}

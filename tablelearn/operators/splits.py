@@ -37,7 +37,7 @@ class Folds:
     @property
     def assigned(self) -> Column:
         """Each row's fold, with -1 for null."""
-        return F.coalesce(F.col("fold"), F.lit(-1))
+        return F.coalesce(F.col("fold").cast("int"), F.lit(-1))
 
     def trains_on(self, assigned: Assigned, fold: int | Column) -> Assigned:
         """Whether rows assigned to these folds are training rows of ``fold``."""

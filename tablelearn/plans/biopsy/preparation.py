@@ -29,7 +29,7 @@ def clean_biopsies(biopsies: DataFrame, output: str) -> DataFrame:
     A question mark or empty text is a missing cell, and its row is dropped.
     """
     numbers = (*BIOPSY_SCORES, LABEL)
-    marked = cleaning.replace_sentinel(select_columns(biopsies, COLUMNS), (BIOPSIES.missing, ""))
+    marked = cleaning.replace_sentinel(select_columns(biopsies, COLUMNS))
     texts = [name for name in cleaning.text_columns(marked) if name in numbers]
     malformed = any_of(F.col(name).isNotNull() & ~is_numeric_text(name) for name in texts)
     quarantined = table_sink(marked.where(malformed), f"{output}/quarantine")

@@ -21,6 +21,11 @@ TIME, LOAD = "ts", "power_load"
 READING = "feeder_id bigint, ts timestamp_ntz, power_load double"
 
 
+def as_one_feeder(series: DataFrame) -> DataFrame:
+    """A table of one series, with the columns ``time`` and ``power_load``, as raw readings."""
+    return series.withColumnRenamed("time", "reading_time").withColumn("feeder_id", F.lit(0))
+
+
 def readings(raw: DataFrame, keep: Sequence[str] = FEEDER) -> DataFrame:
     """The rows with a readable time, as ``ts``; a load that is not finite becomes null.
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import any_of, is_numeric_text, parse_number
 from tablelearn.functions.times import parse_timestamp
+from tablelearn.operators.cleaning import SENTINEL
 from tablelearn.operators.groups import Step
 from tablelearn.operators.series import clean_series
 from tablelearn.plans.uploads.inspection import BLANK_CELLS, REQUIRED_COLUMNS
 from tablelearn.session import cached, new_folder
 from tablelearn.sources import documents
 from tablelearn.sources.sinks import table_sink
-from tablelearn.sources.tables import BIOPSIES, BIOPSY_SCORES, CSV_UPLOADS
+from tablelearn.sources.tables import BIOPSY_SCORES, CSV_UPLOADS
 
 
 def ingest_load_files(uploads: DataFrame, output: str) -> DataFrame:
@@ -38,7 +39,7 @@ def ingest_load_files(uploads: DataFrame, output: str) -> DataFrame:
 def ingest_biopsy_files(uploads: DataFrame, output: str) -> DataFrame:
     """Store the laboratory records that have a number in every column."""
     names = REQUIRED_COLUMNS["biopsy"]
-    malformed = any_of(_is_malformed(name, (*BLANK_CELLS, BIOPSIES.missing)) for name in names)
+    malformed = any_of(_is_malformed(name, (*BLANK_CELLS, SENTINEL)) for name in names)
     incomplete = any_of(~is_numeric_text(name) for name in names)
     reason = F.when(incomplete, F.when(malformed, "malformed cell").otherwise("missing cell"))
 
@@ -64,6 +65,13 @@ def ingest_passenger_files(uploads: DataFrame, output: str) -> DataFrame:
     return _ingest(uploads, "passenger", reason, typed, output, optional=["full_name"])
 
 
+JOBS = {
+    "load": ingest_load_files,
+    "biopsy": ingest_biopsy_files,
+    "passenger": ingest_passenger_files,
+}
+
+
 def load_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean, ordered series per uploaded load file."""
     return ingest_load_files(CSV_UPLOADS.load(spark, data_dir), new_folder(spark, "load-files"))

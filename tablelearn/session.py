@@ -19,6 +19,9 @@ from tablelearn.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Spark removes a checkpoint once no frame uses it only if it is told to.
+SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,10 +31,8 @@ _shipping = threading.Lock()
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without a master, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tablelearn").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=conf or {}).getOrCreate()
+    builder = SparkSession.builder.appName("tablelearn").config(map=SETTINGS | (conf or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelearn.functions.names import plain_name
+from tablelearn.functions.names import column, plain_name
 
 BIOPSY_SCORES = (
     "clump_thickness",
@@ -34,40 +34,47 @@ WINE_MEASUREMENTS = (
 )
 FLOWER_MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
+# Cells that stand for no value in a CSV column of numbers or times.
+MISSING_CELLS = ("", "?", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+
 
 def csv_scan(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     renames: Mapping[str, str] | None = None,
-    missing: str = "",
     multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header. ``Bare Nuclei`` becomes ``bare_nuclei``, then is renamed.
 
     Without ``types`` they are inferred, which takes a pass of its own. Stated types are matched
-    to the header by name, other columns are text, and a cell that does not fit fails the job.
-    ``multiline`` allows line breaks in quoted cells, but keeps a file from being split.
+    to the header by name, other columns are text, and a cell that is neither of its type nor one
+    of the ``MISSING_CELLS`` fails the job. ``multiline`` allows line breaks in quoted cells, but
+    keeps a file from being split.
     """
-    reader = spark.read.options(
-        header=True, escape='"', nullValue=missing, multiLine=multiline, mode="FAILFAST"
-    )
-    df = reader.csv(path, inferSchema=types is None)
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST")
+    df = reader.csv(path, inferSchema=types is None, enforceSchema=False)
     names = [(renames or {}).get(name, name) for name in map(plain_name, df.columns)]
-    if types is not None:
-        stated = [DataType.fromDDL(types.get(name, "string")) for name in names]
-        schema = StructType(list(map(StructField, df.columns, stated)))
-        df = reader.csv(path, schema=schema, enforceSchema=False)
-    return df.toDF(*names)
+    typed = {name: _typed(name, types[name]) for name in names if name in (types or {})}
+    return df.toDF(*names).withColumns(typed)
+
+
+def _typed(name: str, data_type: str) -> Column:
+    if data_type == "string":
+        return column(name)
+    cell = F.trim(column(name))
+    without_zeros = F.regexp_replace(cell, r"\.0*\z", "")
+    complaint = F.concat(F.lit(f"Column {name} holds a cell that is no {data_type}: "), cell)
+    readings = (cell.try_cast(data_type), without_zeros.try_cast(data_type))
+    return F.when(~cell.isin(*MISSING_CELLS), F.coalesce(*readings, F.raise_error(complaint)))
 
 
 @dataclass(frozen=True)
 class Table:
-    """An input table's name and column types, and what its CSV form looks like."""
+    """An input table's name and column types, and whether its cells may hold line breaks."""
 
     name: str
     types: Mapping[str, str]
-    missing: str = ""
     multiline: bool = False
 
     @property
@@ -92,9 +99,13 @@ class Table:
     ) -> DataFrame:
         """The table from a location of its own. Jobs check for the columns that they need."""
         if file_format == "csv":
-            return csv_scan(spark, path, self.types, renames, self.missing, self.multiline)
+            return csv_scan(spark, path, self.types, renames, self.multiline)
         return spark.read.load(path, file_format).withColumnsRenamed(dict(renames or {}))
 
+    def stream(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The table as a stream of the Parquet files that arrive in a folder."""
+        return spark.readStream.schema(self.schema).parquet(landing)
+
 
 LOAD_READINGS = Table(
     "load_readings",
@@ -123,7 +134,6 @@ BIOPSIES = Table(
         "bare_nuclei": "string",
         "diagnosis": "int",
     },
-    missing="?",
 )
 PASSENGERS = Table(
     "passengers",
