@@ -23,6 +23,7 @@ from tablelearn.plans.wine import grading
 from tablelearn.plans.wine.preparation import encode_assays
 from tablelearn.session import start_session
 from tablelearn.sources import tables
+from tablelearn.sources.batch_table import Maintained
 from tablelearn.sources.documents import documents_in_folder
 from tablelearn.streaming import classifiers
 from tablelearn.streaming import load as streams
@@ -68,7 +69,7 @@ class Job(NamedTuple):
     streams: bool = False
 
 
-def _merge_job(summary: str, kind: Callable[..., history.Maintained]) -> Job:
+def _merge_job(summary: str, kind: Callable[..., Maintained]) -> Job:
     def run(raw: DataFrame, output: str, batch_id: int, **options: str) -> None:
         kind(raw.sparkSession, output, **options).apply(raw, batch_id)
 
@@ -77,7 +78,7 @@ def _merge_job(summary: str, kind: Callable[..., history.Maintained]) -> Job:
 
 def _stream_job(
     summary: str,
-    kind: Callable[..., history.Maintained],
+    kind: Callable[..., Maintained],
     inputs: Sequence[str] = ("readings",),
     options: Sequence[str] = (),
 ) -> Job:

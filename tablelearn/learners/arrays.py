@@ -28,6 +28,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat places that are known to be valid, by NumPy's fastest way to get them."""
+    return values.take(places, mode="wrap")
+
+
 def uniform(*parts: int | np.ndarray) -> np.ndarray:
     """Numbers in [0, 1) that depend only on the given integers, which are broadcast together.
 

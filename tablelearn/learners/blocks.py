@@ -29,8 +29,8 @@ def pack_blocks(rows: DataFrame, work: int, pack: Callable[[pa.Table], Any]) ->
     """One row with a pickled ``block`` for about every ``BLOCK_ROWS`` rows.
 
     Rows are dealt out and ordered by their ``draw``. That evens out the tasks, and makes sums
-    come out the same to the last bit on every run. ``work``, the rows times the fits that share a
-    pass, says how many tasks are worth starting.
+    come out the same to the last bit on every run. ``work``, the rows times the outputs or fits
+    that share a pass, says how many tasks are worth starting.
     """
     spark = rows.sparkSession
     ship_package(spark)

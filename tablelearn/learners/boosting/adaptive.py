@@ -21,7 +21,7 @@ from tablelearn.learners.boosting.steps import Start, Step, Stump
 from tablelearn.learners.cart.levels import best_splits
 from tablelearn.learners.cart.rules import TIE, split_impurity
 from tablelearn.learners.examples import Examples
-from tablelearn.limits import BROADCAST_ROWS
+from tablelearn.limits import BROADCAST_ROWS, Limit
 from tablelearn.operators.frames import local_frame, union_all
 from tablelearn.operators.splits import Folds
 
@@ -78,12 +78,6 @@ class AdaptiveBoosting(Booster):
         scale = (n_classes - 1) ** 2 * sum(stump.alpha for stump in taken[1:])
         return softmax(scores * (n_classes / scale if scale else 0.0))
 
-    def fit(self, examples: Examples) -> BoostedModel:
-        try:
-            return super().fit(examples)
-        except _TooManyValues:
-            return self.fit_by_sorting(examples)
-
     @staticmethod
     def held_out(
         candidates: Mapping[int, AdaptiveBoosting], examples: Examples, folds: Folds
@@ -116,6 +110,12 @@ class AdaptiveBoosting(Booster):
             model = replace(model, steps=(*model.steps, stump))
         return model
 
+    def _fit(self, examples: Examples, one_task_rows: Limit) -> BoostedModel:
+        try:
+            return super()._fit(examples, one_task_rows)
+        except _TooManyValues:
+            return self.fit_by_sorting(examples)
+
     def _stump(self, feature: int, cut: float, left: np.ndarray, right: np.ndarray) -> Stump | None:
         """The stump for a split with these class weights, unless it is no better than chance."""
         n_classes, total = len(left), left.sum() + right.sum()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -21,15 +21,15 @@ from tablelearn.learners.boosting.model import BoostedModel, staged_outputs
 from tablelearn.learners.boosting.passes import ClusterBlocks, StepPlan, boost, boost_in_task
 from tablelearn.learners.boosting.steps import Step
 from tablelearn.learners.examples import Examples
-from tablelearn.learners.models import HELD_OUT, held_out_batch
-from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS
+from tablelearn.learners.models import HELD_OUT, Learner, held_out_batch
+from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, Limit
 from tablelearn.operators.frames import local_frame, union_all
 from tablelearn.operators.splits import Folds, assigned_fold
 from tablelearn.session import checkpoint, shared_folder
 
 
 @dataclass(frozen=True)
-class Booster(ABC):
+class Booster(Learner):
     """Takes up to ``n_estimators`` steps, each shrunk by ``learning_rate``."""
 
     n_estimators: int = 50
@@ -58,16 +58,10 @@ class Booster(ABC):
         If the rows make just one block there is nothing to add up between tasks, and the block's
         task takes all the steps.
         """
-        table = _BinnedTable.of(self, examples, None)
-        bins, outputs = table.bins, examples.outputs
-        blocks = unpack_blocks(table.blocks)
-        if table.n_rows <= BLOCK_ROWS.of(examples.rows.sparkSession):
-            (steps,) = blocks.map(partial(boost_in_task, self, bins, outputs)).collect()
-        else:
-            with ClusterBlocks(blocks, 1, outputs) as rows:
-                (steps,) = boost([self], bins, outputs, rows)
-        on_values = tuple(step.on_values(bins) for step in steps)
-        return BoostedModel(examples.features, examples.labels, self, on_values)
+        return self._fit(examples, one_task_rows=BLOCK_ROWS)
+
+    def refit(self, examples: Examples) -> BoostedModel:
+        return self._fit(examples, one_task_rows=BROADCAST_ROWS)
 
     @staticmethod
     def held_out(candidates: Mapping[int, Booster], examples: Examples, folds: Folds) -> DataFrame:
@@ -87,6 +81,18 @@ class Booster(ABC):
             parts.append(lay_out(runs, table, examples.outputs, folds))
         return union_all(*parts)
 
+    def _fit(self, examples: Examples, one_task_rows: Limit) -> BoostedModel:
+        table = _BinnedTable.of(self, examples, None)
+        bins, outputs = table.bins, examples.outputs
+        if table.n_rows <= one_task_rows.of(examples.rows.sparkSession):
+            joined = unpack_blocks(table.blocks.coalesce(1)).glom().map(Block.join)
+            (steps,) = joined.map(partial(boost_in_task, self, bins, outputs)).collect()
+        else:
+            with ClusterBlocks(unpack_blocks(table.blocks), 1, outputs) as rows:
+                (steps,) = boost([self], bins, outputs, rows)
+        on_values = tuple(step.on_values(bins) for step in steps)
+        return BoostedModel(examples.features, examples.labels, self, on_values)
+
 
 class Run(NamedTuple):
     """One fit, and the candidates that it serves after each number of steps."""
@@ -129,7 +135,8 @@ class _BinnedTable(NamedTuple):
         if not n_rows:
             raise NothingToLearn("Boosting needs training rows")
         bins = booster.choose_bins(examples, n_rows)
-        return cls(pack_blocks(rows, n_rows, partial(Block.from_table, bins)), bins, fold_sizes)
+        blocks = pack_blocks(rows, n_rows * examples.outputs, partial(Block.from_table, bins))
+        return cls(blocks, bins, fold_sizes)
 
     @property
     def n_rows(self) -> int:

@@ -1,10 +1,17 @@
-"""Boosters whose every round fits regression trees to the slope of a loss."""
+"""Boosters whose every round fits regression trees to the slope of a loss.
+
+Whatever is summed over rows is first rounded to a grid so fine that the largest possible sum just
+fits a double. Such sums are exact, so a model is the same to the last bit however the rows are
+laid out, and splits that part the rows alike tie exactly.
+"""
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -14,7 +21,7 @@ from tablelearn.learners.boosting.binning import QUANTILE_ROWS, Bins, Block, qua
 from tablelearn.learners.boosting.booster import Booster
 from tablelearn.learners.boosting.passes import StepPlan
 from tablelearn.learners.boosting.probes import (
-    ClassProbe,
+    Derivatives,
     HistogramProbe,
     LeafProbe,
     Probe,
@@ -31,8 +38,24 @@ DEEPEST = 12
 # The least summed curvature of a child; under squared error that is its number of rows.
 MIN_CHILD_COVER = 1.0
 
-# Relative differences this small come from the order in which sums were taken.
-NOISE = 1e-10
+# A gain this small, relative to the scores that it is the difference of, is rounding.
+NOISE = 1e-12
+
+# Nodes whose splits are scored together; few enough for their arrays to stay in the CPU's cache.
+NODES_AT_ONCE = 16
+
+
+def grid_for(total_size: float) -> float:
+    """The finest grid on which values add up exactly if their sizes sum to about this much."""
+    return math.ldexp(1.0, math.frexp(4 * total_size)[1] - 53)
+
+
+def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    """The nearest multiples of the grid."""
+    multiples = values * (1 / grid)
+    np.rint(multiples, out=multiples)
+    multiples *= grid
+    return multiples
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -64,11 +87,11 @@ class TreeBooster(Booster):
 
     @abstractmethod
     def plan_start(self, outputs: int) -> StepPlan:
-        """Find the scores that all rows start from."""
+        """Find the scores that all rows start from, and the grid for sums."""
 
     @abstractmethod
     def slope_and_curvature(
-        self, scores: np.ndarray, target: np.ndarray
+        self, scores: np.ndarray, target: np.ndarray, grid: float
     ) -> tuple[np.ndarray, np.ndarray | float]:
         """What the trees are fitted to, per output and row."""
 
@@ -81,31 +104,33 @@ class TreeBooster(Booster):
         sample = drawn.select(examples.vector).limit(2 * QUANTILE_ROWS).toArrow().column(0)
         return Bins.by_quantile(to_matrix(sample, len(examples.features)), self.max_bins)
 
-    def derivatives(self, block: Block, scores: np.ndarray, round_no: int) -> np.ndarray:
+    def derivatives(
+        self, grid: float, block: Block, scores: np.ndarray, round_no: int
+    ) -> np.ndarray:
         """Slope plus ``1j`` times curvature; 0 for the rows that this round does not see."""
         packed = np.empty(scores.shape, complex)
-        packed.real, packed.imag = self.slope_and_curvature(scores, block.target)
+        packed.real, packed.imag = self.slope_and_curvature(scores, block.target, grid)
         if self.subsample < 1:
-            unseen = np.flatnonzero(uniform(self.seed, round_no, block.draw) >= self.subsample)
-            packed[:, unseen] = 0
+            packed *= uniform(self.seed, round_no, block.draw) < self.subsample
         return packed
 
     def plan_step(self, bins: Bins, outputs: int, taken: Sequence[Step]) -> StepPlan:
         if not taken:
             return (yield from self.plan_start(outputs))
-        levels, totals = yield from self._grow(bins, outputs)
-        values = yield from self.plan_leaves(levels, totals, outputs)
+        grid = taken[0].grid
+        levels, totals = yield from self._grow(partial(self.derivatives, grid), bins, outputs)
+        values = yield from self.plan_leaves(levels, totals, grid)
         return Trees(levels, self.learning_rate * values, totals.imag.copy())
 
     def plan_leaves(
-        self, levels: tuple[Level, ...], totals: np.ndarray, outputs: int
+        self, levels: tuple[Level, ...], totals: np.ndarray, grid: float
     ) -> Generator[Probe, np.ndarray, np.ndarray]:
         """Each leaf's full step, ``G / (H + penalty)``, which needs no further pass."""
         yield from ()
         return totals.real / (totals.imag + self.penalty)
 
     def _grow(
-        self, bins: Bins, outputs: int
+        self, derivatives: Derivatives, bins: Bins, outputs: int
     ) -> Generator[Probe, np.ndarray, tuple[tuple[Level, ...], np.ndarray]]:
         """The levels of a round's trees and the totals of their leaves, in one pass per level.
 
@@ -113,51 +138,53 @@ class TreeBooster(Booster):
         """
         levels: tuple[Level, ...] = ()
         slots = np.arange(outputs)
-        histograms = yield HistogramProbe(self.derivatives, bins.starts, levels, slots)
-        totals = histograms[:, : bins.starts[1]].sum(axis=1)
+        lefts = bins.left_sums((yield HistogramProbe(derivatives, bins.starts, levels, slots)))
+        all_left = bins.starts[1] - 1
+        totals = lefts[:, all_left].copy()
         while True:
-            places, gains, left = self._best_splits(histograms, totals[slots], bins)
-            splits = gains > 0
-            if not splits.any():
+            places, gains = self._best_splits(lefts, totals[slots])
+            splits = np.flatnonzero(gains)
+            if not len(splits):
                 return levels, totals
-            parents, left = slots[splits], left[splits]
+            parents, left = slots[splits], lefts[splits, places[splits]]
             right = totals[parents] - left
 
-            place = np.full(len(totals), bins.starts[1] - 1)
-            gain = np.zeros(len(totals))
+            place, gain = np.full(len(totals), all_left), np.zeros(len(totals))
             place[parents], gain[parents] = places[splits], gains[splits]
             feature, cut = bins.locate(place)
             levels += (Level(feature, cut.astype(bins.dtype), gain, totals.imag.copy()),)
-            totals = np.column_stack([totals, np.zeros_like(totals)]).ravel()
+            totals = np.outer(totals, [1, 0]).ravel()
             totals[2 * parents], totals[2 * parents + 1] = left, right
             if len(levels) == self.max_depth:
                 return levels, totals
 
             lighter = 2 * parents + (right.imag < left.imag)
-            measured = yield HistogramProbe(self.derivatives, bins.starts, levels, lighter)
-            histograms = np.concatenate([measured, histograms[splits] - measured])
+            histograms = yield HistogramProbe(derivatives, bins.starts, levels, lighter)
+            lefts = lefts.take(np.tile(splits, 2), axis=0)
+            lefts[: len(splits)] = bins.left_sums(histograms)
+            lefts[len(splits) :] -= lefts[: len(splits)]
             slots = np.concatenate([lighter, lighter ^ 1])
 
-    def _best_splits(
-        self, histograms: np.ndarray, totals: np.ndarray, bins: Bins
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node, the best split's place in the histogram, its gain or 0, and its left total."""
-        left = histograms.copy()
-        left[:, bins.starts[1:-1]] -= totals[:, None]
-        np.cumsum(left, axis=1, out=left)
-        right = totals[:, None] - left
-        least = MIN_CHILD_COVER * (1 - NOISE)
-
-        def worth(side: np.ndarray) -> np.ndarray:
-            return side.real**2 / (np.maximum(side.imag, least) + self.penalty)
-
-        scores = worth(left) + worth(right)
-        scores *= np.minimum(left.imag, right.imag) >= least
-        places = (scores >= scores.max(axis=1, keepdims=True) * (1 - NOISE)).argmax(axis=1)
-        nodes = np.arange(len(totals))
-        best = scores[nodes, places]
-        gains = best - worth(totals)
-        return places, np.where(gains > NOISE * best, gains, 0), left[nodes, places]
+    def _best_splits(self, lefts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the first place in the histogram with the largest gain, and that gain or 0."""
+        places, best = np.empty(len(totals), int), np.empty(len(totals))
+        for start in range(0, len(totals), NODES_AT_ONCE):
+            nodes = slice(start, start + NODES_AT_ONCE)
+            scores = self._scores(lefts[nodes], totals[nodes, None])
+            places[nodes] = scores.argmax(axis=1)
+            best[nodes] = scores[np.arange(len(scores)), places[nodes]]
+        gains = best - totals.real**2 / np.maximum(totals.imag + self.penalty, MIN_CHILD_COVER)
+        return places, np.where(gains > NOISE * best, gains, 0)
+
+    @np.errstate(divide="ignore", invalid="ignore")
+    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Both sides' ``G^2 / (H + penalty)`` together; 0 where a side is too light."""
+        left_weight = left.imag + self.penalty
+        right_weight = total.imag + 2 * self.penalty - left_weight
+        slope = left.real.copy()
+        scores = slope * slope / left_weight + np.square(total.real - slope) / right_weight
+        scores[np.minimum(left_weight, right_weight) < MIN_CHILD_COVER + self.penalty] = 0
+        return scores
 
 
 @dataclass(frozen=True)
@@ -165,13 +192,15 @@ class NewtonRegressor(TreeBooster):
     """Second-order boosting of squared error from the mean target, with an L2 leaf penalty of 1."""
 
     def plan_start(self, outputs: int) -> StepPlan:
-        rows, total = yield TargetProbe()
-        return Start(np.array([total / rows]))
+        rows, total_size = yield TargetProbe(_count_and_size)
+        grid = grid_for(total_size)
+        total = yield TargetProbe(partial(_sum_on_grid, grid))
+        return Start(np.array([total / rows]), grid)
 
     def slope_and_curvature(
-        self, scores: np.ndarray, target: np.ndarray
+        self, scores: np.ndarray, target: np.ndarray, grid: float
     ) -> tuple[np.ndarray, float]:
-        return target - scores, 1.0
+        return on_grid(target - scores, grid), 1.0
 
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
         return scores.copy()
@@ -182,14 +211,14 @@ class NewtonBoosting(TreeBooster):
     """Second-order boosting of softmax loss from equal scores, with an L2 leaf penalty of 1."""
 
     def plan_start(self, outputs: int) -> StepPlan:
-        yield from ()
-        return Start(np.zeros(outputs))
+        counts = yield TargetProbe(partial(np.bincount, minlength=outputs))
+        return Start(np.zeros(outputs), grid_for(counts.sum()))
 
     def slope_and_curvature(
-        self, scores: np.ndarray, target: np.ndarray
+        self, scores: np.ndarray, target: np.ndarray, grid: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        p = softmax(scores)
-        return _indicators(target, len(p)) - p, 2 * p * (1 - p)
+        p = on_grid(softmax(scores), grid)
+        return _indicators(target, len(p)) - p, on_grid(2 * p * (1 - p), grid)
 
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
         return softmax(scores)
@@ -206,33 +235,40 @@ class GradientBoosting(TreeBooster):
     penalty: ClassVar[float] = 0.0
 
     def plan_start(self, outputs: int) -> StepPlan:
-        counts = yield ClassProbe(outputs)
-        return Start(np.log(np.maximum(counts / counts.sum(), SMALLEST_PROBABILITY)))
+        counts = yield TargetProbe(partial(np.bincount, minlength=outputs))
+        shares = np.maximum(counts / counts.sum(), SMALLEST_PROBABILITY)
+        return Start(np.log(shares), grid_for(counts.sum()))
 
     def slope_and_curvature(
-        self, scores: np.ndarray, target: np.ndarray
+        self, scores: np.ndarray, target: np.ndarray, grid: float
     ) -> tuple[np.ndarray, float]:
-        return _indicators(target, len(scores)) - softmax(scores), 1.0
+        return _indicators(target, len(scores)) - on_grid(softmax(scores), grid), 1.0
 
     def plan_leaves(
-        self, levels: tuple[Level, ...], totals: np.ndarray, outputs: int
+        self, levels: tuple[Level, ...], totals: np.ndarray, grid: float
     ) -> Generator[Probe, np.ndarray, np.ndarray]:
-        sums = yield LeafProbe(self.derivatives, _residual_and_variance, levels, len(totals))
-        steps = np.zeros(len(sums))
-        np.divide(sums.real, sums.imag, out=steps, where=sums.imag > SMALLEST_PROBABILITY)
-        return (outputs - 1) / outputs * steps
+        derivatives, n_classes = partial(self.derivatives, grid), len(totals) >> len(levels)
+        variances = yield LeafProbe(derivatives, partial(_variance, grid), levels, len(totals))
+        steps = np.divide(totals.real, variances, out=np.zeros(len(totals)), where=variances > 0)
+        return (n_classes - 1) / n_classes * steps
 
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
         return softmax(scores)
 
 
+def _count_and_size(target: np.ndarray) -> np.ndarray:
+    return np.array([len(target), np.abs(target).sum()])
+
+
+def _sum_on_grid(grid: float, target: np.ndarray) -> np.ndarray:
+    return on_grid(target, grid).sum()
+
+
 def _indicators(codes: np.ndarray, n_classes: int) -> np.ndarray:
     return codes == np.arange(n_classes, dtype=codes.dtype)[:, None]
 
 
-def _residual_and_variance(derivatives: np.ndarray) -> np.ndarray:
-    """``r + 1j p (1 - p)``. The size of ``r`` is ``p`` or ``1 - p``, so ``p`` is not needed."""
+def _variance(grid: float, derivatives: np.ndarray) -> np.ndarray:
+    """``p (1 - p)``. The size of the slope is ``p`` or ``1 - p``, so ``p`` is not needed."""
     size = np.abs(derivatives.real)
-    packed = derivatives.copy()
-    packed.imag = size * (1 - size)
-    return packed
+    return on_grid(size * (1 - size), grid)

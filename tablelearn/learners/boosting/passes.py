@@ -18,7 +18,7 @@ from tablelearn.learners.boosting.steps import Step
 CHECKPOINT_ROUNDS = 20
 
 # Rows times outputs that a task works on at a time, so that its arrays stay in the CPU's cache.
-PIECE_ENTRIES = 65_536
+PIECE_ENTRIES = 100_000
 
 StepPlan = Generator[Probe, np.ndarray, Step | None]
 Fits = dict[int, Progress]
@@ -39,8 +39,8 @@ class ClusterBlocks:
     def __init__(self, blocks: RDD, n_fits: int, outputs: int):
         self._rounds = 0
         self._replaced: list[RDD] = []
-        self._fits = blocks.map(partial(_begin, n_fits, outputs))
-        self._fits.persist(StorageLevel.MEMORY_AND_DISK)
+        self._fits = blocks.flatMap(partial(_begin, n_fits, outputs))
+        self._fits.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __enter__(self) -> ClusterBlocks:
         return self
@@ -60,7 +60,7 @@ class ClusterBlocks:
         """Add a step to each fit that goes on. The work is done as part of the next probe."""
         self._replaced.append(self._fits)
         self._fits = self._fits.map(partial(_advance, steps))
-        self._fits.persist(StorageLevel.MEMORY_AND_DISK)
+        self._fits.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._rounds += 1
         if self._rounds % CHECKPOINT_ROUNDS == 0:
             self._fits.checkpoint()
@@ -74,8 +74,7 @@ class TaskBlocks:
     """One fit's blocks and their running scores, in the memory of one task."""
 
     def __init__(self, rows: Block, outputs: int):
-        pieces = rows.pieces(max(PIECE_ENTRIES // outputs, 1))
-        self._fits = [_begin(1, outputs, piece) for piece in pieces]
+        self._fits = _begin(1, outputs, rows)
 
     def measure(self, probes: Mapping[int, Probe]) -> Sums:
         """The fit's probe, answered for all rows."""
@@ -116,8 +115,11 @@ def boost_in_task(booster: Stepper, bins: Bins, outputs: int, rows: Block) -> li
     return boost([booster], bins, outputs, TaskBlocks(rows, outputs))[0]
 
 
-def _begin(n_fits: int, outputs: int, block: Block) -> Fits:
-    return {i: Progress(block, np.zeros((outputs, len(block.target)))) for i in range(n_fits)}
+def _begin(n_fits: int, outputs: int, block: Block) -> list[Fits]:
+    return [
+        {i: Progress(piece, np.zeros((outputs, len(piece.target)))) for i in range(n_fits)}
+        for piece in block.pieces(max(PIECE_ENTRIES // outputs, 1))
+    ]
 
 
 def _measure(probes: Mapping[int, Probe], fits: Fits) -> Sums:

@@ -8,6 +8,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
+from tablelearn.learners.arrays import gather
 from tablelearn.learners.boosting.binning import Block
 from tablelearn.learners.boosting.steps import Level, Router, Step
 
@@ -55,26 +56,13 @@ class Probe(Protocol):
 
 
 class TargetProbe(NamedTuple):
-    """The number of rows and their target's sum."""
+    """A few sums over the rows' targets."""
 
-    n_bytes: int = 16
+    sums: Callable[[np.ndarray], np.ndarray]
+    n_bytes: int = 0
 
     def measure(self, progress: Progress) -> np.ndarray:
-        target = progress.block.target
-        return np.array([len(target), target.sum()])
-
-
-class ClassProbe(NamedTuple):
-    """The number of rows per class."""
-
-    n_classes: int
-
-    @property
-    def n_bytes(self) -> int:
-        return 8 * self.n_classes
-
-    def measure(self, progress: Progress) -> np.ndarray:
-        return np.bincount(progress.block.target, minlength=self.n_classes)
+        return self.sums(progress.block.target)
 
 
 class HistogramProbe(NamedTuple):
@@ -103,13 +91,13 @@ class HistogramProbe(NamedTuple):
         slots = progress.router.slots(self.levels).ravel()
         offset = np.full(len(values) << len(self.levels), -1)
         offset[self.slots] = np.arange(len(self.slots)) * width
-        entries = np.flatnonzero((offset >= 0).take(slots))
+        entries = np.flatnonzero(gather(offset >= 0, slots))
         n_rows = bins.shape[1]
         rows = entries if len(values) == 1 else entries - entries // n_rows * n_rows
-        offsets, values = offset.take(slots.take(entries)), values.take(entries)
+        offsets, values = gather(offset, gather(slots, entries)), gather(values, entries)
         flat = sums.reshape(-1)
         for start, feature in zip(self.starts, bins):
-            np.add.at(flat[start:], offsets + feature.take(rows), values)
+            np.add.at(flat[start:], offsets + gather(feature, rows), values)
         return sums
 
 
@@ -123,11 +111,11 @@ class LeafProbe(NamedTuple):
 
     @property
     def n_bytes(self) -> int:
-        return 16 * self.n_slots
+        return 8 * self.n_slots
 
     def measure(self, progress: Progress) -> np.ndarray:
         values = self.summand(progress.derivatives(self.derivatives))
-        sums = np.zeros(self.n_slots, values.dtype)
+        sums = np.zeros(self.n_slots)
         np.add.at(sums, progress.router.slots(self.levels).ravel(), values.ravel())
         return sums
 

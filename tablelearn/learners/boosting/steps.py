@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tablelearn.learners.arrays import gather
 from tablelearn.learners.boosting.binning import Bins
 
 
@@ -44,9 +45,9 @@ class Router:
                 goes_right = self.features[level.feature] > level.cut[:, None]
                 self._slots = 2 * self._slots + goes_right
             else:
-                places = (level.feature * len(self._rows)).take(self._slots)
+                places = gather(level.feature * len(self._rows), self._slots)
                 places += self._rows
-                goes_right = self.features.take(places) > level.cut.take(self._slots)
+                goes_right = gather(self.features, places) > gather(level.cut, self._slots)
                 self._slots += self._slots
                 self._slots += goes_right
             self._depth += 1
@@ -54,9 +55,10 @@ class Router:
 
 
 class Start(NamedTuple):
-    """The first step: the same score for all rows."""
+    """The first step: the same score for all rows. It fixes the ``grid`` of the fit's sums."""
 
     values: np.ndarray
+    grid: float | None = None
 
     def add_to(self, scores: np.ndarray, router: Router) -> None:
         """Add the step to the scores of the router's rows."""
@@ -76,7 +78,7 @@ class Trees(NamedTuple):
 
     def add_to(self, scores: np.ndarray, router: Router) -> None:
         """Add the step to the scores of the router's rows."""
-        scores += self.values.take(router.slots(self.levels))
+        scores += gather(self.values, router.slots(self.levels))
 
     def on_values(self, bins: Bins) -> Trees:
         """The same step for features that are not binned."""

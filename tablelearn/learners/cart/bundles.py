@@ -15,11 +15,14 @@ from tablelearn.limits import task_count
 
 BUNDLE_TREES = 25
 
+# Trees times cells that are grown at a time, which bounds a task's memory.
+ENTRIES_AT_ONCE = 500_000
+
 
 def grow_in_bundles(
     cells: DataFrame, variants: Sequence[Rules], width: int, n_classes: int
 ) -> DataFrame:
-    """The ``NODES`` per ``fold`` and ``variant``. One fold's cells must fit in one block."""
+    """The ``NODES`` per ``fold`` and ``variant``. One fold's cells must be an ordinary group."""
     bundles = [
         f"struct({variant} AS variant, {first} AS first_tree)"
         for variant, rules in enumerate(variants)
@@ -30,9 +33,12 @@ def grow_in_bundles(
         fold, variant, first_tree = key
         rules, first = variants[variant.as_py()], first_tree.as_py()
         trees = np.arange(first, min(first + BUNDLE_TREES, rules.n_trees))
-        counts = to_matrix(table["weights"], n_classes)
-        weights = rules.resample(trees, to_vector(table["draw"]), counts)
-        nodes = _grow(to_matrix(table["vector"], width), weights, trees, rules).to_table()
+        values, counts = to_matrix(table["vector"], width), to_matrix(table["weights"], n_classes)
+        draws, at_once = to_vector(table["draw"]), max(1, ENTRIES_AT_ONCE // table.num_rows)
+        nodes = pa.concat_tables(
+            _grow(values, rules.resample(some, draws, counts), some, rules).to_table()
+            for some in np.split(trees, range(at_once, len(trees), at_once))
+        )
         labelled = nodes.add_column(0, "variant", pa.repeat(variant, nodes.num_rows))
         return labelled.add_column(0, "fold", pa.repeat(fold, nodes.num_rows))
 

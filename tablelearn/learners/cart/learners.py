@@ -24,8 +24,8 @@ from tablelearn.learners.cart.forest import LEAF, Forest
 from tablelearn.learners.cart.levels import grow_by_levels
 from tablelearn.learners.cart.rules import CRITERIA, Rules, impurity
 from tablelearn.learners.examples import Examples
-from tablelearn.learners.models import HELD_OUT, Model, held_out_batch
-from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, task_count
+from tablelearn.learners.models import HELD_OUT, Learner, Model, held_out_batch
+from tablelearn.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
 from tablelearn.operators.frames import union_all
 from tablelearn.operators.splits import SEED, Folds, assigned_fold
 from tablelearn.session import checkpoint, ship_package
@@ -72,7 +72,7 @@ class ForestModel(Model):
 
 
 @dataclass(frozen=True)
-class DecisionTree:
+class DecisionTree(Learner):
     """A classification tree that tries every midpoint between neighbouring values in a node.
 
     A node splits, even without gain, while it is above ``max_depth``, holds two classes and
@@ -190,10 +190,10 @@ def _training_cells(cells: DataFrame, folds: Folds, n_classes: int) -> DataFrame
 def _grow(
     cells: DataFrame, n_cells: int, variants: Sequence[Rules], examples: Examples
 ) -> DataFrame:
-    """Share the trees out among tasks if the cells fit in one block, and otherwise the cells."""
+    """Share the trees out among tasks if a task may hold all cells, and otherwise the cells."""
     ship_package(cells.sparkSession)
     shape = (len(examples.features), examples.outputs)
-    if n_cells <= BLOCK_ROWS.of(cells.sparkSession):
+    if n_cells <= GROUP_ROWS.of(cells.sparkSession):
         return grow_in_bundles(cells, variants, *shape)
     grown = [grow_by_levels(cells, rules, *shape) for rules in variants]
     return union_all(*[nodes.withColumn("variant", F.lit(i)) for i, nodes in enumerate(grown)])

@@ -24,7 +24,7 @@ from tablelearn.functions.names import column
 from tablelearn.learners.arrays import to_matrix, to_vector
 from tablelearn.learners.blocks import Sums, pack_blocks, sum_over_blocks, unpack_blocks
 from tablelearn.learners.examples import Examples
-from tablelearn.learners.models import Model
+from tablelearn.learners.models import Learner, Model
 from tablelearn.operators.frames import local_frame
 from tablelearn.operators.splits import Folds, assigned_fold
 
@@ -47,7 +47,7 @@ class LogisticModel(Model):
 
 
 @dataclass(frozen=True)
-class LogisticRegression:
+class LogisticRegression(Learner):
     """Minimises half the squared weights plus ``c`` times the summed log loss.
 
     The intercept is not penalised.
@@ -135,7 +135,7 @@ def _solve(
     rows = _distinct_rows(examples, folds)
     work = examples.rows.count() * len(problems)
     blocks = unpack_blocks(pack_blocks(rows, work, partial(_pack, width)))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     descents = [_Descent(problem.c, width + 1) for problem in problems]
     nothing = np.zeros(3 + (width + 1) * (width + 2))
     try:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Protocol, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +66,22 @@ class Model(ABC):
         return df.withColumn(name, F.when(self._is_complete(), scores))
 
 
-class Learner(Protocol):
+class Learner(ABC):
     """A frozen dataclass of settings that can be fitted and cross-validated."""
 
+    @abstractmethod
     def fit(self, examples: Examples) -> Model:
         """Fit on all rows."""
 
     @staticmethod
+    @abstractmethod
     def held_out(candidates: Mapping[int, Self], examples: Examples, folds: Folds) -> DataFrame:
         """Fit every candidate on every fold, sharing work, and give the ``HELD_OUT`` rows."""
 
+    def refit(self, examples: Examples) -> Model:
+        """The same model as ``fit``, as the last fit of a search and laid out like the others."""
+        return self.fit(examples)
+
 
 def held_out_batch(
     config_id: int, fold: int, target: np.ndarray, weight: int | np.ndarray, outputs: np.ndarray

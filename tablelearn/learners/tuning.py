@@ -140,7 +140,7 @@ class Search:
 
     def refit_best(self, examples: Examples) -> Model:
         """Fit the best combination on all given rows."""
-        return replace(self.learner, **self.best_settings).fit(examples)
+        return replace(self.learner, **self.best_settings).refit(examples)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per combination: ``config_id``, its settings, its score and ``is_best``."""

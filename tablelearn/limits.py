@@ -25,7 +25,7 @@ class Limit:
 GROUP_ROWS = Limit("spark.tablelearn.groupRows", 500_000)
 
 # Rows in one block, the piece into which hot groups and training sets are cut.
-BLOCK_ROWS = Limit("spark.tablelearn.blockRows", 65_536)
+BLOCK_ROWS = Limit("spark.tablelearn.blockRows", 131_072)
 
 # Rows of a narrow table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.tablelearn.broadcastRows", 1_000_000)

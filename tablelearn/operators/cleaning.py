@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tablelearn.functions.names import column
 from tablelearn.functions.numbers import all_of, is_numeric_text
-from tablelearn.limits import BLOCK_ROWS
+from tablelearn.limits import BLOCK_ROWS, task_count
 from tablelearn.operators.frames import require_columns
 
 # What laboratories write for a value that was not measured.
@@ -74,7 +74,7 @@ def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
         df.groupBy(*cells)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(block_rows))))
-        .repartition(*cells, first)
+        .repartition(task_count(df.sparkSession), *cells, first)
         .withColumn(name, F.explode(F.sequence(first, F.least(first + block_rows - 1, copies))))
         .drop("_first", "_copies")
     )

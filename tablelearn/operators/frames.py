@@ -75,9 +75,13 @@ def keep_horizon(df: DataFrame, time: str, cutoff: datetime) -> DataFrame:
     return df.where(column(time) >= wall_clock(cutoff))
 
 
-def split_at_time(df: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The history before the cutoff and the horizon from it on."""
-    return keep_history(df, time, cutoff), keep_horizon(df, time, cutoff)
+def split_at_time(df: DataFrame, time: str, *cutoffs: datetime) -> tuple[DataFrame, ...]:
+    """The rows before, between and after ascending cutoffs, each of which starts a part."""
+    parts = []
+    for cutoff in cutoffs:
+        parts.append(keep_history(df, time, cutoff))
+        df = keep_horizon(df, time, cutoff)
+    return *parts, df
 
 
 def matrix_to_table(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:

@@ -84,15 +84,20 @@ def keys_of(by: By) -> tuple[str, ...]:
     return by.keys if isinstance(by, Groups) else tuple(by)
 
 
-def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join rows to a table with one row per key, without piling a hot key onto one task.
 
-    The table is computed once and counted. If it is small, it is broadcast. Otherwise only its
-    rows for hot keys are, and the others meet in a shuffle. Should even the hot keys be too many
-    to broadcast, the join is left to Spark's adaptive splitting of skewed partitions.
+    The table is checkpointed and counted, unless the caller has done so and gives its ``size``.
+    If it is small, it is broadcast. Otherwise only its rows for hot keys are, and the others meet
+    in a shuffle. Should even the hot keys be too many to broadcast, the join is left to Spark's
+    adaptive splitting of skewed partitions.
     """
-    table = checkpoint(table)
-    if table.count() <= BROADCAST_ROWS.of(df.sparkSession):
+    if size is None:
+        table = checkpoint(table)
+        size = table.count()
+    if size <= BROADCAST_ROWS.of(df.sparkSession):
         return join_on(df, F.broadcast(table), on, how)
     groups = Groups.measure(df, on)
     if groups.all_hot:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablelearn.functions.names import ColumnLike, column
-from tablelearn.limits import BLOCK_ROWS
+from tablelearn.limits import BLOCK_ROWS, task_count
 from tablelearn.operators.groups import By, Groups, Step, lookup
 from tablelearn.session import checkpoint
 
@@ -74,8 +74,9 @@ def running_totals(df: DataFrame, by: By, order: Order, totals: Mapping[str, str
             .agg(*[F.sum(of).alias(carry[name]) for name, of in totals.items()])
             .withColumns({sums: _before_chunk(sums, groups.keys) for sums in carry.values()})
         )
+        one_per_task = chunks.repartitionById(task_count(df.sparkSession), "_chunk")
         return (
-            lookup(within(chunks, piece), carried, piece)
+            lookup(within(one_per_task, piece), carried, piece)
             .withColumns({name: F.col(name) + F.col(carry[name]) for name in totals})
             .drop(*carry.values(), *_CHUNK_COLUMNS)
         )

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tablelearn.functions.names import column
 from tablelearn.functions.numbers import all_of, is_finite
 from tablelearn.functions.times import day_type_label
+from tablelearn.limits import task_count
 from tablelearn.operators.cleaning import is_filled
 from tablelearn.operators.frames import require_columns, union_all
 from tablelearn.operators.groups import lookup
@@ -175,8 +176,9 @@ def class_density(
     x = F.col("start") + (F.col("end") - F.col("start")) * F.col("point") / (points - 1)
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
     height = F.col("count") * F.exp(-z * z / 2) / F.col("bandwidth")
+    counted = values.groupBy(*keys, "value").count()
     return (
-        lookup(values.groupBy(*keys, "value").count(), curves, keys)
+        lookup(counted.repartition(task_count(df.sparkSession), "value"), curves, keys)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", x)
         .groupBy(*keys, "point", "x")

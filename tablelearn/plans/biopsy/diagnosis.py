@@ -17,7 +17,7 @@ from tablelearn.operators.profiling import table_profile
 from tablelearn.plans.biopsy.preparation import COLUMNS, KEY, LABEL, TEST_SIZE, scored_biopsies
 from tablelearn.plans.holdout import Recipe, holdout_job
 from tablelearn.plans.queries import learned_result
-from tablelearn.session import new_folder
+from tablelearn.session import checkpoint, new_folder
 from tablelearn.sources.tables import BIOPSIES, BIOPSY_SCORES
 
 BENIGN, MALIGNANT = 2, 4
@@ -90,4 +90,4 @@ def biopsy_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_key(examples: Examples) -> Examples:
-    return replace(examples, rows=number_copies(examples.rows), key=KEY)
+    return replace(examples, rows=checkpoint(number_copies(examples.rows)), key=KEY)

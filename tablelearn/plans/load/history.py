@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tablelearn.plans.load.errors import HOUR, latest
 from tablelearn.plans.load.feature_table import KEY, FeatureTable
 from tablelearn.plans.load.readings import CUTOFF, LOAD, READING, TIME, finite_readings, readings
 from tablelearn.session import new_folder
-from tablelearn.sources.batch_table import BatchTable
+from tablelearn.sources.batch_table import BatchTable, Maintained
 from tablelearn.sources.tables import LOAD_READINGS
 
 DELIVERED = ("feeder_id", "received_at")
@@ -21,16 +20,6 @@ DELIVERED = ("feeder_id", "received_at")
 BATCH_CUTS = (CUTOFF, CUTOFF + timedelta(days=4))
 
 
-class Maintained(Protocol):
-    """A stored result that takes batches of input. A batch that it has taken changes nothing."""
-
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Bring the result up to date with one more batch."""
-
-    def result(self) -> DataFrame:
-        """The result as it stands."""
-
-
 class LoadHistory:
     """Every distinct reading, with when it first arrived and how many rows brought it."""
 
@@ -85,10 +74,8 @@ def apply_in_batches(
     table: Maintained, raw: DataFrame, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
     """Feed raw readings to a table in order of receipt. After a stop, call it again."""
-    for batch_id, cut in enumerate(cuts):
-        batch, raw = split_at_time(raw, "received_at", cut)
+    for batch_id, batch in enumerate(split_at_time(raw, "received_at", *cuts)):
         table.apply(batch, batch_id)
-    table.apply(raw, len(cuts))
     return table.result()
 
 

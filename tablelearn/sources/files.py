@@ -5,16 +5,16 @@ import json
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _hadoop(spark: SparkSession) -> Any:
-    return spark.sparkContext._jvm.org.apache.hadoop.fs
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return JavaClass(f"org.apache.hadoop.fs.{name}", spark.sparkContext._gateway._gateway_client)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop(spark).Path(path)
+    location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
 
@@ -38,12 +38,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def set_modified(spark: SparkSession, path: str, millis: int) -> None:
-    """Set a file's modification time, on file systems that allow it."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, millis, -1)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A name for the present state of a file or folder, from its path, size and age."""
     system, location = _locate(spark, path)
@@ -56,16 +50,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file under a hidden name and rename it, so that no reader sees half of it."""
     system, location = _locate(spark, path)
-    hadoop = _hadoop(spark)
-    draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
+    draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(location.toUri(), system.getConf())
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(location.toUri(), system.getConf())
     context.rename(draft, location, options)
 
 

@@ -16,7 +16,7 @@ from tablelearn.session import new_folder
 from tablelearn.sources import documents
 from tablelearn.sources.batch_table import BatchTable
 from tablelearn.sources.tables import BIOPSIES, BIOPSY_SCORES, CSV_UPLOADS, SCREENING_SCORES
-from tablelearn.streaming.running import catch_up, replay, start
+from tablelearn.streaming.running import maintain, replay, start
 
 MODEL_DAY = ("model_id", "day")
 FILE_SCORES = (
@@ -73,8 +73,10 @@ def score_biopsy_files(
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily confusion counts, after the whole screening log has streamed in."""
     folder = new_folder(spark, "stream")
-    log = replay(SCREENING_SCORES.load(spark, data_dir), "scored_at", f"{folder}/landing")
-    return catch_up(log, DailyConfusion(spark, folder), folder)
+    counts = DailyConfusion(spark, folder)
+    arrivals = {"scored_at": SCREENING_SCORES.load(spark, data_dir)}
+    replay(arrivals, folder, lambda log: maintain(log, counts, folder))
+    return counts.result()
 
 
 @learned_result(FILE_SCORES)
@@ -82,6 +84,6 @@ def stream_biopsy_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved diagnosis model's verdicts, after all laboratory files have streamed in."""
     folder = new_folder(spark, "stream")
     model_save(spark, fit_diagnosis_model(BIOPSIES.load(spark, data_dir)), f"{folder}/model")
-    uploads = replay(CSV_UPLOADS.load(spark, data_dir), "uploaded_at", f"{folder}/landing")
-    score_biopsy_files(uploads, folder, f"{folder}/model").awaitTermination()
+    arrivals = {"uploaded_at": CSV_UPLOADS.load(spark, data_dir)}
+    replay(arrivals, folder, lambda uploads: score_biopsy_files(uploads, folder, f"{folder}/model"))
     return spark.read.schema(FILE_SCORES).parquet(f"{folder}/scores")

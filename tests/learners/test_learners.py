@@ -77,12 +77,12 @@ def test_adaptive_boosting_stops_when_perfect_or_unable_to_split(examples, featu
     assert list(model.steps[1:]) == stumps
 
 
-def test_subsampling_draws_the_same_rows_in_any_layout(spark, examples):
-    booster, data = NewtonRegressor(3, subsample=0.5), examples("amount")
+def test_a_subsampled_model_is_the_same_to_the_last_bit_in_any_layout(spark, examples):
+    booster, data = NewtonRegressor(3, max_depth=7, subsample=0.5), examples("amount")
     whole = booster.fit(data)
     assert 160 < whole.steps[1].cover.sum() < 240
     with limits(spark, block_rows=60):
-        assert_same_rows(booster.fit(data).nodes(spark), whole.nodes(spark))
+        assert booster.fit(data).nodes(spark).collect() == whole.nodes(spark).collect()
 
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, examples, monkeypatch):
@@ -125,7 +125,7 @@ def test_a_groups_model_depends_neither_on_other_groups_nor_on_its_route(spark,
 )
 def test_trees_grown_level_by_level_equal_those_grown_in_bundles(spark, examples, learner):
     expected = learner.fit(examples("grade")).nodes(spark).drop("weights")
-    with limits(spark, block_rows=10):
+    with limits(spark, group_rows=100):
         assert_same_rows(learner.fit(examples("grade")).nodes(spark).drop("weights"), expected)
 
 

@@ -9,7 +9,7 @@ from tablelearn.sources import files
 from tablelearn.sources.tables import LOAD_READINGS, OUTSIDE_FORECASTS, SCREENING_SCORES
 from tablelearn.streaming import load, sql
 from tablelearn.streaming.classifiers import DailyConfusion
-from tablelearn.streaming.running import catch_up, replay
+from tablelearn.streaming.running import maintain, replay
 from tests.support.frames import assert_matches_sql
 
 STREAMS = [
@@ -21,22 +21,28 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("kind", "inputs", "last", "expected"), STREAMS, ids=[s[2] for s in STREAMS])
+@pytest.mark.parametrize(
+    ("kind", "inputs", "last", "expected"), STREAMS, ids=[each[2] for each in STREAMS]
+)
 def test_a_stop_before_a_batchs_last_commit_loses_and_doubles_nothing(
     spark, odd_tables, tmp_path, monkeypatch, kind, inputs, last, expected
 ):
-    def scrambled(table):
-        rows = table.load(spark, odd_tables).withColumn("arrival", F.rand(0))
-        return replay(rows, "arrival", f"{tmp_path}/{table.name}", batches=2).drop("arrival")
+    folder, write_json, streams = str(tmp_path), files.write_json, []
 
     def stop_at_last_commit(spark, path, *arguments, **options):
         if path.endswith(f"/{last}/_commits/1.json"):
             raise InterruptedError("stopped")
         write_json(spark, path, *arguments, **options)
 
-    streams, folder, write_json = list(map(scrambled, inputs)), str(tmp_path), files.write_json
-    stream = streams[0] if len(streams) == 1 else load.readings_and_forecasts(*streams)
+    def run(*given):
+        streams[:] = given
+        stream = given[0] if len(given) == 1 else load.readings_and_forecasts(*given)
+        return maintain(stream, kind(spark, folder), folder)
+
+    any_time = F.timestamp_seconds(F.rand(0) * 1e6).cast("timestamp_ntz")
+    arrivals = {t.name: t.load(spark, odd_tables).withColumn(t.name, any_time) for t in inputs}
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(files, "write_json", stop_at_last_commit)
-        catch_up(stream, kind(spark, folder), folder)
-    assert_matches_sql(catch_up(stream, kind(spark, folder), folder), expected, odd_tables)
+        replay(arrivals, folder, run, batches=2)
+    run(*streams).awaitTermination()
+    assert_matches_sql(kind(spark, folder).result(), expected, odd_tables)
