@@ -109,7 +109,7 @@ JOBS = {
         ["model", "cutoff", "target"],
     ),
     "compare-leakage": Job(
-        "forecast with and without leaky features", variants.compare_leakage, ["readings"], ["cutoff"]
+        "forecast with and without the leak", variants.compare_leakage, ["readings"], ["cutoff"]
     ),
     "export-forecasts": Job(
         "write forecasts beside actual load", errors.export_forecasts, ["readings", "forecasts"]
@@ -125,7 +125,9 @@ JOBS = {
     "encode-passengers": Job("store indicator columns", encode_passengers, ["passengers"]),
     **{
         f"survival-{name}": Job(
-            f"tune and test a {name}", partial(survival.predict_survival, recipe=each), ["passengers"]
+            f"tune and test a {name}",
+            partial(survival.predict_survival, recipe=each),
+            ["passengers"],
         )
         for name, each in survival.RECIPES.items()
     },

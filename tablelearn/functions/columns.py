@@ -1,4 +1,4 @@
-"""Column names that come from data or from file headers."""
+"""Columns whose names come from data or file headers, or that are costly to compute."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def header_name(cell: Column) -> Column:
 def plain_name(cell: str) -> str:
     """``header_name`` for a name in a schema."""
     return cell.strip(" ").lower().replace(" ", "_")
+
+
+def computed_once(value: Column) -> Column:
+    """The value itself, behind a generator, so that later filters do not each compute it anew."""
+    return F.explode_outer(F.array(value))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 
 # An optional sign, ASCII digits, and optionally a point and more digits.
 NUMERIC_TEXT = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"

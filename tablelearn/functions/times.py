@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 
 # The two written forms of a time: yyyy/M/d H:mm and yyyy-MM-dd HH:mm:ss.
 SLASHED_TIME = r"\d{4}/\d\d?/\d\d? \d\d?:\d\d"

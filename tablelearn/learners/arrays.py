@@ -52,3 +52,8 @@ def midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """Thresholds between neighbouring values; the lower value where no double lies between."""
     middle = below / 2 + above / 2
     return np.where(middle < above, middle, below)
+
+
+def just_above(threshold: np.ndarray | float) -> np.ndarray | float:
+    """A value on a midpoint goes left, also if scaling has moved either by its last bits."""
+    return threshold + 1e-12 * abs(threshold)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.learners.arrays import midpoints, to_vector
+from tablelearn.learners.arrays import just_above, midpoints, to_vector
 from tablelearn.learners.boosting.binning import Bins
 from tablelearn.learners.boosting.booster import Booster, runs_of
 from tablelearn.learners.boosting.gradient import softmax
@@ -68,7 +68,7 @@ class AdaptiveBoosting(Booster):
         place = np.argmax(scores[feature] <= min(lowest) + TIE)
         values = bins.values[feature]
         threshold = midpoints(*values[filled[feature][place : place + 2]])
-        cut = int(np.searchsorted(values, threshold, side="right")) - 1
+        cut = int(np.searchsorted(values, just_above(threshold), side="right")) - 1
         left, right = sides[feature]
         return self._stump(feature, cut, left[:, place], right[:, place])
 

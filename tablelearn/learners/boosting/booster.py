@@ -27,6 +27,9 @@ from tablelearn.operators.frames import local_frame, union_all
 from tablelearn.operators.splits import Folds, assigned_fold
 from tablelearn.session import checkpoint, shared_folder
 
+# Fits that share passes keep at most this many running scores per row between them.
+SCORES_PER_ROW = 24
+
 
 @dataclass(frozen=True)
 class Booster(Learner):
@@ -35,6 +38,9 @@ class Booster(Learner):
     n_estimators: int = 50
     learning_rate: float = 0.1
 
+    # Candidates share their binned rows if they agree in this; None is a bin for every value.
+    max_bins = None
+
     @abstractmethod
     def choose_bins(self, examples: Examples, n_rows: int) -> Bins:
         """The candidate thresholds."""
@@ -68,11 +74,11 @@ class Booster(Learner):
         """Fit the longest of the candidates that differ only in length; the others are its start.
 
         Binned rows that are few enough to broadcast let each task take one whole fit. Otherwise
-        the rows stay spread out, and all fits of a fold share each pass over them.
+        the rows stay spread out, and several fits of a fold share each pass over them.
         """
         by_binning = defaultdict(list)
         for run in runs_of(candidates):
-            by_binning[getattr(run.booster, "max_bins", None)].append(run)
+            by_binning[run.booster.max_bins].append(run)
         parts = []
         for runs in by_binning.values():
             table = _BinnedTable.of(runs[0].booster, examples, folds)
@@ -179,19 +185,24 @@ def _shared_passes(
     spark = table.blocks.sparkSession
     blocks = checkpoint(table.blocks)
 
-    def fit_and_score(fold: int) -> DataFrame:
+    def fit_and_score(together: Sequence[Run], fold: int) -> DataFrame:
         training = unpack_blocks(blocks).map(lambda b: b.where(folds.trains_on(b.fold, fold)))
-        with ClusterBlocks(training, len(runs), outputs) as rows:
-            fitted = boost([run.booster for run in runs], table.bins, outputs, rows)
+        with ClusterBlocks(training, len(together), outputs) as rows:
+            fitted = boost([run.booster for run in together], table.bins, outputs, rows)
         shared = spark.sparkContext.broadcast(fitted)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in (pickle.loads(packed.as_py()) for packed in batch["block"]):
-                    for run, steps in zip(runs, shared.value):
+                    for run, steps in zip(together, shared.value):
                         yield from run.score(steps, block, fold)
 
         return blocks.mapInArrow(score, HELD_OUT)
 
-    scored = map(fit_and_score, table.training_sizes(folds))
+    at_once = max(1, SCORES_PER_ROW // outputs)
+    scored = [
+        fit_and_score(runs[first : first + at_once], fold)
+        for fold in table.training_sizes(folds)
+        for first in range(0, len(runs), at_once)
+    ]
     return union_all(local_frame(spark, [], HELD_OUT), *scored)

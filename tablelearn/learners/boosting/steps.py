@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tablelearn.learners.arrays import gather
+from tablelearn.learners.arrays import gather, just_above
 from tablelearn.learners.boosting.binning import Bins
 
 
@@ -98,7 +98,7 @@ class Stump(NamedTuple):
 
     def add_to(self, scores: np.ndarray, router: Router) -> None:
         """Add the step to the scores of the router's rows."""
-        goes_right = router.features[self.feature] > self.cut
+        goes_right = router.features[self.feature] > just_above(self.cut)
         scores[self.left] += self.alpha * ~goes_right
         scores[self.right] += self.alpha * goes_right
 

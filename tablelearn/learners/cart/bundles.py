@@ -6,7 +6,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelearn.learners.arrays import midpoints, to_matrix, to_vector
 from tablelearn.learners.cart.forest import LEAF, NODES, Forest

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tablelearn.learners.arrays import to_lists, to_matrix, to_vector
+from tablelearn.learners.arrays import just_above, to_lists, to_matrix, to_vector
 from tablelearn.learners.cart.rules import TIE, impurity
 
 # Node i has the children 2i (feature <= threshold) and 2i + 1. A leaf has the feature LEAF.
@@ -73,10 +73,10 @@ class Forest:
     def leaves(self, values: np.ndarray) -> np.ndarray:
         """For each tree and row, the place of the leaf that the row reaches."""
         at = np.repeat(self.roots[:, None], len(values), axis=1)
-        rows = np.arange(len(values))
+        rows, limits = np.arange(len(values)), just_above(self.threshold)
         for _ in self._splits_by_depth:
             feature = self.feature[at]
-            goes_right = values[rows, feature] > self.threshold[at]
+            goes_right = values[rows, feature] > limits[at]
             at = np.where(feature == LEAF, at, self.left[at] + goes_right)
         return at
 

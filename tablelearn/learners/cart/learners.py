@@ -118,7 +118,9 @@ class DecisionTree(Learner):
         families = _families(candidates)
         width, n_classes = len(examples.features), examples.outputs
         cells = checkpoint(_count_cells(examples, folds))
-        n_cells = cells.count()
+        is_validated = F.col("fold").isin(*folds.numbers)
+        sizes = cells.agg(F.count_distinct("vector"), F.count_if(is_validated))
+        n_cells, n_validated = sizes.first()
         training = _training_cells(cells, folds, n_classes)
         nodes = _grow(training, n_cells, list(map(_widest_rules, families)), examples)
 
@@ -133,10 +135,9 @@ class DecisionTree(Learner):
             )
             return pa.Table.from_batches(batches).combine_chunks()
 
-        validated = cells.where(F.col("fold").isin(*folds.numbers))
-        shards = max(1, math.ceil(validated.count() / len(folds.numbers) / VALIDATION_CELLS))
+        shards = max(1, math.ceil(n_validated / len(folds.numbers) / VALIDATION_CELLS))
         trees = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        validation = validated.select(
+        validation = cells.where(is_validated).select(
             "fold",
             F.explode(F.sequence(F.lit(0), F.lit(len(families) - 1))).alias("variant"),
             F.pmod("draw", F.lit(shards)).cast("int").alias("shard"),

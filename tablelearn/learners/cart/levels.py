@@ -15,13 +15,20 @@ from tablelearn.learners.cart.rules import TIE, Rules
 from tablelearn.operators.frames import union_all
 from tablelearn.operators.groups import lookup
 from tablelearn.operators.ordering import running_totals
-from tablelearn.session import checkpoint
+from tablelearn.session import checkpoint, new_folder
+from tablelearn.sources.sinks import table_sink
 
 NODE = ("fold", "tree", "node_id")
+_LEAF = {"feature": LEAF, "threshold": 0.0}
 
 
 def grow_by_levels(cells: DataFrame, rules: Rules, width: int, n_classes: int) -> DataFrame:
-    """The same ``NODES`` per ``fold`` that ``grow_in_bundles`` gives."""
+    """The same ``NODES`` per ``fold`` that ``grow_in_bundles`` gives.
+
+    The cells move between two written tables. A checkpoint would carry over Spark's estimate of
+    their size, which every join multiplies, until the number itself no longer fits in memory.
+    """
+    folder = new_folder(cells.sparkSession, "tree-levels")
 
     @F.arrow_udf("array<boolean>")
     def allowed_features(tree: pa.Array, node_id: pa.Array) -> pa.Array:
@@ -36,24 +43,24 @@ def grow_by_levels(cells: DataFrame, rules: Rules, width: int, n_classes: int) -
     rows = _resampled(cells, rules, n_classes).withColumn("node_id", F.lit(1).cast("long"))
     levels = []
     for depth in range(rules.max_depth + 1):
-        rows = checkpoint(rows)
-        if levels and rows.isEmpty():
-            break
+        rows = table_sink(rows, f"{folder}/{depth % 2}")
         nodes = checkpoint(rows.groupBy(*NODE).agg(F.array(*map(F.sum, totals)).alias("weights")))
-        growing = nodes.where(may_split & F.lit(depth < rules.max_depth)).select(
-            *NODE, allowed_features("tree", "node_id").alias("allowed")
-        )
-        candidates = lookup(rows, growing, NODE).withColumn("vector", visible)
+        nodes = nodes.withColumn("depth", F.lit(depth))
+        growing = nodes.where(may_split & (F.col("depth") < rules.max_depth))
+        if growing.isEmpty():
+            levels.append(nodes.withColumns({name: F.lit(value) for name, value in _LEAF.items()}))
+            break
+        choices = growing.select(*NODE, allowed_features("tree", "node_id").alias("allowed"))
+        candidates = lookup(rows, choices, NODE).withColumn("vector", visible)
         best = best_splits(candidates, NODE, n_classes, rules.criterion, rules.min_samples_leaf)
         splits = checkpoint(best.select(*NODE, "feature", "threshold"))
-        levels.append(nodes.join(splits, list(NODE), "left").withColumn("depth", F.lit(depth)))
+        levels.append(nodes.join(splits, list(NODE), "left").fillna(_LEAF))
         rows = (
             lookup(rows, splits, NODE)
             .withColumn("node_id", 2 * F.col("node_id") + goes_right.cast("long"))
             .select(rows.columns)
         )
-    grown = union_all(*levels).fillna({"feature": LEAF, "threshold": 0.0})
-    return grown.select(*NODE, "depth", "feature", "threshold", "weights")
+    return union_all(*levels).select(*NODE, "depth", "feature", "threshold", "weights")
 
 
 def best_splits(

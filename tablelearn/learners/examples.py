@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.functions.numbers import all_of, is_finite
 from tablelearn.operators.encoding import LabelEncoder
 from tablelearn.operators.frames import require_columns

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.errors import NothingToLearn
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.learners.arrays import to_matrix, to_vector
 from tablelearn.learners.blocks import Sums, pack_blocks, sum_over_blocks, unpack_blocks
 from tablelearn.learners.examples import Examples

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.learners.examples import Examples
 from tablelearn.learners.models import Model
 from tablelearn.operators.encoding import StandardScaler

@@ -36,7 +36,7 @@ STORED_FOLDS_AT_ONCE = 3
 
 @dataclass(frozen=True)
 class Scoring:
-    """How candidates are judged.
+    """How candidates are scored.
 
     ``measure`` turns held-out predictions into a ``score`` per candidate and fold. Mean scores
     that agree to ``decimals`` places tie. A fold without a score makes the mean null, unless

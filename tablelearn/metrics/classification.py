@@ -129,7 +129,8 @@ def classification_report(
         line(F.lit("macro"), [F.avg(measure) for measure in measures], support),
         line(F.lit("weighted"), [F.sum(m * F.col("support")) / support for m in measures], support),
     )
-    lines = F.concat(F.sort_array(F.collect_list(line(name, measures, F.col("support")))), summaries)
+    classes = F.sort_array(F.collect_list(line(name, measures, F.col("support"))))
+    lines = F.concat(classes, summaries)
     return per_class.groupBy(*by).agg(lines.alias("lines")).select(*by, F.inline("lines"))
 
 

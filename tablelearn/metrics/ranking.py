@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 from tablelearn.metrics.classification import row_count
 from tablelearn.operators.groups import By, Groups
 from tablelearn.operators.ordering import running_totals

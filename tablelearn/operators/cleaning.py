@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.functions.numbers import all_of, is_numeric_text
 from tablelearn.limits import BLOCK_ROWS, task_count
 from tablelearn.operators.frames import require_columns

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.errors import TooManyCategories
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 from tablelearn.functions.numbers import finite_or_null
 from tablelearn.limits import CATEGORIES
 from tablelearn.operators.cleaning import text_columns

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelearn.errors import MissingColumns
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 from tablelearn.functions.numbers import all_of, finite_or_null
 from tablelearn.functions.times import wall_clock
 

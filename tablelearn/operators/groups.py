@@ -79,11 +79,6 @@ class Groups:
 By = Sequence[str] | Groups
 
 
-def keys_of(by: By) -> tuple[str, ...]:
-    """The grouping columns."""
-    return by.keys if isinstance(by, Groups) else tuple(by)
-
-
 def lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:

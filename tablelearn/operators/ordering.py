@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import ColumnLike, column
+from tablelearn.functions.columns import ColumnLike, column
 from tablelearn.limits import BLOCK_ROWS, task_count
 from tablelearn.operators.groups import By, Groups, Step, lookup
 from tablelearn.session import checkpoint

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.functions.numbers import all_of, is_finite
 from tablelearn.functions.times import day_type_label
 from tablelearn.limits import task_count
@@ -49,8 +49,8 @@ def count_classes(df: DataFrame, label: str) -> DataFrame:
         .groupBy(column(label).alias("label"))
         .agg(F.count("*").alias("n"))
     )
-    overall = sizes.agg(F.struct(F.sum("n").alias("rows"), F.count("*").alias("classes"))).scalar()
-    return sizes.withColumns({"share": F.col("n") / overall["rows"], "n_classes": overall["classes"]})
+    whole = sizes.agg(F.struct(F.sum("n").alias("rows"), F.count("*").alias("classes"))).scalar()
+    return sizes.withColumns({"share": F.col("n") / whole["rows"], "n_classes": whole["classes"]})
 
 
 def seasonal_totals(df: DataFrame, time: str, target: str, by: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +86,9 @@ def histogram(df: DataFrame, name: str, bins: int = 50, by: Sequence[str] = ())
     values = df.where(is_finite(name)).select(*by, column(name).cast("double").alias("_value"))
     ranges = values.groupBy(*by).agg(_range("_value").alias("_range"))
     ranged = lookup(values, ranges, by) if by else values.withColumn("_range", ranges.scalar())
-    span = F.col("_range")
+    low, high = F.col("_range.low"), F.col("_range.high")
     counts = (
-        ranged.groupBy(*by, "_range", _bin(F.col("_value"), span, bins).alias("bin"))
+        ranged.groupBy(*by, "_range", _bin(F.col("_value"), low, high, bins).alias("bin"))
         .agg(F.count("*").alias("n"))
         .groupBy(*by)
         .agg(
@@ -98,7 +98,7 @@ def histogram(df: DataFrame, name: str, bins: int = 50, by: Sequence[str] = ())
     )
 
     def edge(number: Column) -> Column:
-        return span["low"] + number * (span["high"] - span["low"]) / bins
+        return low + number * (high - low) / bins
 
     number = F.col("bin")
     return counts.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
@@ -128,11 +128,8 @@ def series_profile(df: DataFrame, time: str, target: str, bins: int = 50) -> Dat
 def pair_grid(df: DataFrame, features: Sequence[str], label: str, bins: int = 20) -> DataFrame:
     """Per pair of features and class, the row counts of the occupied cells of a square grid."""
     rows = _complete(df, features, label)
-    extremes = rows.agg(*[_range(name) for name in features]).first()
-    binned = {
-        name: _bin(column(name), F.struct(*[F.lit(span[e]).alias(e) for e in ("low", "high")]), bins)
-        for name, span in zip(features, extremes)
-    }
+    spans = zip(features, rows.agg(*map(_range, features)).first())
+    binned = {name: _bin(column(name), *map(F.lit, span), bins) for name, span in spans}
     cells = [
         F.struct(
             F.lit(x).alias("feature_x"),
@@ -202,6 +199,6 @@ def _range(name: str) -> Column:
     return F.struct((low - widening).alias("low"), (high + widening).alias("high"))
 
 
-def _bin(value: Column, span: Column, bins: int) -> Column:
-    number = F.floor(F.try_divide((value - span["low"]) * bins, span["high"] - span["low"]))
+def _bin(value: Column, low: Column, high: Column, bins: int) -> Column:
+    number = F.floor(F.try_divide((value - low) * bins, high - low))
     return F.least(number, F.lit(bins - 1)).cast("int")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.functions.numbers import finite_or_null, is_finite
 from tablelearn.operators.frames import join_on, local_frame
 from tablelearn.operators.groups import Groups, lookup
@@ -94,7 +94,8 @@ def _lumped() -> Column:
     value, brackets = F.col("_value"), F.col("_brackets")
     lumped = F.when(F.col("n") < BRACKETED_FROM_ROWS, value)
     for place in range(len(QUARTILES)):
-        lumped = lumped.when(value <= brackets[2 * place + 1], F.greatest(value, brackets[2 * place]))
+        start, end = brackets[2 * place], brackets[2 * place + 1]
+        lumped = lumped.when(value <= end, F.greatest(value, start))
     return lumped.otherwise(F.element_at(brackets, -1))
 
 

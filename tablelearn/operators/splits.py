@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.operators.encoding import category_sizes
 from tablelearn.operators.frames import local_frame
 from tablelearn.operators.groups import Groups
@@ -116,7 +116,10 @@ def _cut_classes(
     ends: dict[Any, list[int]],
     name: str,
 ) -> DataFrame:
-    """Cut each class, in the given order, into parts 0, 1, ... that end at the given ranks."""
+    """Cut each class, in the given order, into parts 0, 1, ... that end at the given ranks.
+
+    The classes can be broadcast because ``category_sizes`` has checked their number.
+    """
     label_type = df.schema[label].dataType.simpleString()
     classes = local_frame(
         df.sparkSession,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.operators.frames import matrix_to_table, select_columns
+from tablelearn.operators.frames import head, matrix_to_table, select_columns
 from tablelearn.operators.groups import lookup
 from tablelearn.operators.profiling import class_density, pair_grid
 from tablelearn.sources.tables import FLOWER_MEASUREMENTS, FLOWER_SPECIES, FLOWER_SPECIMENS
@@ -23,6 +23,11 @@ def flower_matrix_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(specimens, FLOWER_SPECIES.load(spark, data_dir), [LABEL], "left")
 
 
+def flower_first_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the table: the five specimens with the smallest ids."""
+    return head(measured(FLOWER_SPECIMENS.load(spark, data_dir)), [KEY])
+
+
 def flower_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every pair of measurements by species, in 20 by 20 bins."""
     return pair_grid(measured(FLOWER_SPECIMENS.load(spark, data_dir)), FLOWER_MEASUREMENTS, LABEL)

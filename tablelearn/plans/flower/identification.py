@@ -37,8 +37,8 @@ def identify_flowers(specimens: DataFrame, species: DataFrame, output: str) -> D
 )
 def flower_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified specimen with its side of the split; test rows with the tuned vote."""
-    specimens, species = FLOWER_SPECIMENS.load(spark, data_dir), FLOWER_SPECIES.load(spark, data_dir)
-    return identify_flowers(specimens, species, new_folder(spark, "identify-flowers"))
+    inputs = (table.load(spark, data_dir) for table in (FLOWER_SPECIMENS, FLOWER_SPECIES))
+    return identify_flowers(*inputs, new_folder(spark, "identify-flowers"))
 
 
 def flower_knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ SELECT specimen_id, {_NAMED}, species_code, species_name
 FROM flower_specimens LEFT JOIN flower_species USING (species_code)
 """
 
+FIRST_SPECIMENS = f"""
+SELECT specimen_id, {_NAMED}, species_code FROM flower_specimens ORDER BY specimen_id LIMIT 5
+"""
+
 PAIR_GRID = f"""{_VALUES},
 spans AS (
     SELECT feature, min(v) - if(min(v) = max(v), 0.5, 0) AS lo,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablelearn.functions.names import column
+from tablelearn.functions.columns import column
 from tablelearn.functions.times import format_timestamp
 from tablelearn.operators import profiling, quantiles
 from tablelearn.operators.frames import distinct_rows, require_columns

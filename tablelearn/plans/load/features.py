@@ -113,7 +113,7 @@ def system_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(TIME)
         .agg(F.count("*").alias("n_feeders"), F.sum(LOAD).alias(LOAD))
     )
-    return series.forecast_features(system, TIME, LOAD).drop("seq")
+    return series.forecast_features(checkpoint(system), TIME, LOAD).drop("seq")
 
 
 def load_time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.columns import computed_once
 from tablelearn.functions.numbers import finite_or_null, is_finite
 from tablelearn.functions.times import parse_timestamp
 from tablelearn.operators.frames import require_columns
@@ -23,7 +24,8 @@ READING = "feeder_id bigint, ts timestamp_ntz, power_load double"
 
 def as_one_feeder(series: DataFrame) -> DataFrame:
     """A table of one series, with the columns ``time`` and ``power_load``, as raw readings."""
-    return series.withColumnRenamed("time", "reading_time").withColumn("feeder_id", F.lit(0))
+    renamed = series.withColumnRenamed("time", "reading_time")
+    return renamed.withColumn("feeder_id", F.lit(0).cast("bigint"))
 
 
 def readings(raw: DataFrame, keep: Sequence[str] = FEEDER) -> DataFrame:
@@ -32,12 +34,13 @@ def readings(raw: DataFrame, keep: Sequence[str] = FEEDER) -> DataFrame:
     Repeated rows are still in: removing them is cheapest as part of the next shuffle.
     """
     require_columns(raw, [*keep, "reading_time", LOAD], "The table of load readings")
-    time, load = parse_timestamp("reading_time"), finite_or_null(LOAD).cast("double")
+    time, load = computed_once(parse_timestamp("reading_time")), finite_or_null(LOAD).cast("double")
     return raw.select(*keep, time.alias(TIME), load.alias(LOAD)).where(F.col(TIME).isNotNull())
 
 
 def finite_readings(raw: DataFrame, keep: Sequence[str] = FEEDER) -> DataFrame:
     """The ``readings`` that have a load."""
+    require_columns(raw, [LOAD], "The table of load readings")
     return readings(raw.where(is_finite(LOAD)), keep)
 
 

@@ -7,7 +7,7 @@ from tablelearn.functions.numbers import finite_or_null
 from tablelearn.functions.times import parse_timestamp
 from tablelearn.operators.frames import distinct_rows
 from tablelearn.operators.groups import Groups
-from tablelearn.operators.ordering import sort_by_time, trailing_windows
+from tablelearn.operators.ordering import numbered, sort_by_time, trailing_windows
 from tablelearn.operators.series import clean_series
 from tablelearn.plans.load.readings import (
     LOAD,
@@ -26,7 +26,8 @@ def clean_load(raw: DataFrame, output: str) -> DataFrame:
     """Write each feeder's distinct readings to ``series``, and bad times to ``quarantine``."""
     series = clean_series(readings(raw), TIME, LOAD, feeders(raw))
     table_sink(unreadable(raw), f"{output}/quarantine")
-    return table_sink(series.select("feeder_id", "seq", TIME, "time_text", LOAD), f"{output}/series")
+    columns = ["feeder_id", "seq", TIME, "time_text", LOAD]
+    return table_sink(series.select(columns), f"{output}/series")
 
 
 def load_series_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = LOAD_READINGS.load(spark, data_dir)
     rows = distinct_rows(readings(raw, ZONE_AND_FEEDER))
     in_grid = sort_by_time(rows, TIME, [*ZONE_AND_FEEDER, LOAD], name="grid_seq")
-    in_zone = sort_by_time(in_grid, "grid_seq", by=Groups.measure(raw, ["zone_id"]), name="zone_seq")
+    in_zone = numbered(in_grid, Groups.measure(raw, ["zone_id"]), ["grid_seq"], "zone_seq")
     return in_zone.select("grid_seq", "zone_seq", *ZONE_AND_FEEDER, TIME, LOAD)
 
 

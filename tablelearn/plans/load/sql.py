@@ -214,3 +214,12 @@ ERRORS_BY_HOUR = f"""{PAIRS}
 SELECT zone_id, {_DAY_TYPE} AS day_type, hour(ts)::INT AS hour, count(*) AS n, {ERRORS}
 FROM zone_pairs GROUP BY ALL
 """
+
+BASELINE_ERRORS = f"""
+SELECT baseline, count(*) AS n, {ERRORS}, {_R2}
+FROM (
+    SELECT power_load AS y_true, unnest(['lag_1', 'lag_24', 'lag_48']) AS baseline,
+        unnest([lag_1, lag_24, lag_48]) AS y_pred
+    FROM ({HORIZON_FEATURES}))
+GROUP BY ALL
+"""

@@ -108,13 +108,14 @@ def _ingest(
     skipped = files.where(missing != "").select(
         "upload_id", "file_name", lack.otherwise("empty file").alias("reason")
     )
-    judged = (
+    is_rejected = F.col("reason").isNotNull()
+    checked = (
         documents.explode_records(files.where(missing == ""), [*required, *optional])
         .withColumn("reason", F.when(F.col("is_ragged"), "ragged record").otherwise(reason))
-        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .withColumn("record", F.when(is_rejected, F.col("record")))
         .drop("cells")
     )
-    with cached(judged) as records:
-        rejected = records.where("reason IS NOT NULL").select(*skipped.columns, "record_no", "record")
+    with cached(checked) as records:
+        rejected = records.where(is_rejected).select(*skipped.columns, "record_no", "record")
         table_sink(rejected.unionByName(skipped, allowMissingColumns=True), f"{output}/quarantine")
-        return table_sink(typed(records.where("reason IS NULL")), f"{output}/accepted")
+        return table_sink(typed(records.where(~is_rejected)), f"{output}/accepted")

@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import header_name
+from tablelearn.functions.columns import computed_once, header_name
 
 # All repetition is possessive, so that matching takes neither backtracking nor stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def documents_in_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
@@ -39,9 +39,8 @@ def with_header(uploads: DataFrame) -> DataFrame:
     """Add ``header``, the file's column names; it is empty for a file without a header."""
     first = F.regexp_substr(_text(), F.lit(_RECORD))
     names = F.transform(split_cells(F.col("header")), header_name)
-    return uploads.withColumn("header", _once(first)).withColumn(
-        "header", _once(F.coalesce(names, F.array()))
-    )
+    as_text = uploads.withColumn("header", computed_once(first))
+    return as_text.withColumn("header", computed_once(F.coalesce(names, F.array())))
 
 
 def missing_columns(required: Column) -> Column:
@@ -73,7 +72,7 @@ def explode_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     return (
         files.select(*file, "csv_text", F.size("header").alias("width"), *places)
         .select(*file, "width", *wanted, F.posexplode(records()).alias("place", "record"))
-        .withColumn("cells", _once(split_cells(F.col("record"))))
+        .withColumn("cells", computed_once(split_cells(F.col("record"))))
         .select(
             *file,
             (F.col("place") + 1).alias("record_no"),
@@ -93,8 +92,3 @@ def _text() -> Column:
 def _unquoted(cell: Column) -> Column:
     inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
-
-
-def _once(value: Column) -> Column:
-    """The value itself, behind a generator, so that later filters do not each compute it anew."""
-    return F.explode_outer(F.array(value))

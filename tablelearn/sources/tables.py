@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.names import column, plain_name
+from tablelearn.functions.columns import column, plain_name
 
 BIOPSY_SCORES = (
     "clump_thickness",

@@ -1,4 +1,4 @@
-"""Each learner against a plain version of it, and its routes for large tables against its others."""
+"""Each learner against a plain version of it, on its routes for small and for large tables."""
 
 from dataclasses import replace
 
@@ -121,7 +121,7 @@ def test_a_groups_model_depends_neither_on_other_groups_nor_on_its_route(spark,
 
 
 @pytest.mark.parametrize(
-    "learner", [DecisionTree("entropy", 3, 30, 8), RandomForest(max_depth=2, n_estimators=4)]
+    "learner", [DecisionTree("entropy", 7, 10, 3), RandomForest(max_depth=2, n_estimators=4)]
 )
 def test_trees_grown_level_by_level_equal_those_grown_in_bundles(spark, examples, learner):
     expected = learner.fit(examples("grade")).nodes(spark).drop("weights")
@@ -173,6 +173,7 @@ SHORT = {"n_estimators": (1, 2)}
         (NewtonBoosting(), "grade", SHORT | {"max_depth": (1, 3)}, {"broadcast_rows": 300}),
         (AdaptiveBoosting(), "grade", SHORT, {"broadcast_rows": 300, "group_rows": 50}),
         (AdaptiveBoosting(), "grade", SHORT, {"broadcast_rows": 20}),
+        (DecisionTree(), "flag", {"max_depth": (1, 2)}, {"group_rows": 100}),
         (RandomForest(), "flag", {"max_depth": (2, 6), "n_estimators": (3, 30)}, {}),
         (RandomForest(), "flag", {"ccp_alpha": (0.0, 0.02), "min_samples_split": (2, 60)}, {}),
     ],

@@ -26,7 +26,8 @@ def cells(spark, matrix):
     ],
 )
 def test_accuracy_precision_recall_and_f1(spark, matrix, item, expected):
-    report = classification.classification_report(cells(spark, matrix), "label", "guess", (), "rows")
+    counts = cells(spark, matrix)
+    report = classification.classification_report(counts, "label", "guess", weight="rows")
     lines = {line.item: line for line in report.collect()}
     assert (lines["accuracy"].f1, *lines[item][1:4]) == pytest.approx(expected, abs=5e-5)
 

@@ -27,7 +27,8 @@ ROUTES = {
 def skewed() -> pd.DataFrame:
     random = np.random.default_rng(0)
     keys = random.choice(np.array([None, "a", "b", "c"]), 400, p=[0.7, 0.1, 0.1, 0.1])
-    return pd.DataFrame({"key": keys, "at": random.permutation(400), "x": random.integers(9, size=400)})
+    columns = {"key": keys, "at": random.permutation(400), "x": random.integers(9, size=400)}
+    return pd.DataFrame(columns)
 
 
 def hourly(spark, loads):
@@ -80,5 +81,5 @@ def test_the_first_48_rows_have_no_features(spark, length, expected):
 
 
 def test_a_day_of_history_costs_the_horizon_its_first_day(spark):
-    cutoff = START + timedelta(days=1)
-    assert series.horizon_features(hourly(spark, [1.0] * 768), "time", "load", cutoff).count() == 720
+    month, cutoff = hourly(spark, [1.0] * 768), START + timedelta(days=1)
+    assert series.horizon_features(month, "time", "load", cutoff).count() == 720

@@ -6,7 +6,7 @@ from tablelearn.plans.biopsy import preparation as biopsy
 from tablelearn.plans.biopsy import sql as biopsy_sql
 from tablelearn.plans.flower import exploration as flower
 from tablelearn.plans.flower import sql as flower_sql
-from tablelearn.plans.load import errors, exploration, features, history, series
+from tablelearn.plans.load import errors, exploration, features, history, series, variants
 from tablelearn.plans.load import sql as load_sql
 from tablelearn.plans.monitoring import logs
 from tablelearn.plans.monitoring import sql as monitoring_sql
@@ -19,7 +19,7 @@ from tablelearn.plans.wine import sql as wine_sql
 from tablelearn.streaming import classifiers
 from tablelearn.streaming import load as streams
 from tablelearn.streaming import sql as stream_sql
-from tests.support.frames import assert_matches_sql
+from tests.support.frames import assert_matches_sql, assert_same_rows, run_sql, to_pandas
 
 STATED = {
     biopsy.biopsy_clean: biopsy_sql.CLEAN_BIOPSIES,
@@ -42,6 +42,7 @@ STATED = {
     features.load_time_series_folds: load_sql.TIME_SERIES_FOLDS,
     features.system_load_features: load_sql.SYSTEM_FEATURES,
     flower.flower_class_density: flower_sql.CLASS_DENSITY,
+    flower.flower_first_specimens: flower_sql.FIRST_SPECIMENS,
     flower.flower_matrix_to_table: flower_sql.NAMED_SPECIMENS,
     flower.flower_pair_grid: flower_sql.PAIR_GRID,
     history.load_corrections_upsert: load_sql.CURRENT_LOAD,
@@ -65,6 +66,7 @@ STATED = {
     streams.stream_load_clean: stream_sql.CLEAN_READINGS,
     streams.stream_load_features: stream_sql.WINDOW_FEATURES,
     streams.stream_seasonal_means: stream_sql.SEASONAL_MEANS,
+    variants.load_naive_baselines: load_sql.BASELINE_ERRORS,
     wine.wine_describe: wine_sql.DESCRIPTIONS,
     wine.wine_label_encode: wine_sql.LABEL_CODES,
     wine.wine_standard_scale: wine_sql.SCALED_ASSAYS,
@@ -82,3 +84,20 @@ def test_query_matches_its_sql(spark, tables, query):
 @each_query
 def test_query_matches_its_sql_without_input(spark, empty_tables, query):
     assert_matches_sql(query(spark, empty_tables), STATED[query], empty_tables)
+
+
+def test_approximate_auc_is_within_its_error(spark, tables):
+    exact = run_sql(monitoring_sql.ROC_AUC, tables)
+    assert_same_rows(logs.screening_auc_approx(spark, tables), exact, tolerance=0.0012)
+
+
+def test_approximate_quartiles_are_within_their_rank_error(spark, tables):
+    rows = to_pandas(run_sql(f"{load_sql.READINGS} SELECT * FROM zone_loads", tables))
+    found = to_pandas(exploration.zone_load_quartiles_approx(spark, tables)).set_index("zone_id")
+    assert set(found.index) == set(rows.zone_id)
+    for zone, loads in rows.groupby("zone_id").power_load:
+        n, low, *quartiles, high = found.loc[zone]
+        assert (n, low, high) == (len(loads), loads.min(), loads.max())
+        for share, value in zip((0.25, 0.5, 0.75), quartiles):
+            assert (loads < value).sum() <= (share + 0.001) * n + 1
+            assert (loads <= value).sum() >= (share - 0.001) * n - 1

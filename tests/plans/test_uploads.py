@@ -22,7 +22,7 @@ from tests.support.frames import assert_same_rows, rows_of
 def files(tables: str) -> Iterator[tuple[int, str, list[str], list[list[str]]]]:
     """Each upload's id, dataset, column names and records."""
     for upload in pd.read_parquet(CSV_UPLOADS.path(tables)).itertuples():
-        text = io.StringIO((upload.csv_text or "").removeprefix("﻿"), newline="")
+        text = io.StringIO((upload.csv_text or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(text) if record] or [[]]
         names = [cell.strip(" ").lower().replace(" ", "_") for cell in header]
         yield upload.upload_id, upload.dataset, names, records
@@ -64,7 +64,8 @@ def test_validation(spark, tables):
         missing = ",".join(sorted(set(inspection.REQUIRED_COLUMNS.get(dataset, ())) - set(names)))
         ragged = sum(len(record) != len(names) for record in records)
         problems = {"empty": not names, "missing_columns": missing, "no_records": not records}
-        status = next((name for name, found in (problems | {"ragged": ragged}).items() if found), "ok")
+        problems |= {"ragged": ragged}
+        status = next((name for name, found in problems.items() if found), "ok")
         expected.append((upload_id, status, missing, len(records), ragged))
     assert_gives(inspection.csv_upload_validation, spark, tables, expected)
 

@@ -34,9 +34,9 @@ ODD_TIMES = (
 ODD_NUMBERS = ("+3", "-2.5", "007", " ?", "  ", "1e1", "3.", ".5", "3\n", "\t3", "NaN", "1d", "٣")
 ODD_FILES = (
     ("load", None),
-    ("load", "﻿"),
+    ("load", "\ufeff"),
     ("load", "\n\r\n"),
-    ("load", "﻿\n Power Load ,TIME,time\r\n1,2015/1/1 0:00,x\r\n\r\n,2015/1/1 0:00,\r\n"),
+    ("load", "\ufeff\n Power Load ,TIME,time\r\n1,2015/1/1 0:00,x\r\n\r\n,2015/1/1 0:00,\r\n"),
     ("load", '"time","power_load"\n"2015/1/1 0:00"," 2.5 "\n2015-01-01 00:00:00,2.50\n \n""\n,'),
     ("load", "time,power_load\n2015/1/1 0:00,nan\n2015/1/1 1:00, NaN\n2015/1/1 2:00,1,2"),
     ("Load", "time,power_load\n2015/1/1 0:00,1\n"),

@@ -48,7 +48,8 @@ def test_load_is_cleaned_from_csv_and_a_rerun_replaces_it(spark, small_tables, t
 
 def test_one_series_in_a_csv_file_is_forecast(spark, tmp_path):
     hours = pd.date_range("2015-07-15", "2015-08-03 23:00", freq="h")
-    lines = [f"2015/{t.month}/{t.day} {t.hour}:00,{900 + 200 * math.sin(t.hour / 4)}" for t in hours]
+    loads = {time: 900 + 200 * math.sin(time.hour / 4) for time in hours}
+    lines = [f"2015/{time.month}/{time.day} {time.hour}:00,{load}" for time, load in loads.items()]
     (tmp_path / "in.csv").write_text("\n".join(["time,power_load", *lines]))
     options = {"readings": tmp_path / "in.csv", "format": "csv", "output": tmp_path}
     run("train-forecaster", "--single-series", **options)
