@@ -135,10 +135,13 @@ def sort_by_time(
 def _chunked(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort rows into ascending ``_chunk``s, within which ``_place`` counts up by one.
 
-    The checkpoint fixes the sampled chunk bounds for all later readers. The constant ``_table``
-    gives a table without keys something to group by.
+    Rows that tie are told apart by the partition they come from, so that even copies of one row
+    are spread. The checkpoint fixes the sampled chunk bounds for all later readers. The constant
+    ``_table`` gives a table without keys something to group by.
     """
-    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    by_origin = df.withColumn("_chunk", F.spark_partition_id())
+    ranged = by_origin.repartitionByRange(*keys, *order, "_chunk")
+    ranged = ranged.sortWithinPartitions(*keys, *order)
     marks = (F.lit(0), F.spark_partition_id(), F.monotonically_increasing_id())
     return checkpoint(ranged.withColumns(dict(zip(_CHUNK_COLUMNS, marks))))
 

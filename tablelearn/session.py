@@ -41,14 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session in local mode may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
-    if not folder:
+    named, in_use = spark.conf.get(SHARED_FOLDER, None), context.getCheckpointDir() or ""
+    if named:
+        if not in_use.startswith(f"{files.qualified(spark, named)}/"):
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if not in_use:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tablelearn-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablelearn-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -21,6 +21,7 @@ _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+LARGE_FILE_BYTES = 1 << 20
 
 
 def documents_in_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
@@ -49,9 +50,11 @@ def missing_columns(required: Column) -> Column:
 
 
 def records() -> Column:
-    """The texts of a file's records after the header."""
-    found = F.regexp_extract_all(F.coalesce(_text(), F.lit("")), F.lit(_RECORD), 0)
-    return F.filter(found, lambda _, place: place > 0)
+    """The texts of a file's records after the header. Without quotes they are just its lines."""
+    text = F.coalesce(_text(), F.lit(""))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    found = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return F.filter(found.otherwise(lines), lambda _, place: place > 0)
 
 
 def split_cells(record: Column) -> Column:
@@ -66,12 +69,19 @@ def explode_records(files: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
 
     It has ``upload_id``, ``file_name``, ``record_no`` from 1, the ``record``'s text, its ``cells``,
     whether it ``is_ragged``, and the cell of each wanted column, null if the file lacks that.
+    The records of a large file are spread over all tasks before they are cut into cells.
     """
     file = ("upload_id", "file_name")
     places = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in wanted]
-    return (
-        files.select(*file, "csv_text", F.size("header").alias("width"), *places)
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    of_small, of_large = (
+        files.where(chosen)
+        .select(*file, "csv_text", F.size("header").alias("width"), *places)
         .select(*file, "width", *wanted, F.posexplode(records()).alias("place", "record"))
+        for chosen in (~is_large, is_large)
+    )
+    return (
+        of_small.union(of_large.repartition("upload_id", "place"))
         .withColumn("cells", computed_once(split_cells(F.col("record"))))
         .select(
             *file,

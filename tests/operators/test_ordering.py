@@ -60,6 +60,14 @@ def test_a_hot_group_is_found_and_spread_over_tasks(spark, skewed):
         assert tasks.where("key IS NULL").distinct().count() > 4
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    copies = spark.range(800, numPartitions=8).select(F.lit(1).alias("x"))
+    with limits(spark, group_rows=100):
+        rows = rows_of(numbered(copies, (), ["x"]).select("seq", F.spark_partition_id()))
+    assert [seq for seq, _ in rows] == list(range(1, 801))
+    assert len({task for _, task in rows}) > 4
+
+
 def test_lookup_does_not_broadcast_a_large_table(spark, skewed):
     names = pd.DataFrame({"key": [None, "a", "b", "z"], "name": ["none", "A", "B", "Z"]})
     with limits(spark, broadcast_rows=3, group_rows=100):

@@ -81,6 +81,7 @@ def test_split_keeps_every_row_and_ignores_its_values(spark, tables):
 
 
 def test_cleaning_sets_malformed_rows_aside_and_reports_counts(spark, tmp_path):
+    # The malformed cells are made up for the test.
     cells = ["3", " 3.0 ", "?", "", None, " ?", "1O"]
     rows = [(1, 1, 1, 1, 1, 1, cell, 1, 1, 1, 2) for cell in cells]
     preparation.clean_biopsies(spark.createDataFrame(rows, BIOPSIES.schema), str(tmp_path))

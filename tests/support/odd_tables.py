@@ -39,6 +39,7 @@ ODD_FILES = (
     ("load", "\ufeff\n Power Load ,TIME,time\r\n1,2015/1/1 0:00,x\r\n\r\n,2015/1/1 0:00,\r\n"),
     ("load", '"time","power_load"\n"2015/1/1 0:00"," 2.5 "\n2015-01-01 00:00:00,2.50\n \n""\n,'),
     ("load", "time,power_load\n2015/1/1 0:00,nan\n2015/1/1 1:00, NaN\n2015/1/1 2:00,1,2"),
+    ("load", "time,power_load\r\n\r\n2015/1/1 0:00,1\r\n\n" + "2015/1/1 1:00,2\n" * 70_000),
     ("Load", "time,power_load\n2015/1/1 0:00,1\n"),
     ("other", 'a,,"B, C",É  È\n1,2,3.5,\n-4,+5,6,NaN\n'),
     ("passenger", 'age,sex,pclass,survived,full_name\n1, Male ,2,1,"A ""B"",\r\n\nC"\nNaN,,,,""\n'),

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 
 
-def auc(is_positive, scores) -> float | None:
+def auc(is_positive, scores) -> float:
     """The share of (positive, negative) pairs in the right order, counted pair by pair."""
     is_positive, scores = np.asarray(is_positive, bool), np.asarray(scores)
-    gaps = scores[is_positive][:, None] - scores[~is_positive]
-    return float(((gaps > 0) + (gaps == 0) / 2).mean()) if gaps.size else None
+    positives, negatives = scores[is_positive], scores[~is_positive]
+    won = sum((score > negatives).sum() + (score == negatives).sum() / 2 for score in positives)
+    return won / (len(positives) * len(negatives))
 
 
 def weighted_auc(codes, proba) -> float:
@@ -38,9 +39,12 @@ def stratified_folds(labels: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and distances of each query's nearest points, ties to the earlier."""
-    squared = np.array([((points - query) ** 2).sum(axis=1) for query in queries])
-    places = squared.round(9).argsort(axis=1, kind="stable")[:, :k]
-    return places, np.sqrt(np.take_along_axis(squared, places, axis=1))
+    places, distances = [], []
+    for query in queries:
+        squared = ((points - query) ** 2).sum(axis=1)
+        places.append(squared.round(9).argsort(kind="stable")[:k].copy())
+        distances.append(np.sqrt(squared[places[-1]]))
+    return np.array(places), np.array(distances)
 
 
 def vote(labels: np.ndarray) -> np.ndarray:
