@@ -19,8 +19,14 @@ from tablelearn.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-# Spark removes a checkpoint once no frame uses it only if it is told to.
-SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+SETTINGS = {
+    # Remove a checkpoint once no frame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Searches and streams build many small plans, and build the same ones again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -52,6 +52,12 @@ def empty_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) ->
     return write_empty_tables(small_tables, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["usual", "odd"])
+def job_tables(request: pytest.FixtureRequest) -> str:
+    """The usual and the odd tables under the default limits, for jobs that make many fits."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture(params=["usual", "odd"])
 def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The usual tables, and odd ones under limits so low that their large groups are hot."""

@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, classification
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tablelearn.errors import MissingColumns, ModelNotFound, NothingToLearn
@@ -19,10 +21,12 @@ from tablelearn.learners.boosting import (
 )
 from tablelearn.learners.cart import DecisionTree, RandomForest
 from tablelearn.learners.logistic import LogisticRegression
+from tablelearn.learners.mllib import Stage
 from tablelearn.learners.neighbours import NearestNeighbours, knn_join
 from tablelearn.learners.persistence import model_load, model_save
 from tablelearn.learners.scaled import ScaledModel, standardise
 from tablelearn.learners.tuning import BINARY_AUC, RMSE, WEIGHTED_AUC, grid_search
+from tablelearn.operators.encoding import StandardScaler
 from tablelearn.operators.splits import Folds
 from tests.support import plain
 from tests.support.frames import assert_same_rows, to_pandas
@@ -99,7 +103,7 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, examples, monkey
         assert_same_rows(booster.fit(data).nodes(spark), expected)
 
 
-def test_many_partial_sums_are_added_in_a_shuffle(spark, examples):
+def test_many_partial_sums_are_added_in_a_shuffle(spark):
     packed = blocks.pack_blocks(spark.range(100).toDF("draw"), 1, lambda table: table.to_pylist())
     spread = blocks.unpack_blocks(packed).flatMap(list).repartition(blocks.FAN_IN + 3)
     sums = blocks.sum_over_blocks(spread, lambda row: {row["draw"] % 2: np.array(row["draw"])}, 8)
@@ -140,6 +144,20 @@ def test_bootstrap_counts_have_the_mean_and_variance_of_their_rows():
     np.testing.assert_allclose(allowed.mean(axis=0), 0.4, atol=0.02)
 
 
+def test_logistic_regression_agrees_with_mllib_beside_it_in_one_pipeline(examples, rows):
+    data = examples("flag")
+    stages = [
+        Stage(lambda df: StandardScaler.fit(df, data.features)),
+        Stage(lambda df: LogisticRegression(c=0.5).fit(data.with_rows(df))),
+        VectorAssembler(inputCols=list(data.features), outputCol="features"),
+        classification.LogisticRegression(
+            labelCol="flag", regParam=2 / len(rows), standardization=False, tol=1e-12
+        ),
+    ]
+    scored = Pipeline(stages=stages).fit(data.rows).transform(data.rows).collect()
+    np.testing.assert_allclose(*zip(*[(row.proba, row.probability) for row in scored]), atol=1e-6)
+
+
 def test_logistic_regression_converges_on_separable_rows(examples):
     model = LogisticRegression(1e4).fit(replace(examples("flag"), features=("amount", "constant")))
     assert model.transform(examples("flag").rows).where("predicted != flag").isEmpty()

@@ -58,9 +58,9 @@ def test_cross_validation_scores_every_strength(spark, tables):
     assert list(found.c_index[found.is_best]) == [found.cv_auc.idxmax()]
 
 
-def test_job_fits_the_best_strength_on_its_training_rows(spark, usual_tables):
-    rows = to_pandas(diagnosis.biopsy_logistic_job(spark, usual_tables))
-    expected = scored(usual_tables).query("diagnosis in (2, 4)")
+def test_job_fits_the_best_strength_on_its_training_rows(spark, job_tables, usual_tables):
+    rows = to_pandas(diagnosis.biopsy_logistic_job(spark, job_tables))
+    expected = scored(job_tables).query("diagnosis in (2, 4)")
     assert_same_rows(rows[expected.columns], expected)
     assert_stratified(rows, "diagnosis", tenths=2)
     is_training = (rows.split == "train").to_numpy()
@@ -69,7 +69,8 @@ def test_job_fits_the_best_strength_on_its_training_rows(spark, usual_tables):
     terms = plain.logistic(values[is_training], malignant[is_training], rows.best_c[0])
     np.testing.assert_allclose(rows.p_malignant, plain.logistic_proba(values, terms), atol=1e-8)
     assert (rows.predicted == np.where(rows.p_malignant > 0.5, 4, 2)).all()
-    assert (rows.predicted == rows.diagnosis)[~is_training].mean() >= 0.91
+    if job_tables == usual_tables:
+        assert (rows.predicted == rows.diagnosis)[~is_training].mean() >= 0.91
 
 
 def test_split_keeps_every_row_and_ignores_its_values(spark, tables):

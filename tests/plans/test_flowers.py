@@ -87,11 +87,11 @@ def test_grid_search_scores_every_number_of_neighbours(spark, tables):
     assert_same_rows(found, cross_validation(specimens(tables)[0]))
 
 
-def test_job_classifies_test_rows_with_the_best_k(spark, usual_tables, tmp_path):
-    inputs = (table.load(spark, usual_tables) for table in (FLOWER_SPECIMENS, FLOWER_SPECIES))
+def test_job_classifies_test_rows_with_the_best_k(spark, job_tables, usual_tables, tmp_path):
+    inputs = (table.load(spark, job_tables) for table in (FLOWER_SPECIMENS, FLOWER_SPECIES))
     rows = to_pandas(identification.identify_flowers(*inputs, str(tmp_path)))
     rows = rows.sort_values("specimen_id")
-    known, _ = specimens(usual_tables)
+    known, _ = specimens(job_tables)
     assert list(rows.specimen_id) == list(known.specimen_id)
     assert_stratified(rows, "species_code", tenths=3)
 
@@ -105,8 +105,9 @@ def test_job_classifies_test_rows_with_the_best_k(spark, usual_tables, tmp_path)
 
     report = json.loads((tmp_path / "report.json").read_text())
     lines = {line["item"]: line for line in report["test_report"]}
-    assert set(lines) == {"accuracy", "macro", "weighted", *known.species_name}
+    assert set(lines) == {"accuracy", "macro", "weighted", *known.species_name.dropna()}
     assert lines["accuracy"]["f1"] == pytest.approx((test.predicted == test.species_code).mean())
-    assert lines["accuracy"]["f1"] >= 0.92
+    if job_tables == usual_tables:
+        assert lines["accuracy"]["f1"] >= 0.92
     assert sum(cell["n"] for cell in report["test_confusion_matrix"]) == len(test)
     assert len(report["first_specimens"]) == 5

@@ -60,9 +60,9 @@ def replay_nodes(nodes: pd.DataFrame, rows: pd.DataFrame, check: bool) -> np.nda
     return predicted
 
 
-def test_node_table_importance_and_scores_tell_of_one_model(spark, usual_tables):
-    history, horizon = history_and_horizon(usual_tables)
-    nodes = to_pandas(forecaster.load_boosted_trees(spark, usual_tables))
+def test_node_table_importance_and_scores_tell_of_one_model(spark, job_tables):
+    history, horizon = history_and_horizon(job_tables)
+    nodes = to_pandas(forecaster.load_boosted_trees(spark, job_tables))
     assert set(nodes.tree_no) == set(range(1, 51)) and nodes.node_id.max() <= 15
     assert nodes.base_value[0] == pytest.approx(history.y_true.mean())
     fitted = replay_nodes(nodes, history, check=True)
@@ -75,15 +75,15 @@ def test_node_table_importance_and_scores_tell_of_one_model(spark, usual_tables)
         n_splits=gains["count"],
         importance=gains["mean"] / gains["mean"].sum(),
     )
-    assert_same_rows(forecaster.load_feature_importance(spark, usual_tables), expected)
+    assert_same_rows(forecaster.load_feature_importance(spark, job_tables), expected)
     assert "lag_1" in list(expected.feature[:3])
 
-    rows = with_features(forecaster.model_save_reload(spark, usual_tables), horizon)
+    rows = with_features(forecaster.model_save_reload(spark, job_tables), horizon)
     np.testing.assert_allclose(rows.y_pred, replay_nodes(nodes, rows, check=False))
     assert list(rows.y_pred_reloaded) == list(rows.y_pred)
     assert rmse(rows.y_true, rows.y_pred) < rmse(rows.y_true, rows.lag_24)
 
-    streamed = stream_load_scoring(spark, usual_tables)
+    streamed = stream_load_scoring(spark, job_tables)
     assert_same_rows(streamed, rows[["feeder_id", "ts", "y_true", "y_pred"]])
 
 
@@ -124,12 +124,12 @@ def test_backtest_without_a_model_fits_one_and_writes_its_files(spark, small_tab
     ("query", "group"),
     [(variants.feeder_forecast_models, "feeder_id"), (variants.zone_forecast_models, "zone")],
 )
-def test_models_per_group_beat_the_rolling_mean(spark, usual_tables, query, group):
-    zones = pd.read_parquet(LOAD_READINGS.path(usual_tables)).groupby("feeder_id").zone_id.min()
-    parts = history_and_horizon(usual_tables)
+def test_models_per_group_beat_the_rolling_mean(spark, job_tables, query, group):
+    zones = pd.read_parquet(LOAD_READINGS.path(job_tables)).groupby("feeder_id").zone_id.min()
+    parts = history_and_horizon(job_tables)
     history, horizon = (part.assign(zone=part.feeder_id.map(zones)) for part in parts)
     sizes = history[group].value_counts()
-    rows = with_features(query(spark, usual_tables), horizon[horizon[group].isin(sizes.index)])
+    rows = with_features(query(spark, job_tables), horizon[horizon[group].isin(sizes.index)])
     assert list(rows.n_train) == list(sizes[rows[group]])
     rows = rows[rows.n_train >= 48]
     assert rmse(rows.y_true, rows.y_pred) < rmse(rows.y_true, rows.rolling_mean_24)

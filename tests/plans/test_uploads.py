@@ -116,17 +116,17 @@ def test_passenger_files(spark, tables):
     assert_gives(ingestion.passenger_csv_ingest, spark, tables, expected)
 
 
-def test_streamed_biopsy_files_are_scored_once_each(spark, usual_tables):
-    values, malignant = diagnosed(usual_tables)
+def test_streamed_biopsy_files_are_scored_once_each(spark, job_tables):
+    values, malignant = diagnosed(job_tables)
     terms = plain.logistic(plain.standardised(values, values), malignant, c=1)
     expected = []
-    for upload_id, cells in whole_records(usual_tables, "biopsy", ["sample_code", *BIOPSY_SCORES]):
+    for upload_id, cells in whole_records(job_tables, "biopsy", ["sample_code", *BIOPSY_SCORES]):
         scores = [number(cells[name]) for name in BIOPSY_SCORES]
         if None not in scores:
             p = plain.logistic_proba(plain.standardised(np.array(scores), values), terms)
             code = cells["sample_code"].strip(" ") or None
             expected.append((upload_id, code, *scores, p, 4 if p > 0.5 else 2))
-    assert_gives(stream_biopsy_file_scoring, spark, usual_tables, expected)
+    assert_gives(stream_biopsy_file_scoring, spark, job_tables, expected)
 
 
 BIOPSY_HEADER = ",".join(inspection.REQUIRED_COLUMNS["biopsy"])
