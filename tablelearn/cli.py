@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from pkgutil import resolve_name
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tablelearn.session import start_session
 from tablelearn.sources import tables
 from tablelearn.sources.batch_table import Maintained
 from tablelearn.sources.documents import documents_in_folder
+from tablelearn.sources.sinks import table_sink
 from tablelearn.streaming import classifiers
 from tablelearn.streaming import load as streams
 from tablelearn.streaming.running import maintain
@@ -131,6 +133,9 @@ JOBS = {
         )
         for name, each in survival.RECIPES.items()
     },
+    "search-tree": Job(
+        "search tree settings, resuming after a stop", survival.search_tree_settings, ["passengers"]
+    ),
     "encode-assays": Job("store feature vectors and label codes", encode_assays, ["assays"]),
     **{
         f"wine-{name}": Job(
@@ -168,16 +173,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablelearn").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
-    options = {name: value for name, value in vars(arguments).items() if name in job.options}
     spark = start_session(arguments.master)
     try:
-        frames = [_read(spark, job, name, arguments) for name in job.inputs]
-        job.run(*frames, output=arguments.output, **options)
+        arguments.run(spark, arguments)
     except (MissingColumns, ModelNotFound, NothingToLearn, TooManyCategories) as problem:
         raise SystemExit(f"{arguments.job}: {problem}") from problem
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = JOBS[arguments.job]
+    frames = [_read(spark, job, name, arguments) for name in job.inputs]
+    options = {name: value for name, value in vars(arguments).items() if name in job.options}
+    job.run(*frames, output=arguments.output, **options)
+
+
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    query = resolve_name(f"tablelearn.{arguments.name}")
+    table_sink(query(spark, arguments.tables), f"{arguments.output}/{query.__name__}")
+
+
 def _read(spark: SparkSession, job: Job, name: str, arguments: argparse.Namespace) -> DataFrame:
     path = getattr(arguments, name)
     if job.streams:
@@ -192,21 +206,33 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablelearn", description="Supervised learning on Spark.")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for title, job in JOBS.items():
-        add = subcommands.add_parser(title, help=job.summary, description=job.summary).add_argument
+        add = _subcommand(subcommands, title, job.summary, _run_job)
         for name in job.inputs:
             add(f"--{name}", required=True, metavar="PATH", help=f"the {INPUTS[name].name} table")
-        add("--output", required=True, metavar="FOLDER")
         for name in job.options:
             add(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[name])
         if not job.streams:
-            add("--format", default="parquet", choices=("parquet", "csv", "orc", "json"))
+            add("--format", default="parquet", choices=("parquet", "csv"))
             add("--rename", default=[], nargs="+", type=_renaming, metavar="OLD=NEW")
         if not job.streams and "readings" in job.inputs:
             add("--single-series", action="store_true", help="the input is time and power_load")
-        add("--master", help="where to run, if not as spark-submit says")
+    add = _subcommand(subcommands, "query", "store the result of any query", _run_query)
+    add("name", help="such as plans.wine.preparation.wine_describe")
+    add("--tables", required=True, metavar="FOLDER")
     return parser
 
 
+def _subcommand(
+    subcommands: argparse.Action, title: str, summary: str, run: Callable[..., None]
+) -> Callable[..., argparse.Action]:
+    """Add a subcommand with the arguments that all have, and give the function that adds more."""
+    parser = subcommands.add_parser(title, help=summary, description=summary)
+    parser.set_defaults(run=run)
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+    parser.add_argument("--master", help="where to run, if not as spark-submit says")
+    return parser.add_argument
+
+
 def _renaming(text: str) -> tuple[str, str]:
     old, new = text.split("=")
     return old, new

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def column(name: ColumnLike) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -20,7 +22,7 @@ def header_name(cell: Column) -> Column:
 
 def plain_name(cell: str) -> str:
     """``header_name`` for a name in a schema."""
-    return cell.strip(" ").lower().replace(" ", "_")
+    return cell.removeprefix(BYTE_ORDER_MARK).strip(" ").lower().replace(" ", "_")
 
 
 def computed_once(value: Column) -> Column:

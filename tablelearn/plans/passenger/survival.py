@@ -18,6 +18,7 @@ from tablelearn.plans.holdout import Recipe, holdout_job
 from tablelearn.plans.passenger.preparation import KEY, LABEL, ModelInput, has_outcome, model_input
 from tablelearn.plans.queries import learned_result
 from tablelearn.session import new_folder
+from tablelearn.sources.sinks import report_sink
 from tablelearn.sources.tables import PASSENGERS
 
 TREE_GRID = {
@@ -55,7 +56,7 @@ def predict_survival(passengers: DataFrame, output: str, recipe: Recipe) -> Data
     """Impute, encode, split 70/30, standardise, tune, refit, score and report."""
     examples = _examples(_learnable_input(passengers))
     predictions = holdout_job(examples, recipe, output, {"input": table_profile(passengers)})
-    return predictions.withColumn("p_survived", F.get("proba", 1))
+    return _with_verdict(predictions)
 
 
 def search_tree_settings(passengers: DataFrame, output: str) -> DataFrame:
@@ -68,6 +69,7 @@ def search_tree_settings(passengers: DataFrame, output: str) -> DataFrame:
     search = RECIPES["tree"].search(examples, store=f"{output}/scores")
     if not examples.rows.isEmpty():
         model_save(spark, search.refit_best(examples), f"{output}/model")
+    report_sink(spark, {"best_settings": search.summary()}, output)
     return search.table(spark)
 
 
@@ -129,8 +131,13 @@ def passenger_tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain forest's probability of survival for every passenger, labelled or not."""
     prepared = _learnable_input(PASSENGERS.load(spark, data_dir))
-    scored = PLAIN_FOREST.fit(_examples(prepared)).transform(prepared.rows)
-    return scored.withColumn("p_survived", F.get("proba", 1))
+    return _with_verdict(PLAIN_FOREST.fit(_examples(prepared)).transform(prepared.rows))
+
+
+def _with_verdict(scored: DataFrame) -> DataFrame:
+    p_survived = F.get("proba", 1)
+    verdict = {"p_survived": p_survived, "predicted": (p_survived > 0.5).cast("int")}
+    return scored.withColumns(verdict)
 
 
 def _learnable_input(passengers: DataFrame) -> ModelInput:

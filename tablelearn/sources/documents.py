@@ -13,14 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import computed_once, header_name
+from tablelearn.functions.columns import BYTE_ORDER_MARK, computed_once, header_name
 
 # All repetition is possessive, so that matching takes neither backtracking nor stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LARGE_FILE_BYTES = 1 << 20
 
 

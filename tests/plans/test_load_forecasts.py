@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tablelearn.learners.persistence import model_load
 from tablelearn.operators.series import FEATURES, WINDOW_FEATURES
 from tablelearn.plans.load import forecaster, sql, variants
-from tablelearn.plans.load.features import training_rows
+from tablelearn.plans.load.features import load_forecast_features, scoring_input, training_rows
 from tablelearn.plans.load.readings import CUTOFF, feature_rows
 from tablelearn.sources.tables import LOAD_READINGS
 from tablelearn.streaming.load import stream_load_scoring
-from tests.support.frames import assert_same_rows, run_sql, to_pandas
+from tests.support.frames import assert_same_rows, executed_plan, run_sql, to_pandas
 from tests.support.plain import rmse
 
 READING = ["feeder_id", "seq", "ts"]
@@ -60,6 +60,20 @@ def replay_nodes(nodes: pd.DataFrame, rows: pd.DataFrame, check: bool) -> np.nda
     return predicted
 
 
+def test_features_take_one_shuffle_and_three_columns(spark, small_tables):
+    plan = executed_plan(load_forecast_features(spark, small_tables))
+    assert (plan.count("Exchange"), plan.count("Window ")) == (1, 1)
+    assert "struct<feeder_id:bigint,reading_time:string,power_load:double>" in plan
+
+
+def test_history_and_horizon_may_come_as_two_tables_with_another_cutoff(spark, small_tables):
+    raw, cutoff = LOAD_READINGS.load(spark, small_tables), CUTOFF.replace(day=4)
+    later = raw.where(f"received_at >= '{cutoff}'").select(raw.columns[::-1]).drop("zone_id")
+    found = scoring_input(raw.where(f"received_at < '{cutoff}'"), later, cutoff)
+    expected = to_pandas(run_sql(sql.HORIZON_FEATURES, small_tables))
+    assert_same_rows(found, expected[expected.ts >= cutoff])
+
+
 def test_node_table_importance_and_scores_tell_of_one_model(spark, job_tables):
     history, horizon = history_and_horizon(job_tables)
     nodes = to_pandas(forecaster.load_boosted_trees(spark, job_tables))

@@ -1,5 +1,7 @@
 """Streams end with the same rows after arriving out of order and being stopped in mid-batch."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -46,3 +48,20 @@ def test_a_stop_before_a_batchs_last_commit_loses_and_doubles_nothing(
         replay(arrivals, folder, run, batches=2)
     run(*streams).awaitTermination()
     assert_matches_sql(kind(spark, folder).result(), expected, odd_tables)
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, small_tables, tmp_path):
+    raw, landing = LOAD_READINGS.load(spark, small_tables), f"{tmp_path}/landing"
+    raw.where("feeder_id % 2 = 0").write.parquet(landing)
+    clean = load.CleanReadings(spark, str(tmp_path))
+    stream = LOAD_READINGS.stream(spark, landing)
+    query = maintain(stream, clean, str(tmp_path), every=timedelta(seconds=0.2))
+    try:
+        query.processAllAvailable()
+        raw.write.parquet(landing, mode="append")
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(clean.result(), sql.CLEAN_READINGS, small_tables)
+    assert not clean.quarantine.read().isEmpty()

@@ -9,6 +9,7 @@ import pytest
 from tablelearn.cli import JOBS, main
 from tablelearn.plans.load import sql
 from tablelearn.plans.load.history import CurrentLoad
+from tablelearn.plans.wine import sql as wine_sql
 from tablelearn.sources.tables import BIOPSIES, LOAD_READINGS, PASSENGERS, WINE_ASSAYS, Table
 from tablelearn.streaming import sql as stream_sql
 from tablelearn.streaming.load import SeasonalMeans
@@ -92,3 +93,9 @@ def test_a_batch_is_merged_and_a_stream_catches_up(spark, small_tables, tmp_path
 def test_an_absent_column_ends_the_job_with_both_names(spark, small_tables, tmp_path):
     with pytest.raises(SystemExit, match="needs the columns hour, power_load but lacks hour"):
         run("explore-load", readings=LOAD_READINGS.path(small_tables), output=tmp_path, time="hour")
+
+
+def test_any_query_can_be_stored(spark, small_tables, tmp_path):
+    run("query", "plans.wine.preparation.wine_describe", tables=small_tables, output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/wine_describe")
+    assert_matches_sql(stored, wine_sql.DESCRIPTIONS, small_tables)
