@@ -31,6 +31,8 @@ from tablelearn.streaming import classifiers
 from tablelearn.streaming import load as streams
 from tablelearn.streaming.running import maintain
 
+USER_ERRORS = (FileExistsError, MissingColumns, ModelNotFound, NothingToLearn, TooManyCategories)
+
 INPUTS = {
     "assays": tables.WINE_ASSAYS,
     "biopsies": tables.BIOPSIES,
@@ -176,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = start_session(arguments.master)
     try:
         arguments.run(spark, arguments)
-    except (MissingColumns, ModelNotFound, NothingToLearn, TooManyCategories) as problem:
+    except USER_ERRORS as problem:
         raise SystemExit(f"{arguments.job}: {problem}") from problem
 
 

@@ -25,7 +25,7 @@ from tablelearn.learners.models import HELD_OUT, Learner, held_out_batch
 from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, Limit
 from tablelearn.operators.frames import local_frame, union_all
 from tablelearn.operators.splits import Folds, assigned_fold
-from tablelearn.session import checkpoint, shared_folder
+from tablelearn.session import checkpoint
 
 # Fits that share passes keep at most this many running scores per row between them.
 SCORES_PER_ROW = 24
@@ -89,12 +89,12 @@ class Booster(Learner):
 
     def _fit(self, examples: Examples, one_task_rows: Limit) -> BoostedModel:
         table = _BinnedTable.of(self, examples, None)
-        bins, outputs = table.bins, examples.outputs
-        if table.n_rows <= one_task_rows.of(examples.rows.sparkSession):
+        spark, bins, outputs = examples.rows.sparkSession, table.bins, examples.outputs
+        if table.n_rows <= one_task_rows.of(spark):
             joined = unpack_blocks(table.blocks.coalesce(1)).glom().map(Block.join)
             (steps,) = joined.map(partial(boost_in_task, self, bins, outputs)).collect()
         else:
-            with ClusterBlocks(unpack_blocks(table.blocks), 1, outputs) as rows:
+            with ClusterBlocks(spark, unpack_blocks(table.blocks), 1, outputs) as rows:
                 (steps,) = boost([self], bins, outputs, rows)
         on_values = tuple(step.on_values(bins) for step in steps)
         return BoostedModel(examples.features, examples.labels, self, on_values)
@@ -123,13 +123,14 @@ def runs_of(candidates: Mapping[int, Booster]) -> list[Run]:
 
 
 class _BinnedTable(NamedTuple):
+    """Examples as packed blocks of bin numbers."""
+
     blocks: DataFrame
     bins: Bins
     fold_sizes: dict[int, int]
 
     @classmethod
     def of(cls, booster: Booster, examples: Examples, folds: Folds | None) -> _BinnedTable:
-        shared_folder(examples.rows.sparkSession)
         rows = examples.rows.select(
             examples.vector.alias("vector"),
             examples.target.alias("target"),
@@ -160,6 +161,7 @@ class _BinnedTable(NamedTuple):
 def _one_fit_per_task(
     runs: Sequence[Run], table: _BinnedTable, outputs: int, folds: Folds
 ) -> DataFrame:
+    """Held-out rows from one task per run and fold. A binned row takes about 25 bytes."""
     spark, bins = table.blocks.sparkSession, table.bins
     blocks = [pickle.loads(row.block) for row in table.blocks.collect()]
     shared = spark.sparkContext.broadcast(Block.join(blocks))
@@ -182,12 +184,13 @@ def _one_fit_per_task(
 def _shared_passes(
     runs: Sequence[Run], table: _BinnedTable, outputs: int, folds: Folds
 ) -> DataFrame:
+    """Held-out rows from fits across the cluster; only the fitted trees are broadcast."""
     spark = table.blocks.sparkSession
     blocks = checkpoint(table.blocks)
 
     def fit_and_score(together: Sequence[Run], fold: int) -> DataFrame:
         training = unpack_blocks(blocks).map(lambda b: b.where(folds.trains_on(b.fold, fold)))
-        with ClusterBlocks(training, len(together), outputs) as rows:
+        with ClusterBlocks(spark, training, len(together), outputs) as rows:
             fitted = boost([run.booster for run in together], table.bins, outputs, rows)
         shared = spark.sparkContext.broadcast(fitted)
 

@@ -8,11 +8,13 @@ from typing import Protocol
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from tablelearn.learners.blocks import Sums, add_up, sum_over_blocks
 from tablelearn.learners.boosting.binning import Bins, Block
 from tablelearn.learners.boosting.probes import Probe, Progress
 from tablelearn.learners.boosting.steps import Step
+from tablelearn.session import shared_folder
 
 # The scores are written to the shared folder this often, which bounds what a lost executor costs.
 CHECKPOINT_ROUNDS = 20
@@ -36,7 +38,8 @@ class Stepper(Protocol):
 class ClusterBlocks:
     """Blocks and their running scores as a cached RDD; every probe is one Spark job."""
 
-    def __init__(self, blocks: RDD, n_fits: int, outputs: int):
+    def __init__(self, spark: SparkSession, blocks: RDD, n_fits: int, outputs: int):
+        shared_folder(spark)
         self._rounds = 0
         self._replaced: list[RDD] = []
         self._fits = blocks.flatMap(partial(_begin, n_fits, outputs))

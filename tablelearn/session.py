@@ -44,7 +44,8 @@ def start_session(master: str | None = None, conf: dict[str, str] | None = None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session in local mode may leave it unset, and then gets a temporary folder.
+    Checkpoints go there from now on. Only a session in local mode may leave it unset, and then
+    gets a temporary folder.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(SHARED_FOLDER, None), context.getCheckpointDir() or ""

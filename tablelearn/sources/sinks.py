@@ -1,11 +1,11 @@
-"""Writing results. Every sink replaces what an earlier run wrote to the same path."""
+"""Writing results. A rerun replaces them, but no sink overwrites a folder that it did not make."""
 
 import json
 import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tablelearn.session import concurrently
 from tablelearn.sources import files
@@ -21,18 +21,21 @@ CSV_OPTIONS = {
 # The keys of a published set of forecast errors.
 METRIC_KEYS = ("MAE", "RMSE", "MAPE", "R2")
 
+# Marks a folder as written by a sink. Readers skip names that start with an underscore.
+OWN_OUTPUT = "_tablelearn"
+
 logger = logging.getLogger(__name__)
 
 
 def table_sink(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, and give it as read back."""
-    df.write.parquet(path, mode="overwrite")
+    _replace(df.sparkSession, df.write.format("parquet"), path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header and no index column, and give them as read back."""
-    df.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    _replace(df.sparkSession, df.write.format("csv").options(**CSV_OPTIONS), path)
     return df.sparkSession.read.options(**CSV_OPTIONS).csv(path, df.schema, mode="FAILFAST")
 
 
@@ -61,3 +64,12 @@ def report_sink(spark: SparkSession, sections: Mapping[str, Any], folder: str) -
     for title, section in report.items():
         logger.info("%s: %s", title, json.dumps(section, ensure_ascii=False))
     files.write_json(spark, f"{folder}/report.json", report)
+
+
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write to a folder that is new, holds only what a failed write left, or is a sink's own."""
+    marker = f"{path}/{OWN_OUTPUT}"
+    if not files.exists(spark, marker) and set(files.list_names(spark, path)) - {"_temporary"}:
+        raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
+    writer.save(path, mode="overwrite")
+    files.write_bytes(spark, marker, b"")

@@ -39,3 +39,10 @@ def test_an_export_loses_no_digit_and_replaces_the_last(spark, tmp_path):
     df = local_frame(spark, rows, "time timestamp_ntz, y double")
     csv_sink(df.union(df), str(tmp_path / "out"))
     assert rows_of(csv_sink(df, str(tmp_path / "out"))) == rows
+
+
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    written(tmp_path, "x\n1\n")
+    with pytest.raises(FileExistsError, match="choose another output folder"):
+        csv_sink(spark.range(1), str(tmp_path))
+    assert (tmp_path / "in.csv").exists()
