@@ -51,11 +51,14 @@ def unpack_blocks(packed: DataFrame) -> RDD:
 
 
 def add_up(parts: Iterable[Sums]) -> Sums:
-    """Add arrays key by key, in the order given."""
+    """Add arrays key by key, in the order given, into the first that each key has."""
     sums: Sums = {}
     for part in parts:
         for key, values in part.items():
-            sums[key] = sums[key] + values if key in sums else values
+            if key in sums:
+                sums[key] += values
+            else:
+                sums[key] = values
     return sums
 
 

@@ -71,11 +71,11 @@ class Bins:
         pairs = zip(self.thresholds, values.T)
         return np.array([np.searchsorted(ends, column) for ends, column in pairs], self.dtype)
 
-    def left_sums(self, histograms: np.ndarray) -> np.ndarray:
-        """Turn histograms, in place, into the sums over each bin and its feature's bins below."""
+    def left_sums(self, histograms: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """The sums over each bin and its feature's bins below. The histograms are used up."""
         totals = histograms[:, : self.starts[1]].sum(axis=1, keepdims=True)
         histograms[:, self.starts[1:-1]] -= totals
-        return np.cumsum(histograms, axis=1, out=histograms)
+        return np.cumsum(histograms, axis=1, out=out)
 
     def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature and bin at each place in a histogram."""

@@ -160,9 +160,10 @@ class TreeBooster(Booster):
 
             lighter = 2 * parents + (right.imag < left.imag)
             histograms = yield HistogramProbe(derivatives, bins.starts, levels, lighter)
-            lefts = lefts.take(np.tile(splits, 2), axis=0)
-            lefts[: len(splits)] = bins.left_sums(histograms)
-            lefts[len(splits) :] -= lefts[: len(splits)]
+            above, lefts = lefts, np.empty((2 * len(splits), lefts.shape[1]), complex)
+            measured, siblings = lefts[: len(splits)], lefts[len(splits) :]
+            above.take(splits, axis=0, out=siblings, mode="wrap")
+            siblings -= bins.left_sums(histograms, out=measured)
             slots = np.concatenate([lighter, lighter ^ 1])
 
     def _best_splits(self, lefts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -56,11 +56,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(location.toUri(), system.getConf())
-    context.rename(draft, location, options)
+    if system.exists(location) or not system.rename(draft, location):
+        rename = _hadoop(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop(spark, "FileContext").getFileContext(location.toUri(), system.getConf())
+        context.rename(draft, location, options)
 
 
 def write_json(spark: SparkSession, path: str, value: Any, indent: int | None = 2) -> None:
