@@ -9,7 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.frames import bounded_sample, box, unbox, whole_text
@@ -17,7 +18,7 @@ from tablelearn.llm.ragged import Ragged
 from tablelearn.llm.tasks import map_slices, text_slices
 from tablelearn.llm.toxicity.kneser_ney import UNKNOWN, ClassModels, Counts, next_order_keys
 from tablelearn.llm.words import term_hashes
-from tablelearn.session import cached, ship_package
+from tablelearn.session import cached
 
 # A longer word is modelled as a stem and an ending, so that its forms share their evidence.
 STEM_LETTERS = 5
@@ -60,7 +61,7 @@ class Calibration:
 class ToxicityModel:
     """Compares a text's log-likelihood per symbol under a toxic and an ordinary language model."""
 
-    models: ClassModels | None = None
+    models: Broadcast[ClassModels] | None = None
     calibration: Calibration | None = None
 
     @classmethod
@@ -89,8 +90,9 @@ class ToxicityModel:
             orders = []
             for _ in range(order):
                 orders.append(_count_next_order(examples, orders, min_documents, max_ngrams))
-            models = ClassModels.estimate(orders, totals, discount)
-            margin = _margin(docs.sparkSession, models, np.asarray).alias("margin")
+            context = docs.sparkSession.sparkContext
+            models = context.broadcast(ClassModels.estimate(orders, totals, discount))
+            margin = _margin(models, np.asarray).alias("margin")
             scored = examples.select(margin, "toxic").orderBy(F.xxhash64("margin", "toxic"))
             margins, toxic = map(np.asarray, scored.limit(max_labelled).toArrow())
         return cls(models, Calibration.fit(margins, toxic == 1))
@@ -103,7 +105,7 @@ class ToxicityModel:
         """
         score = F.lit(0.0)
         if self.models is not None:
-            score = _margin(docs.sparkSession, self.models, self.calibration)
+            score = _margin(self.models, self.calibration)
         scored = box(docs, score=score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         return unbox(scored, "score", "predicted")
 
@@ -111,7 +113,7 @@ class ToxicityModel:
         """The rows that score under 0.5, with their own columns."""
         if self.models is None:
             return docs
-        return docs.where(_margin(docs.sparkSession, self.models, self.calibration) < 0.5)
+        return docs.where(_margin(self.models, self.calibration) < 0.5)
 
 
 def symbols_of(texts: pa.Array) -> Ragged:
@@ -140,14 +142,17 @@ def _symbol_totals(examples: DataFrame) -> np.ndarray:
 def _count_next_order(
     examples: DataFrame, lower: Sequence[Counts], min_documents: int, max_ngrams: int
 ) -> Counts:
-    """Count the n-grams whose context and backoff are both listed one order down."""
+    """Count the n-grams whose context and backoff are both listed one order down.
+
+    Keys leave a task in ascending order, in which the shuffle compresses them better.
+    """
     known = examples.sparkSession.sparkContext.broadcast([pd.Index(each.keys) for each in lower])
     names = ["ordinary", "toxic", "ordinary_documents", "toxic_documents"]
 
     def count(batch: pa.RecordBatch) -> list:
         symbols, toxic = symbols_of(batch["text"]), batch["toxic"].to_numpy()
         keys = next_order_keys(symbols, known.value)
-        codes, distinct = pd.factorize(keys[keys != UNKNOWN])
+        codes, distinct = pd.factorize(keys[keys != UNKNOWN], sort=True)
         entries = codes * len(batch) + symbols.row_of_value[keys != UNKNOWN]
         entries, repeats = np.unique(entries, return_counts=True)
         cells = toxic[entries % len(batch)] * len(distinct) + entries // len(batch)
@@ -177,16 +182,12 @@ def _too_rare(ngrams: DataFrame, documents: Column, max_ngrams: int) -> int:
     return 0
 
 
-def _margin(
-    spark: SparkSession, models: ClassModels, finish: Callable[[np.ndarray], np.ndarray]
-) -> Column:
+def _margin(models: Broadcast[ClassModels], finish: Callable[[np.ndarray], np.ndarray]) -> Column:
     """``finish`` of the toxic less the ordinary log-likelihood of ``text``, per symbol."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)
 
     def margins(texts: pa.Array) -> np.ndarray:
         symbols = symbols_of(texts)
-        ordinary, toxic = shared.value.log_likelihoods(symbols).T
+        ordinary, toxic = models.value.log_likelihoods(symbols).T
         return (toxic - ordinary) / (symbols.lengths + LENGTH_PRIOR)
 
     @F.arrow_udf("double")

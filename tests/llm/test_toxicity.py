@@ -64,16 +64,16 @@ def test_whole_texts_count_and_odd_ones_are_not_toxic(spark, model):
 @pytest.mark.parametrize("context", ["", "wb", "go", "wb wb", "grubnik", "never seen"])
 def test_each_model_is_a_distribution_in_every_context(model, context):
     start = symbols_of(pa.array([context])).values.tolist()
-    followers = [*model.models.known[0].to_numpy().view(np.uint64).tolist(), 12345]
+    followers = [*model.models.value.known[0].to_numpy().view(np.uint64).tolist(), 12345]
     texts = Ragged.from_lists([[*start, symbol] for symbol in followers], np.uint64)
-    last = model.models.probabilities(texts)[texts.offsets[1:] - 1]
+    last = model.models.value.probabilities(texts)[texts.offsets[1:] - 1]
     assert last.min() > 0 and last.sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_classes_that_do_not_differ_both_get_the_textbook_bigram_model(spark):
     texts = [prose(n, 40, vocabulary=12).split() for n in range(10)]
     rows = [(2 * n + y, " ".join(text), y) for n, text in enumerate(texts) for y in (0, 1)]
-    models = fit(spark, rows, min_documents=1).models
+    models = fit(spark, rows, min_documents=1).models.value
 
     pairs = Counter(pair for text in texts * 2 for pair in zip(text, text[1:]))
     seen = Counter(word for text in texts * 2 for word in text)
@@ -93,7 +93,8 @@ def test_classes_that_do_not_differ_both_get_the_textbook_bigram_model(spark):
 
 def test_the_model_is_bounded(spark):
     rows = [(n, prose(n, 200), n % 2) for n in range(40)]
-    assert all(0 < len(known) <= 50 for known in fit(spark, rows, max_ngrams=50).models.known)
+    models = fit(spark, rows, max_ngrams=50).models.value
+    assert all(0 < len(known) <= 50 for known in models.known)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "wb", 0)], [(1, "wb", 0), (2, None, 1)]])
