@@ -15,3 +15,7 @@ class NothingToLearn(ValueError):
 
 class ModelNotFound(FileNotFoundError):
     """A folder holds no saved model."""
+
+
+class BadSetting(ValueError):
+    """A job was given a setting that it cannot work with."""

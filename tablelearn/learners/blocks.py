@@ -7,7 +7,10 @@ of them the planning of a query and the conversion of every row.
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -20,9 +23,9 @@ from tablelearn.session import ship_package
 
 Sums = dict[Hashable, np.ndarray]
 
-# At most this many partial sums, of at most this many bytes together, meet in one place.
+# At most this many partial sums meet in one place, and at most this many bytes are collected.
 FAN_IN = 32
-FAN_IN_BYTES = 64 << 20
+COLLECTED_BYTES = 8 << 20
 
 
 def pack_blocks(rows: DataFrame, work: int, pack: Callable[[pa.Table], Any]) -> DataFrame:
@@ -63,30 +66,66 @@ def add_up(parts: Iterable[Sums]) -> Sums:
 
 
 def sum_over_blocks(blocks: RDD, measure: Callable[[Any], Sums], n_bytes: int) -> Sums:
-    """Add up what ``measure`` finds in each block, which is about ``n_bytes`` of arrays.
-
-    Each task sums its own blocks. While that leaves too many or too large sums to collect, a
-    shuffle adds those of neighbouring tasks, key by key and always in the same order.
-    """
-    sums = blocks.mapPartitionsWithIndex(
+    """Add up what ``measure`` finds in each block, which is about ``n_bytes`` of arrays."""
+    parts = blocks.mapPartitionsWithIndex(
         lambda task, found: (((key, task), v) for key, v in add_up(map(measure, found)).items())
     )
-    width = blocks.getNumPartitions()
-    while width > 1 and (width > FAN_IN or width * n_bytes > FAN_IN_BYTES):
-        tasks = max(math.ceil(width / FAN_IN), min(width, width * n_bytes // FAN_IN_BYTES))
+    return add_parts(parts, blocks.getNumPartitions(), n_bytes, lambda _, sums: sums)
+
+
+def add_parts(
+    parts: RDD, width: int, n_bytes: int, conclude: Callable[[Hashable, np.ndarray], Any]
+) -> dict[Hashable, Any]:
+    """From ``((key, number), array)``, numbered below ``width``, what each key's sum leads to.
+
+    While the parts are too many or too large to collect, a shuffle adds neighbouring ones, always
+    in the same order. A sum that is complete in a task is concluded there.
+    """
+    tasks = parts.getNumPartitions()
+    while width > 1 and (width > FAN_IN or width * n_bytes > COLLECTED_BYTES):
+        tasks = min(tasks, math.ceil(max(width / FAN_IN, width * n_bytes / COLLECTED_BYTES)))
         width = math.ceil(width / FAN_IN)
-        sums = sums.map(_to_parent).groupByKey(tasks).mapValues(_ordered_sum)
-    ordered = sorted(sums.collect(), key=lambda entry: entry[0][1])
-    return add_up({key: values} for (key, _), values in ordered)
+        parts = parts.map(_to_parent).partitionBy(tasks).mapPartitions(_add_children)
+    if width > 1:
+        ordered = sorted(parts.collect(), key=lambda entry: entry[0][1])
+        sums = add_up({key: values} for (key, _), values in ordered)
+        return {key: conclude(key, values) for key, values in sums.items()}
+    return parts.map(lambda part: (part[0][0], conclude(part[0][0], part[1]))).collectAsMap()
 
 
-def _to_parent(entry: tuple[tuple[Hashable, int], np.ndarray]) -> tuple:
-    (key, task), values = entry
-    return (key, task // FAN_IN), (task, values)
+def keyed_tables(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str], rows: int
+) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+    """Cut batches that are sorted by integer columns into tables of one key and about ``rows``."""
+
+    def runs() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in key])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield tuple(keys[start].tolist()), batch[start:end]
 
+    for values, of_key in groupby(runs(), itemgetter(0)):
+        for table in _gathered(map(itemgetter(1), of_key), rows):
+            yield values, table
 
-def _ordered_sum(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-    return sum(values for _, values in sorted(parts, key=lambda part: part[0]))
+
+def _to_parent(entry: tuple[tuple[Hashable, int], np.ndarray]) -> tuple:
+    """Deep in a tree most bins are empty, so only the filled ones are sent."""
+    (key, number), values = entry
+    filled = values != 0
+    return (key, number // FAN_IN), (number, values.shape, np.packbits(filled), values[filled])
+
+
+def _add_children(entries: Iterable[tuple]) -> Iterator[tuple]:
+    children = defaultdict(list)
+    for parent, child in entries:
+        children[parent].append(child)
+    for parent, parts in children.items():
+        sums = np.zeros(parts[0][1])
+        for _, _, filled, values in sorted(parts, key=itemgetter(0)):
+            sums.reshape(-1)[np.flatnonzero(np.unpackbits(filled).view(bool))] += values
+        yield parent, sums
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -1,7 +1,7 @@
 """Boosted trees for regression and for any number of classes.
 
 Features are binned once. A round of boosting then consists of a few passes, in each of which
-every block of rows answers a probe with a small histogram, and Spark adds those up.
+every block of rows adds to a small histogram, and Spark sums those and picks the best splits.
 """
 
 from tablelearn.learners.boosting.adaptive import AdaptiveBoosting

@@ -10,26 +10,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.learners.arrays import just_above, midpoints, to_vector
-from tablelearn.learners.boosting.binning import Bins
+from tablelearn.learners.arrays import just_above, midpoints
+from tablelearn.learners.boosting.binning import TooManyValues
 from tablelearn.learners.boosting.booster import Booster, runs_of
 from tablelearn.learners.boosting.gradient import softmax
 from tablelearn.learners.boosting.model import BoostedModel
-from tablelearn.learners.boosting.passes import StepPlan
-from tablelearn.learners.boosting.probes import WeightProbe
+from tablelearn.learners.boosting.passes import Problem, StepPlan
+from tablelearn.learners.boosting.probes import StumpProbe
+from tablelearn.learners.boosting.sorted_stump import best_gap
 from tablelearn.learners.boosting.steps import Start, Step, Stump
-from tablelearn.learners.cart.levels import best_splits
-from tablelearn.learners.cart.rules import TIE, split_impurity
+from tablelearn.learners.cart.rules import TIE
 from tablelearn.learners.examples import Examples
-from tablelearn.limits import BROADCAST_ROWS, Limit
 from tablelearn.operators.frames import local_frame, union_all
 from tablelearn.operators.splits import Folds
 
 
-class _TooManyValues(Exception):
-    """The features have more distinct values than a histogram may have bins."""
-
-
 @dataclass(frozen=True)
 class AdaptiveBoosting(Booster):
     """Each round takes the stump of lowest weighted Gini impurity among all exact midpoints.
@@ -42,35 +37,18 @@ class AdaptiveBoosting(Booster):
     them across the cluster instead, which gives the same stumps.
     """
 
-    def choose_bins(self, examples: Examples, n_rows: int) -> Bins:
-        bound = BROADCAST_ROWS.of(examples.rows.sparkSession)
-        listed = examples.rows.select(F.posexplode(examples.vector)).distinct()
-        found = listed.limit(bound + 1).toArrow()
-        if found.num_rows > bound:
-            raise _TooManyValues
-        feature, value = map(to_vector, found.columns)
-        return Bins.by_value([np.sort(value[feature == i]) for i in range(len(examples.features))])
-
-    def plan_step(self, bins: Bins, outputs: int, taken: Sequence[Step]) -> StepPlan:
+    def plan_step(self, problem: Problem, taken: Sequence[Step]) -> StepPlan:
         if not taken:
-            return Start(np.zeros(outputs))
+            return Start(np.zeros(problem.outputs))
         if _is_perfect(taken):
             return None
-        weights = yield WeightProbe(outputs, bins.starts, _weight_shift(taken))
-        by_feature = np.split(weights, bins.starts[1:-1], axis=1)
-        filled = [np.flatnonzero(each.any(axis=0)) for each in by_feature]
-        sides = [_sides(each.take(used, axis=1)) for each, used in zip(by_feature, filled)]
-        scores = [split_impurity(left, right, "gini") for left, right in sides]
-        lowest = [each.min(initial=math.inf) for each in scores]
-        if min(lowest) == math.inf:
+        gap = yield StumpProbe(problem.outputs, problem.bins.starts, _weight_shift(taken))
+        if gap is None:
             return None
-        feature = int(np.argmax(np.array(lowest) <= min(lowest) + TIE))
-        place = np.argmax(scores[feature] <= min(lowest) + TIE)
-        values = bins.values[feature]
-        threshold = midpoints(*values[filled[feature][place : place + 2]])
+        values = problem.bins.values[gap.feature]
+        threshold = midpoints(*values[gap.bins])
         cut = int(np.searchsorted(values, just_above(threshold), side="right")) - 1
-        left, right = sides[feature]
-        return self._stump(feature, cut, left[:, place], right[:, place])
+        return self._stump(gap.feature, cut, gap.left, gap.right)
 
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
         """A stump gives ``alpha`` to its class and takes ``alpha / (K - 1)`` from each other."""
@@ -78,13 +56,19 @@ class AdaptiveBoosting(Booster):
         scale = (n_classes - 1) ** 2 * sum(stump.alpha for stump in taken[1:])
         return softmax(scores * (n_classes / scale if scale else 0.0))
 
+    def fit(self, examples: Examples) -> BoostedModel:
+        try:
+            return super().fit(examples)
+        except TooManyValues:
+            return self.fit_by_sorting(examples)
+
     @staticmethod
     def held_out(
         candidates: Mapping[int, AdaptiveBoosting], examples: Examples, folds: Folds
     ) -> DataFrame:
         try:
             return Booster.held_out(candidates, examples, folds)
-        except _TooManyValues:
+        except TooManyValues:
             return _held_out_by_sorting(candidates, examples, folds)
 
     def fit_by_sorting(self, examples: Examples) -> BoostedModel:
@@ -96,26 +80,15 @@ class AdaptiveBoosting(Booster):
             weight = F.exp(_weight_shift(model.steps) - F.get("_votes", code))
             weights = [F.when(code == each, weight).otherwise(0.0) for each in range(n_classes)]
             rows = model.with_scores(examples.rows, "_votes").select(
-                F.lit(0).alias("root"),
-                examples.vector.alias("vector"),
-                F.array(*weights).alias("weights"),
+                examples.vector.alias("vector"), F.array(*weights).alias("weights")
             )
-            best = best_splits(rows, ["root"], n_classes, "gini", min_side=0).first()
-            if best is None:
-                break
-            sides = np.array(best.left), np.array(best.right)
-            stump = self._stump(best.feature, best.threshold, *sides)
+            best = best_gap(rows, n_classes)
+            stump = best and self._stump(*best)
             if stump is None:
                 break
             model = replace(model, steps=(*model.steps, stump))
         return model
 
-    def _fit(self, examples: Examples, one_task_rows: Limit) -> BoostedModel:
-        try:
-            return super()._fit(examples, one_task_rows)
-        except _TooManyValues:
-            return self.fit_by_sorting(examples)
-
     def _stump(self, feature: int, cut: float, left: np.ndarray, right: np.ndarray) -> Stump | None:
         """The stump for a split with these class weights, unless it is no better than chance."""
         n_classes, total = len(left), left.sum() + right.sum()
@@ -145,11 +118,6 @@ def _held_out_by_sorting(
     return union_all(*parts)
 
 
-def _sides(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class weights to the left and to the right of each gap between neighbouring bins."""
-    return np.cumsum(weights[:, :-1], axis=1), np.cumsum(weights[:, :0:-1], axis=1)[:, ::-1]
-
-
 def _is_perfect(taken: Sequence[Step]) -> bool:
     return len(taken) > 1 and taken[-1].error == 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,11 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelearn.learners.arrays import midpoints, to_matrix, to_vector
-
-# Candidate thresholds are the quantiles of about this many rows. Trees are fitted on all rows.
-QUANTILE_ROWS = 32_768
+from tablelearn.limits import BROADCAST_ROWS
+from tablelearn.operators.frames import local_frame
+from tablelearn.operators.groups import Groups
+from tablelearn.operators.ordering import running_totals
+from tablelearn.session import checkpoint
 
 # Values closer than this, relative to a feature's usual size, differ by rounding only.
 ROUNDING = 1e-9
@@ -24,9 +29,8 @@ ROUNDING = 1e-9
 GAP_SHARE = math.sqrt(2) / 3
 
 
-def quantile_draw_limit(n_rows: int) -> int:
-    """Rows whose draw is at most this make a sample of about ``QUANTILE_ROWS`` rows."""
-    return (min(QUANTILE_ROWS, n_rows) << 64) // n_rows - (1 << 63) - 1
+class TooManyValues(Exception):
+    """Every value was to get a bin, but there are more than a histogram may have."""
 
 
 @dataclass(frozen=True)
@@ -40,15 +44,26 @@ class Bins:
     values: list[np.ndarray] | None = None
 
     @classmethod
-    def by_quantile(cls, sample: np.ndarray, max_bins: int) -> Bins:
-        """Bins of about equal size; a feature with few distinct values gets one for each."""
+    def of_values(cls, values: np.ndarray, max_bins: int) -> Bins:
+        """The bins of ``bins_per_problem`` for a feature matrix that one task holds."""
+        extremes = []
+        for column in values.T:
+            distinct, counts = np.unique(column, return_counts=True)
+            number = np.arange(len(distinct))
+            if len(distinct) > max_bins:
+                number = (2 * np.cumsum(counts) - counts) * max_bins // (2 * len(column))
+            firsts = np.flatnonzero(np.diff(number, prepend=-1))
+            extremes.append((distinct[firsts], np.maximum.reduceat(distinct, firsts)))
+        return cls.between(extremes)
+
+    @classmethod
+    def between(cls, extremes: Sequence[tuple[np.ndarray, np.ndarray]]) -> Bins:
+        """From each feature's ascending bins, given by their lowest and highest values."""
         thresholds = []
-        for ordered in np.sort(sample, axis=0).T:
-            gaps = np.flatnonzero(np.diff(ordered) > ROUNDING * np.median(np.abs(ordered)))
-            if len(gaps) >= max_bins:
-                wanted = np.arange(1, max_bins) * len(ordered) // max_bins - 1
-                gaps = np.unique(gaps.take(np.searchsorted(gaps, wanted), mode="clip"))
-            thresholds.append(ordered[gaps] + GAP_SHARE * (ordered[gaps + 1] - ordered[gaps]))
+        for lowest, highest in extremes:
+            gaps = lowest[1:] - highest[:-1]
+            is_real = gaps > ROUNDING * np.quantile(np.abs(lowest), 0.5, method="lower")
+            thresholds.append((highest[:-1] + GAP_SHARE * gaps)[is_real])
         return cls(thresholds)
 
     @classmethod
@@ -71,12 +86,6 @@ class Bins:
         pairs = zip(self.thresholds, values.T)
         return np.array([np.searchsorted(ends, column) for ends, column in pairs], self.dtype)
 
-    def left_sums(self, histograms: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-        """The sums over each bin and its feature's bins below. The histograms are used up."""
-        totals = histograms[:, : self.starts[1]].sum(axis=1, keepdims=True)
-        histograms[:, self.starts[1:-1]] -= totals
-        return np.cumsum(histograms, axis=1, out=out)
-
     def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature and bin at each place in a histogram."""
         features = np.searchsorted(self.starts, places, side="right") - 1
@@ -91,29 +100,54 @@ class Bins:
         return np.concatenate([np.append(each, math.inf) for each in self.thresholds])
 
 
+def bins_per_problem(rows: DataFrame, max_bins: int | None) -> dict[int, Bins]:
+    """Each ``problem``'s bins, from exact counts of every value in its rows' ``vector``.
+
+    A feature with at most ``max_bins`` values gets a bin for each, however rare. Otherwise the
+    rows are cut into that many equal parts, and a value goes where its middle row falls.
+    """
+    spark, scan = rows.sparkSession, ["problem", "feature"]
+    values = rows.select("problem", F.posexplode("vector").alias("feature", "value"))
+    counts = checkpoint(values.groupBy(*scan, "value").count()).withColumn("one", F.lit(1))
+    totals = counts.groupBy(*scan).agg(F.sum("count").alias("n"), F.count("*").alias("values"))
+    found = totals.collect()
+    if max_bins is None and sum(row["values"] for row in found) > BROADCAST_ROWS.of(spark):
+        raise TooManyValues
+
+    groups = Groups.at_most(spark, scan, max(row["values"] for row in found))
+    ranked = running_totals(counts, groups, ["value"], {"so_far": "count", "rank": "one"})
+    number = F.col("rank")
+    if max_bins is not None:
+        quantile = F.expr(f"(2 * so_far - count) * {max_bins} div (2 * n)")
+        number = F.when(F.col("values") > max_bins, quantile).otherwise(number)
+    extremes = (
+        ranked.join(F.broadcast(local_frame(spark, found, totals.schema)), scan)
+        .groupBy(*scan, number)
+        .agg(F.array(F.min("value"), F.max("value")).alias("ends"))
+        .groupBy(*scan)
+        .agg(F.sort_array(F.collect_list("ends")))
+    )
+    by_problem = defaultdict(list)
+    for problem, _, ends in sorted(extremes.collect()):
+        by_problem[problem].append(tuple(np.array(ends).T))
+    return {
+        problem: Bins.between(ends) if max_bins else Bins.by_value([low for low, _ in ends])
+        for problem, ends in by_problem.items()
+    }
+
+
 class Block(NamedTuple):
     """Some training rows. In every array the last axis runs over the rows."""
 
     bins: np.ndarray
     target: np.ndarray
     draw: np.ndarray
-    fold: np.ndarray
 
     @classmethod
     def from_table(cls, bins: Bins, rows: pa.Table) -> Block:
-        """From rows with a ``vector``, ``target``, ``draw`` and ``fold``."""
+        """From rows with a ``vector``, ``target`` and ``draw``."""
         binned = bins.assign(to_matrix(rows["vector"], len(bins.thresholds)))
-        target, draw, fold = (to_vector(rows[name]) for name in ("target", "draw", "fold"))
-        return cls(binned, target, draw.astype(np.int32), fold.astype(np.int16))
-
-    @classmethod
-    def join(cls, blocks: Sequence[Block]) -> Block:
-        """The rows of several blocks."""
-        return cls(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks)))
-
-    def where(self, chosen: np.ndarray) -> Block:
-        """The rows for which ``chosen`` is true."""
-        return Block(*(values.compress(chosen, axis=-1) for values in self))
+        return cls(binned, to_vector(rows["target"]), to_vector(rows["draw"]).astype(np.int32))
 
     def pieces(self, rows: int) -> list[Block]:
         """Equally large blocks of at most this many rows."""

@@ -1,34 +1,27 @@
-"""What all boosters share: laying their fits out on the cluster."""
+"""What all boosters share: fitting one, and cross-validating many."""
 
 from __future__ import annotations
 
-import pickle
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablelearn.errors import NothingToLearn
-from tablelearn.learners.blocks import pack_blocks, unpack_blocks
-from tablelearn.learners.boosting.binning import Bins, Block
+from tablelearn.learners.arrays import to_matrix, to_vector
 from tablelearn.learners.boosting.model import BoostedModel, staged_outputs
-from tablelearn.learners.boosting.passes import ClusterBlocks, StepPlan, boost, boost_in_task
+from tablelearn.learners.boosting.passes import Problem, StepPlan
 from tablelearn.learners.boosting.steps import Step
+from tablelearn.learners.boosting.together import fit_together
 from tablelearn.learners.examples import Examples
-from tablelearn.learners.models import HELD_OUT, Learner, held_out_batch
-from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, Limit
-from tablelearn.operators.frames import local_frame, union_all
-from tablelearn.operators.splits import Folds, assigned_fold
-from tablelearn.session import checkpoint
-
-# Fits that share passes keep at most this many running scores per row between them.
-SCORES_PER_ROW = 24
+from tablelearn.learners.models import Learner, held_out_batch, score_folds
+from tablelearn.operators.splits import Folds
 
 
 @dataclass(frozen=True)
@@ -42,12 +35,8 @@ class Booster(Learner):
     max_bins = None
 
     @abstractmethod
-    def choose_bins(self, examples: Examples, n_rows: int) -> Bins:
-        """The candidate thresholds."""
-
-    @abstractmethod
-    def plan_step(self, bins: Bins, outputs: int, taken: Sequence[Step]) -> StepPlan:
-        """Yield probes, receive their summed answers, and return the next step or None to stop."""
+    def plan_step(self, problem: Problem, taken: Sequence[Step]) -> StepPlan:
+        """Yield probes, receive their answers, and return the next step or None to stop."""
 
     @abstractmethod
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
@@ -55,49 +44,47 @@ class Booster(Learner):
 
     @property
     def effort(self) -> float:
-        """The rough cost of a fit per row, by which the longest fits are started first."""
-        return self.n_estimators
-
-    def fit(self, examples: Examples) -> BoostedModel:
-        """Fit on all rows, with every pass spread over the cluster.
+        """The rough cost of a round per row, by which fits are shared out among tasks."""
+        return 1
 
-        If the rows make just one block there is nothing to add up between tasks, and the block's
-        task takes all the steps.
-        """
-        return self._fit(examples, one_task_rows=BLOCK_ROWS)
+    def recall(self, taken: Sequence[Step]) -> Sequence[Step]:
+        """Those of the taken steps that ``plan_step`` has to be given."""
+        return taken
 
-    def refit(self, examples: Examples) -> BoostedModel:
-        return self._fit(examples, one_task_rows=BROADCAST_ROWS)
+    def fit(self, examples: Examples) -> BoostedModel:
+        """Fit on all rows, which stay in the executors."""
+        fitted = fit_together([self], problem_rows(examples, F.lit(0)), examples.outputs)
+        if not fitted:
+            raise NothingToLearn("Boosting needs training rows")
+        return BoostedModel(examples.features, examples.labels, self, fitted[0, 0])
 
     @staticmethod
     def held_out(candidates: Mapping[int, Booster], examples: Examples, folds: Folds) -> DataFrame:
         """Fit the longest of the candidates that differ only in length; the others are its start.
 
-        Binned rows that are few enough to broadcast let each task take one whole fit. Otherwise
-        the rows stay spread out, and several fits of a fold share each pass over them.
+        Each fold is a problem of its own, so nothing about its model comes from validation rows.
         """
-        by_binning = defaultdict(list)
-        for run in runs_of(candidates):
-            by_binning[run.booster.max_bins].append(run)
-        parts = []
-        for runs in by_binning.values():
-            table = _BinnedTable.of(runs[0].booster, examples, folds)
-            small = table.n_rows <= BROADCAST_ROWS.of(examples.rows.sparkSession)
-            lay_out = _one_fit_per_task if small else _shared_passes
-            parts.append(lay_out(runs, table, examples.outputs, folds))
-        return union_all(*parts)
-
-    def _fit(self, examples: Examples, one_task_rows: Limit) -> BoostedModel:
-        table = _BinnedTable.of(self, examples, None)
-        spark, bins, outputs = examples.rows.sparkSession, table.bins, examples.outputs
-        if table.n_rows <= one_task_rows.of(spark):
-            joined = unpack_blocks(table.blocks.coalesce(1)).glom().map(Block.join)
-            (steps,) = joined.map(partial(boost_in_task, self, bins, outputs)).collect()
-        else:
-            with ClusterBlocks(spark, unpack_blocks(table.blocks), 1, outputs) as rows:
-                (steps,) = boost([self], bins, outputs, rows)
-        on_values = tuple(step.on_values(bins) for step in steps)
-        return BoostedModel(examples.features, examples.labels, self, on_values)
+        runs, width = runs_of(candidates), len(examples.features)
+        trained = F.filter(F.lit(list(folds.numbers)), lambda f: folds.trains_on(folds.assigned, f))
+        training = problem_rows(examples, F.explode(trained))
+        fitted = fit_together([run.booster for run in runs], training, examples.outputs)
+        models = defaultdict(list)
+        for (fold, place), steps in fitted.items():
+            models[fold].append((runs[place], steps))
+
+        def score(fold: int, fits: list, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            features = np.ascontiguousarray(to_matrix(rows["vector"], width).T)
+            for (booster, config_ids), steps in fits:
+                for length, outputs in staged_outputs(booster, steps, features, config_ids):
+                    scored = booster.condensed(to_vector(rows["target"]), outputs)
+                    yield from (held_out_batch(each, fold, *scored) for each in config_ids[length])
+
+        validation = problem_rows(examples, folds.assigned).withColumnRenamed("problem", "fold")
+        return score_folds(validation, models, score)
+
+    def condensed(self, target: np.ndarray, outputs: np.ndarray) -> tuple:
+        """The target, weight and outputs of as few held-out rows as score like the given ones."""
+        return target, 1, outputs
 
 
 class Run(NamedTuple):
@@ -106,13 +93,6 @@ class Run(NamedTuple):
     booster: Booster
     config_ids: dict[int, list[int]]
 
-    def score(self, steps: Sequence[Step], block: Block, fold: int) -> Iterator[pa.RecordBatch]:
-        """The held-out rows for those rows of a block on which the fold validates."""
-        rows = block.where(block.fold == fold)
-        for length, outputs in staged_outputs(self.booster, steps, rows.bins, self.config_ids):
-            for config_id in self.config_ids[length]:
-                yield held_out_batch(config_id, fold, rows.target, 1, outputs)
-
 
 def runs_of(candidates: Mapping[int, Booster]) -> list[Run]:
     """The fewest fits that serve all candidates."""
@@ -122,90 +102,11 @@ def runs_of(candidates: Mapping[int, Booster]) -> list[Run]:
     return [Run(replace(each, n_estimators=max(ids)), dict(ids)) for each, ids in lengths.items()]
 
 
-class _BinnedTable(NamedTuple):
-    """Examples as packed blocks of bin numbers."""
-
-    blocks: DataFrame
-    bins: Bins
-    fold_sizes: dict[int, int]
-
-    @classmethod
-    def of(cls, booster: Booster, examples: Examples, folds: Folds | None) -> _BinnedTable:
-        rows = examples.rows.select(
-            examples.vector.alias("vector"),
-            examples.target.alias("target"),
-            examples.draw.alias("draw"),
-            assigned_fold(folds).alias("fold"),
-        )
-        fold_sizes = dict(rows.groupBy("fold").count().collect())
-        n_rows = sum(fold_sizes.values())
-        if not n_rows:
-            raise NothingToLearn("Boosting needs training rows")
-        bins = booster.choose_bins(examples, n_rows)
-        blocks = pack_blocks(rows, n_rows * examples.outputs, partial(Block.from_table, bins))
-        return cls(blocks, bins, fold_sizes)
-
-    @property
-    def n_rows(self) -> int:
-        return sum(self.fold_sizes.values())
-
-    def training_sizes(self, folds: Folds) -> dict[int, int]:
-        """Training rows per fold, for the folds that have rows both to train and to validate on."""
-        sizes = {
-            fold: sum(n for other, n in self.fold_sizes.items() if folds.trains_on(other, fold))
-            for fold in folds.numbers
-        }
-        return {fold: n for fold, n in sizes.items() if n and fold in self.fold_sizes}
-
-
-def _one_fit_per_task(
-    runs: Sequence[Run], table: _BinnedTable, outputs: int, folds: Folds
-) -> DataFrame:
-    """Held-out rows from one task per run and fold. A binned row takes about 25 bytes."""
-    spark, bins = table.blocks.sparkSession, table.bins
-    blocks = [pickle.loads(row.block) for row in table.blocks.collect()]
-    shared = spark.sparkContext.broadcast(Block.join(blocks))
-    sizes = table.training_sizes(folds)
-    trials = [(run, fold) for run in runs for fold in sizes]
-    trials.sort(key=lambda trial: -trial[0].booster.effort * sizes[trial[1]])
-
-    def fit_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = shared.value
-        for batch in batches:
-            for run, fold in (trials[place] for place in batch["id"].to_pylist()):
-                training = rows.where(folds.trains_on(rows.fold, fold))
-                steps = boost_in_task(run.booster, bins, outputs, training)
-                yield from run.score(steps, rows, fold)
-
-    places = spark.range(len(trials), numPartitions=max(len(trials), 1))
-    return places.mapInArrow(fit_and_score, HELD_OUT)
-
-
-def _shared_passes(
-    runs: Sequence[Run], table: _BinnedTable, outputs: int, folds: Folds
-) -> DataFrame:
-    """Held-out rows from fits across the cluster; only the fitted trees are broadcast."""
-    spark = table.blocks.sparkSession
-    blocks = checkpoint(table.blocks)
-
-    def fit_and_score(together: Sequence[Run], fold: int) -> DataFrame:
-        training = unpack_blocks(blocks).map(lambda b: b.where(folds.trains_on(b.fold, fold)))
-        with ClusterBlocks(spark, training, len(together), outputs) as rows:
-            fitted = boost([run.booster for run in together], table.bins, outputs, rows)
-        shared = spark.sparkContext.broadcast(fitted)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in (pickle.loads(packed.as_py()) for packed in batch["block"]):
-                    for run, steps in zip(together, shared.value):
-                        yield from run.score(steps, block, fold)
-
-        return blocks.mapInArrow(score, HELD_OUT)
-
-    at_once = max(1, SCORES_PER_ROW // outputs)
-    scored = [
-        fit_and_score(runs[first : first + at_once], fold)
-        for fold in table.training_sizes(folds)
-        for first in range(0, len(runs), at_once)
-    ]
-    return union_all(local_frame(spark, [], HELD_OUT), *scored)
+def problem_rows(examples: Examples, problem: Column) -> DataFrame:
+    """The examples as ``fit_together`` takes them."""
+    return examples.rows.select(
+        problem.alias("problem"),
+        examples.vector.alias("vector"),
+        examples.target.alias("target"),
+        examples.draw.alias("draw"),
+    )

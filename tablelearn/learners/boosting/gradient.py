@@ -1,8 +1,8 @@
 """Boosters whose every round fits regression trees to the slope of a loss.
 
-Whatever is summed over rows is first rounded to a grid so fine that the largest possible sum just
-fits a double. Such sums are exact, so a model is the same to the last bit however the rows are
-laid out, and splits that part the rows alike tie exactly.
+Whatever is summed over rows is first rounded to a grid that follows the size of one row's value,
+never the number of rows. Sums over a block are then exact, so splits that part its rows alike tie
+exactly. Sums over more are added in a fixed order, and keep the relative precision of a double.
 """
 
 from __future__ import annotations
@@ -12,50 +12,38 @@ from abc import abstractmethod
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
 
-from tablelearn.learners.arrays import to_matrix, uniform
-from tablelearn.learners.boosting.binning import QUANTILE_ROWS, Bins, Block, quantile_draw_limit
+from tablelearn.learners.arrays import uniform
+from tablelearn.learners.boosting.binning import Block
 from tablelearn.learners.boosting.booster import Booster
-from tablelearn.learners.boosting.passes import StepPlan
+from tablelearn.learners.boosting.passes import Problem, StepPlan
 from tablelearn.learners.boosting.probes import (
+    MIN_CHILD_COVER,
+    ClassProbe,
     Derivatives,
-    HistogramProbe,
     LeafProbe,
+    MeanProbe,
     Probe,
-    TargetProbe,
+    SplitProbe,
+    on_grid,
 )
-from tablelearn.learners.boosting.steps import Level, Start, Step, Trees
-from tablelearn.learners.examples import Examples
+from tablelearn.learners.boosting.steps import Cuts, Level, Start, Step, Trees
 from tablelearn.metrics.classification import SMALLEST_PROBABILITY
 from tablelearn.operators.splits import SEED
 
 # Slots double with each level, whether or not they hold rows.
 DEEPEST = 12
 
-# The least summed curvature of a child; under squared error that is its number of rows.
-MIN_CHILD_COVER = 1.0
+# The bits that the largest value keeps. A double's other 17 hold the sum over a block of rows.
+GRID_BITS = 36
 
-# A gain this small, relative to the scores that it is the difference of, is rounding.
-NOISE = 1e-12
 
-# Nodes whose splits are scored together; few enough for their arrays to stay in the CPU's cache.
-NODES_AT_ONCE = 16
-
-
-def grid_for(total_size: float) -> float:
-    """The finest grid on which values add up exactly if their sizes sum to about this much."""
-    return math.ldexp(1.0, math.frexp(4 * total_size)[1] - 53)
-
-
-def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
-    """The nearest multiples of the grid."""
-    multiples = values * (1 / grid)
-    np.rint(multiples, out=multiples)
-    multiples *= grid
-    return multiples
+def grid_for(largest: float) -> float:
+    """The step to which values of up to this size are rounded."""
+    return math.ldexp(1.0, math.frexp(largest)[1] - GRID_BITS)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -86,7 +74,7 @@ class TreeBooster(Booster):
             raise ValueError(f"max_depth must be 1 to {DEEPEST}, and subsample in (0, 1]")
 
     @abstractmethod
-    def plan_start(self, outputs: int) -> StepPlan:
+    def plan_start(self, problem: Problem) -> StepPlan:
         """Find the scores that all rows start from, and the grid for sums."""
 
     @abstractmethod
@@ -97,12 +85,7 @@ class TreeBooster(Booster):
 
     @property
     def effort(self) -> float:
-        return self.n_estimators * self.max_depth
-
-    def choose_bins(self, examples: Examples, n_rows: int) -> Bins:
-        drawn = examples.rows.where(examples.draw <= quantile_draw_limit(n_rows))
-        sample = drawn.select(examples.vector).limit(2 * QUANTILE_ROWS).toArrow().column(0)
-        return Bins.by_quantile(to_matrix(sample, len(examples.features)), self.max_bins)
+        return self.max_depth
 
     def derivatives(
         self, grid: float, block: Block, scores: np.ndarray, round_no: int
@@ -114,11 +97,14 @@ class TreeBooster(Booster):
             packed *= uniform(self.seed, round_no, block.draw) < self.subsample
         return packed
 
-    def plan_step(self, bins: Bins, outputs: int, taken: Sequence[Step]) -> StepPlan:
+    def recall(self, taken: Sequence[Step]) -> Sequence[Step]:
+        return taken[:1]
+
+    def plan_step(self, problem: Problem, taken: Sequence[Step]) -> StepPlan:
         if not taken:
-            return (yield from self.plan_start(outputs))
+            return (yield from self.plan_start(problem))
         grid = taken[0].grid
-        levels, totals = yield from self._grow(partial(self.derivatives, grid), bins, outputs)
+        levels, totals = yield from self._grow(partial(self.derivatives, grid), problem)
         values = yield from self.plan_leaves(levels, totals, grid)
         return Trees(levels, self.learning_rate * values, totals.imag.copy())
 
@@ -130,73 +116,38 @@ class TreeBooster(Booster):
         return totals.real / (totals.imag + self.penalty)
 
     def _grow(
-        self, derivatives: Derivatives, bins: Bins, outputs: int
-    ) -> Generator[Probe, np.ndarray, tuple[tuple[Level, ...], np.ndarray]]:
-        """The levels of a round's trees and the totals of their leaves, in one pass per level.
-
-        Only the lighter child of a split is measured. Its sibling is the parent less that.
-        """
-        levels: tuple[Level, ...] = ()
-        slots = np.arange(outputs)
-        lefts = bins.left_sums((yield HistogramProbe(derivatives, bins.starts, levels, slots)))
-        all_left = bins.starts[1] - 1
-        totals = lefts[:, all_left].copy()
-        while True:
-            places, gains = self._best_splits(lefts, totals[slots])
-            splits = np.flatnonzero(gains)
+        self, derivatives: Derivatives, problem: Problem
+    ) -> Generator[Probe, Any, tuple[tuple[Level, ...], np.ndarray]]:
+        """The levels of a round's trees and the totals of their leaves, in one pass per level."""
+        bins, levels = problem.bins, ()
+        slots, totals = np.arange(problem.outputs), np.zeros(problem.outputs, complex)
+        while len(slots) and len(levels) < self.max_depth:
+            found = yield SplitProbe(derivatives, bins.starts, _cuts(levels), slots, self.penalty)
+            totals[slots] = found.totals
+            splits = np.flatnonzero(found.gains)
             if not len(splits):
-                return levels, totals
-            parents, left = slots[splits], lefts[splits, places[splits]]
+                break
+            parents, left = slots[splits], found.lefts[splits]
             right = totals[parents] - left
 
-            place, gain = np.full(len(totals), all_left), np.zeros(len(totals))
-            place[parents], gain[parents] = places[splits], gains[splits]
+            place, gain = np.full(len(totals), bins.starts[1] - 1), np.zeros(len(totals))
+            place[parents], gain[parents] = found.places[splits], found.gains[splits]
             feature, cut = bins.locate(place)
             levels += (Level(feature, cut.astype(bins.dtype), gain, totals.imag.copy()),)
             totals = np.outer(totals, [1, 0]).ravel()
             totals[2 * parents], totals[2 * parents + 1] = left, right
-            if len(levels) == self.max_depth:
-                return levels, totals
-
-            lighter = 2 * parents + (right.imag < left.imag)
-            histograms = yield HistogramProbe(derivatives, bins.starts, levels, lighter)
-            above, lefts = lefts, np.empty((2 * len(splits), lefts.shape[1]), complex)
-            measured, siblings = lefts[: len(splits)], lefts[len(splits) :]
-            above.take(splits, axis=0, out=siblings, mode="wrap")
-            siblings -= bins.left_sums(histograms, out=measured)
-            slots = np.concatenate([lighter, lighter ^ 1])
-
-    def _best_splits(self, lefts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the first place in the histogram with the largest gain, and that gain or 0."""
-        places, best = np.empty(len(totals), int), np.empty(len(totals))
-        for start in range(0, len(totals), NODES_AT_ONCE):
-            nodes = slice(start, start + NODES_AT_ONCE)
-            scores = self._scores(lefts[nodes], totals[nodes, None])
-            places[nodes] = scores.argmax(axis=1)
-            best[nodes] = scores[np.arange(len(scores)), places[nodes]]
-        gains = best - totals.real**2 / np.maximum(totals.imag + self.penalty, MIN_CHILD_COVER)
-        return places, np.where(gains > NOISE * best, gains, 0)
-
-    @np.errstate(divide="ignore", invalid="ignore")
-    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Both sides' ``G^2 / (H + penalty)`` together; 0 where a side is too light."""
-        left_weight = left.imag + self.penalty
-        right_weight = total.imag + 2 * self.penalty - left_weight
-        slope = left.real.copy()
-        scores = slope * slope / left_weight + np.square(total.real - slope) / right_weight
-        scores[np.minimum(left_weight, right_weight) < MIN_CHILD_COVER + self.penalty] = 0
-        return scores
+            children = np.concatenate([2 * parents, 2 * parents + 1])
+            slots = children[totals.imag[children] >= 2 * MIN_CHILD_COVER]
+        return levels, totals
 
 
 @dataclass(frozen=True)
 class NewtonRegressor(TreeBooster):
     """Second-order boosting of squared error from the mean target, with an L2 leaf penalty of 1."""
 
-    def plan_start(self, outputs: int) -> StepPlan:
-        rows, total_size = yield TargetProbe(_count_and_size)
-        grid = grid_for(total_size)
-        total = yield TargetProbe(partial(_sum_on_grid, grid))
-        return Start(np.array([total / rows]), grid)
+    def plan_start(self, problem: Problem) -> StepPlan:
+        grid = grid_for(problem.largest_target)
+        return Start(np.array([(yield MeanProbe(grid))]), grid)
 
     def slope_and_curvature(
         self, scores: np.ndarray, target: np.ndarray, grid: float
@@ -206,14 +157,19 @@ class NewtonRegressor(TreeBooster):
     def link(self, scores: np.ndarray, taken: Sequence[Step]) -> np.ndarray:
         return scores.copy()
 
+    def condensed(self, target: np.ndarray, outputs: np.ndarray) -> tuple:
+        """One row that is off by the root mean squared error of all."""
+        error = np.sqrt(np.mean(np.square(target - outputs[:, 0])))
+        return np.array([error]), len(target), np.zeros((1, 1))
+
 
 @dataclass(frozen=True)
 class NewtonBoosting(TreeBooster):
     """Second-order boosting of softmax loss from equal scores, with an L2 leaf penalty of 1."""
 
-    def plan_start(self, outputs: int) -> StepPlan:
-        counts = yield TargetProbe(partial(np.bincount, minlength=outputs))
-        return Start(np.zeros(outputs), grid_for(counts.sum()))
+    def plan_start(self, problem: Problem) -> StepPlan:
+        yield from ()
+        return Start(np.zeros(problem.outputs), grid_for(1))
 
     def slope_and_curvature(
         self, scores: np.ndarray, target: np.ndarray, grid: float
@@ -230,15 +186,17 @@ class GradientBoosting(TreeBooster):
     """Friedman's multiclass gradient boosting, from the logarithms of the class shares.
 
     Trees are fitted by least squares to ``r``, the class indicator less its probability ``p``.
-    A leaf's step is ``(K - 1) / K * sum(r) / sum(p (1 - p))``.
+    A leaf's step is ``(K - 1) / K * sum(r) / sum(p (1 - p))``. Every gap between a feature's values
+    is tried, unless it has over ``max_bins`` of them.
     """
 
+    max_bins: int = 65_536
+
     penalty: ClassVar[float] = 0.0
 
-    def plan_start(self, outputs: int) -> StepPlan:
-        counts = yield TargetProbe(partial(np.bincount, minlength=outputs))
-        shares = np.maximum(counts / counts.sum(), SMALLEST_PROBABILITY)
-        return Start(np.log(shares), grid_for(counts.sum()))
+    def plan_start(self, problem: Problem) -> StepPlan:
+        shares = yield ClassProbe(problem.outputs)
+        return Start(np.log(np.maximum(shares, SMALLEST_PROBABILITY)), grid_for(1))
 
     def slope_and_curvature(
         self, scores: np.ndarray, target: np.ndarray, grid: float
@@ -249,7 +207,8 @@ class GradientBoosting(TreeBooster):
         self, levels: tuple[Level, ...], totals: np.ndarray, grid: float
     ) -> Generator[Probe, np.ndarray, np.ndarray]:
         derivatives, n_classes = partial(self.derivatives, grid), len(totals) >> len(levels)
-        variances = yield LeafProbe(derivatives, partial(_variance, grid), levels, len(totals))
+        variance = partial(_variance, grid)
+        variances = yield LeafProbe(derivatives, variance, _cuts(levels), len(totals))
         steps = np.divide(totals.real, variances, out=np.zeros(len(totals)), where=variances > 0)
         return (n_classes - 1) / n_classes * steps
 
@@ -257,12 +216,8 @@ class GradientBoosting(TreeBooster):
         return softmax(scores)
 
 
-def _count_and_size(target: np.ndarray) -> np.ndarray:
-    return np.array([len(target), np.abs(target).sum()])
-
-
-def _sum_on_grid(grid: float, target: np.ndarray) -> np.ndarray:
-    return on_grid(target, grid).sum()
+def _cuts(levels: Sequence[Level]) -> tuple[Cuts, ...]:
+    return tuple(Cuts(level.feature, level.cut) for level in levels)
 
 
 def _indicators(codes: np.ndarray, n_classes: int) -> np.ndarray:

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Generator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from typing import Protocol
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import SparkSession
+from pyspark import RDD, Broadcast, StorageLevel
 
-from tablelearn.learners.blocks import Sums, add_up, sum_over_blocks
+from tablelearn.learners.blocks import add_parts
 from tablelearn.learners.boosting.binning import Bins, Block
 from tablelearn.learners.boosting.probes import Probe, Progress
 from tablelearn.learners.boosting.steps import Step
-from tablelearn.session import shared_folder
 
 # The scores are written to the shared folder this often, which bounds what a lost executor costs.
 CHECKPOINT_ROUNDS = 20
 
 # Rows times outputs that a task works on at a time, so that its arrays stay in the CPU's cache.
-PIECE_ENTRIES = 100_000
+PIECE_ENTRIES = 40_000
 
-StepPlan = Generator[Probe, np.ndarray, Step | None]
-Fits = dict[int, Progress]
+StepPlan = Generator[Probe, Any, Step | None]
+
+# A fit is known by its problem's number and its booster's place among those that are fitted.
+FitId = tuple[int, int]
+Fits = dict[FitId, Progress]
+
+
+class Problem(NamedTuple):
+    """What a booster knows of a set of training rows before it has asked anything."""
+
+    n_rows: int
+    bins: Bins
+    outputs: int
+    largest_target: float
 
 
 class Stepper(Protocol):
@@ -31,42 +44,64 @@ class Stepper(Protocol):
 
     n_estimators: int
 
-    def plan_step(self, bins: Bins, outputs: int, taken: Sequence[Step]) -> StepPlan:
-        """Yield probes, receive their summed answers, and return the next step or None to stop."""
+    def recall(self, taken: Sequence[Step]) -> Sequence[Step]:
+        """Those of the taken steps that ``plan_step`` has to be given."""
+
+    def plan_step(self, problem: Problem, taken: Sequence[Step]) -> StepPlan:
+        """Yield probes, receive their answers, and return the next step or None to stop."""
+
+
+# A booster, and as many of its steps as it needs to plan the next.
+Request = tuple[Stepper, Sequence[Step]]
 
 
 class ClusterBlocks:
-    """Blocks and their running scores as a cached RDD; every probe is one Spark job."""
+    """Blocks and their running scores as a cached RDD. Every Spark job serves all fits.
 
-    def __init__(self, spark: SparkSession, blocks: RDD, n_fits: int, outputs: int):
-        shared_folder(spark)
+    Its elements are ``((problem, shard), fits)``, with those of one shard next to each other.
+    A job ends where tasks need each other's sums, which is after each probe. If no problem exceeds
+    ``one_block`` they need none, and the job goes on to the end of the round.
+    """
+
+    def __init__(self, pieces: RDD, problems: Broadcast, shards: int, one_block: bool):
+        self._problems, self._shards, self._one_block = problems, shards, one_block
         self._rounds = 0
         self._replaced: list[RDD] = []
-        self._fits = blocks.flatMap(partial(_begin, n_fits, outputs))
-        self._fits.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._pieces = pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __enter__(self) -> ClusterBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._replaced.append(self._fits)
+        self._replaced.append(self._pieces)
         self._release()
 
-    def measure(self, probes: Mapping[int, Probe]) -> Sums:
-        """Each fit's probe, answered for all rows."""
-        n_bytes = sum(probe.n_bytes for probe in probes.values())
-        sums = sum_over_blocks(self._fits, partial(_measure, probes), n_bytes)
+    def next_steps(self, requests: Mapping[FitId, Request]) -> dict[FitId, Step]:
+        """The next step of each fit that does not stop."""
+        if self._one_block:
+            in_place = partial(_steps_by_shard, _sealed(requests), self._problems)
+            steps = self._pieces.mapPartitions(in_place).collectAsMap()
+        else:
+            steps = _planned_steps(requests, self._problems.value, self._answer)
         self._release()
-        return sums
+        return steps
 
-    def advance(self, steps: Mapping[int, Step]) -> None:
-        """Add a step to each fit that goes on. The work is done as part of the next probe."""
-        self._replaced.append(self._fits)
-        self._fits = self._fits.map(partial(_advance, steps))
-        self._fits.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def advance(self, steps: Mapping[FitId, Step]) -> None:
+        """Add a step to each fit that goes on. The work is done as part of the next job."""
+        self._replaced.append(self._pieces)
+        self._pieces = self._pieces.mapPartitions(partial(_advance, _sealed(steps)))
+        self._pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._rounds += 1
         if self._rounds % CHECKPOINT_ROUNDS == 0:
-            self._fits.checkpoint()
+            self._pieces.checkpoint()
+
+    def _answer(self, probes: Mapping[FitId, Probe]) -> dict[FitId, Any]:
+        sealed = _sealed(probes)
+        parts = self._pieces.mapPartitions(partial(_sum_by_shard, sealed))
+        n_bytes = 8 * sum(probe.size for probe in probes.values())
+        answers = add_parts(parts, self._shards, n_bytes, partial(_conclude, sealed))
+        self._release()
+        return answers
 
     def _release(self) -> None:
         while self._replaced:
@@ -74,60 +109,118 @@ class ClusterBlocks:
 
 
 class TaskBlocks:
-    """One fit's blocks and their running scores, in the memory of one task."""
+    """Blocks and their running scores in the memory of the present task."""
 
-    def __init__(self, rows: Block, outputs: int):
-        self._fits = _begin(1, outputs, rows)
+    def __init__(self, pieces: list[Fits], problems: Mapping[int, Problem]):
+        self._pieces, self._problems = pieces, problems
 
-    def measure(self, probes: Mapping[int, Probe]) -> Sums:
-        """The fit's probe, answered for all rows."""
-        return add_up(_measure(probes, fits) for fits in self._fits)
+    def next_steps(self, requests: Mapping[FitId, Request]) -> dict[FitId, Step]:
+        """The next step of each fit that does not stop."""
+        return _planned_steps(requests, self._problems, self._answer)
 
-    def advance(self, steps: Mapping[int, Step]) -> None:
-        """Add a step to the fit if it goes on."""
-        self._fits = [_advance(steps, fits) for fits in self._fits]
+    def advance(self, steps: Mapping[FitId, Step]) -> None:
+        """Add a step to each fit that goes on."""
+        self._pieces = [{fit: own[fit].after(steps[fit]) for fit in steps} for own in self._pieces]
+
+    def _answer(self, probes: Mapping[FitId, Probe]) -> dict[FitId, Any]:
+        answers = {}
+        for fit, probe in probes.items():
+            sums = np.zeros(probe.size)
+            for fits in self._pieces:
+                probe.add_to(sums, fits[fit])
+            answers[fit] = probe.conclude(sums)
+        return answers
 
 
 def boost(
-    boosters: Sequence[Stepper], bins: Bins, outputs: int, blocks: ClusterBlocks | TaskBlocks
-) -> list[list[Step]]:
-    """Each booster's steps: its start and up to ``n_estimators`` more. All share every pass."""
-    taken = [[] for _ in boosters]
-    going = range(len(boosters))
+    boosters: Mapping[int, Stepper],
+    problems: Mapping[int, Problem],
+    blocks: ClusterBlocks | TaskBlocks,
+) -> dict[FitId, tuple[Step, ...]]:
+    """Each booster's start and up to ``n_estimators`` more steps on each problem, on values."""
+    going = {(at, place): booster for at in problems for place, booster in boosters.items()}
+    taken = {fit: [] for fit in going}
     while going:
-        plans = {i: boosters[i].plan_step(bins, outputs, taken[i]) for i in going}
-        answers, steps = dict.fromkeys(plans), {}
-        while answers:
-            probes = {}
-            for i, answer in answers.items():
-                try:
-                    probes[i] = plans[i].send(answer)
-                except StopIteration as planned:
-                    if planned.value is not None:
-                        steps[i] = planned.value
-            answers = blocks.measure(probes) if probes else {}
-        for i, step in steps.items():
-            taken[i].append(step)
-        going = [i for i in steps if len(taken[i]) <= boosters[i].n_estimators]
-        blocks.advance({i: steps[i] for i in going})
-    return taken
-
-
-def boost_in_task(booster: Stepper, bins: Bins, outputs: int, rows: Block) -> list[Step]:
-    """One booster's steps on rows that the present task holds."""
-    return boost([booster], bins, outputs, TaskBlocks(rows, outputs))[0]
-
-
-def _begin(n_fits: int, outputs: int, block: Block) -> list[Fits]:
+        steps = blocks.next_steps({fit: (b, b.recall(taken[fit])) for fit, b in going.items()})
+        for fit, step in steps.items():
+            taken[fit].append(step)
+        going = {fit: going[fit] for fit in steps if len(taken[fit]) <= going[fit].n_estimators}
+        if going:
+            blocks.advance({fit: steps[fit] for fit in going})
+    return {
+        (at, place): tuple(step.on_values(problems[at].bins) for step in steps)
+        for (at, place), steps in taken.items()
+    }
+
+
+def boost_in_task(booster: Stepper, problem: Problem, rows: Block) -> tuple[Step, ...]:
+    """One booster's steps on the rows of a small group, which the present task holds."""
+    blocks = TaskBlocks(begin(rows, [(0, 0)], problem.outputs), {0: problem})
+    return boost({0: booster}, {0: problem}, blocks)[0, 0]
+
+
+def begin(block: Block, fits: Sequence[FitId], outputs: int) -> list[Fits]:
+    """Pieces of a block, each with scores of 0 for every fit."""
     return [
-        {i: Progress(piece, np.zeros((outputs, len(piece.target)))) for i in range(n_fits)}
+        {fit: Progress(piece, np.zeros((outputs, len(piece.target)))) for fit in fits}
         for piece in block.pieces(max(PIECE_ENTRIES // outputs, 1))
     ]
 
 
-def _measure(probes: Mapping[int, Probe], fits: Fits) -> Sums:
-    return {i: probe.measure(fits[i]) for i, probe in probes.items()}
-
-
-def _advance(steps: Mapping[int, Step], fits: Fits) -> Fits:
-    return {i: fits[i].after(step) for i, step in steps.items()}
+def _planned_steps(
+    requests: Mapping[FitId, Request],
+    problems: Mapping[int, Problem],
+    answer: Callable[[Mapping[FitId, Probe]], dict[FitId, Any]],
+) -> dict[FitId, Step]:
+    """Run the boosters' plans side by side, answering one probe of each at a time."""
+    plans = {fit: b.plan_step(problems[fit[0]], taken) for fit, (b, taken) in requests.items()}
+    answers, steps = dict.fromkeys(plans), {}
+    while answers:
+        probes = {}
+        for fit, found in answers.items():
+            try:
+                probes[fit] = plans[fit].send(found)
+            except StopIteration as planned:
+                if planned.value is not None:
+                    steps[fit] = planned.value
+        answers = answer(probes) if probes else {}
+    return steps
+
+
+def _steps_by_shard(
+    requests: Mapping[FitId, bytes], problems: Broadcast, pieces: Iterable[tuple]
+) -> Iterator[tuple[FitId, Step]]:
+    for _, of_shard in groupby(pieces, itemgetter(0)):
+        held = [fits for _, fits in of_shard]
+        for fit in held[0].keys() & requests.keys():
+            blocks = TaskBlocks([{fit: fits.pop(fit)} for fits in held], problems.value)
+            yield from blocks.next_steps({fit: pickle.loads(requests[fit])}).items()
+
+
+def _sealed(messages: Mapping[FitId, Any]) -> dict[FitId, bytes]:
+    """Pickled one by one, so that a task opens only those for its own fits."""
+    return {fit: pickle.dumps(message) for fit, message in messages.items()}
+
+
+def _sum_by_shard(probes: Mapping[FitId, bytes], pieces: Iterable[tuple]) -> Iterator[tuple]:
+    for (_, shard), of_shard in groupby(pieces, itemgetter(0)):
+        opened, sums = {}, {}
+        for _, fits in of_shard:
+            for fit in fits.keys() & probes.keys():
+                if fit not in opened:
+                    opened[fit] = pickle.loads(probes[fit])
+                    sums[fit] = np.zeros(opened[fit].size)
+                opened[fit].add_to(sums[fit], fits.pop(fit))
+        yield from (((fit, shard), sums.pop(fit)) for fit in opened)
+
+
+def _conclude(probes: Mapping[FitId, bytes], fit: FitId, sums: np.ndarray) -> Any:
+    return pickle.loads(probes[fit]).conclude(sums)
+
+
+def _advance(steps: Mapping[FitId, bytes], pieces: Iterable[tuple]) -> Iterator[tuple]:
+    opened = {}
+    for shard, fits in pieces:
+        going = fits.keys() & steps.keys()
+        opened |= {fit: pickle.loads(steps[fit]) for fit in going - opened.keys()}
+        yield shard, {fit: fits[fit].after(opened[fit]) for fit in going}

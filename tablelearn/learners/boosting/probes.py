@@ -1,19 +1,34 @@
-"""Questions that a booster puts to every block of rows. The answers are arrays that add up."""
+"""Questions that a booster puts to the training rows.
+
+Every block adds its part to an array of sums. Wherever a fit's sums end up complete, the probe
+draws its conclusion from them, and only that goes back to the booster.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 
 from tablelearn.learners.arrays import gather
 from tablelearn.learners.boosting.binning import Block
-from tablelearn.learners.boosting.steps import Level, Router, Step
+from tablelearn.learners.boosting.steps import Cuts, Router, Step
+from tablelearn.learners.cart.rules import TIE, split_impurity
 
 Derivatives = Callable[[Block, np.ndarray, int], np.ndarray]
 
+# The least summed curvature of a child; under squared error that is its number of rows.
+MIN_CHILD_COVER = 1.0
+
+# A gain this small, relative to the scores that it is the difference of, is rounding.
+NOISE = 1e-12
+
+# Bins whose splits are scored together; few enough for their arrays to stay in the CPU's cache.
+BINS_AT_ONCE = 65_536
+
 
 class Progress:
     """One fit's scores on one block, and what it has worked out about them in the present round."""
@@ -48,94 +63,182 @@ class Probe(Protocol):
     """A question about the training rows."""
 
     @property
-    def n_bytes(self) -> int:
-        """The size of the answer."""
+    def size(self) -> int:
+        """The number of doubles in its sums."""
+
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
+        """Add one block's part."""
+
+    def conclude(self, sums: np.ndarray) -> Any:
+        """The answer, given the sums over all rows."""
+
+
+class MeanProbe(NamedTuple):
+    """The mean target."""
+
+    grid: float
+    size: int = 2
+
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
+        sums += len(progress.block.target), on_grid(progress.block.target, self.grid).sum()
+
+    def conclude(self, sums: np.ndarray) -> float:
+        return sums[1] / sums[0]
+
 
-    def measure(self, progress: Progress) -> np.ndarray:
-        """The answer for one block."""
+class ClassProbe(NamedTuple):
+    """The share of the rows in each of ``size`` classes."""
 
+    size: int
 
-class TargetProbe(NamedTuple):
-    """A few sums over the rows' targets."""
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
+        sums += np.bincount(progress.block.target, minlength=self.size)
 
-    sums: Callable[[np.ndarray], np.ndarray]
-    n_bytes: int = 0
+    def conclude(self, sums: np.ndarray) -> np.ndarray:
+        return sums / sums.sum()
 
-    def measure(self, progress: Progress) -> np.ndarray:
-        return self.sums(progress.block.target)
 
+class Splits(NamedTuple):
+    """Per node: the first place in its histogram with the largest gain, and that gain or 0.
 
-class HistogramProbe(NamedTuple):
-    """For some slots below the given levels, the summed derivatives in every bin."""
+    ``lefts`` and ``totals`` are the summed derivatives up to that place, and of the whole node.
+    """
+
+    places: np.ndarray
+    gains: np.ndarray
+    lefts: np.ndarray
+    totals: np.ndarray
+
+
+class SplitProbe(NamedTuple):
+    """The best ``Splits`` of some slots below the given levels, from their histograms."""
 
     derivatives: Derivatives
     starts: np.ndarray
-    levels: tuple[Level, ...]
+    levels: tuple[Cuts, ...]
     slots: np.ndarray
+    penalty: float
 
     @property
-    def n_bytes(self) -> int:
-        return 16 * len(self.slots) * int(self.starts[-1])
+    def size(self) -> int:
+        return 2 * len(self.slots) * int(self.starts[-1])
 
-    def measure(self, progress: Progress) -> np.ndarray:
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
         bins, values = progress.block.bins, progress.derivatives(self.derivatives)
-        width = self.starts[-1]
-        sums = np.zeros((len(self.slots), width), complex)
-        if not self.levels:
-            for start, feature in zip(self.starts, bins):
-                places = feature.astype(np.intp)
-                for of_root, of_rows in zip(sums, values):
-                    np.add.at(of_root[start:], places, of_rows)
-            return sums
-
-        slots = progress.router.slots(self.levels).ravel()
         offset = np.full(len(values) << len(self.levels), -1)
-        offset[self.slots] = np.arange(len(self.slots)) * width
-        entries = np.flatnonzero(gather(offset >= 0, slots))
-        n_rows = bins.shape[1]
-        rows = entries if len(values) == 1 else entries - entries // n_rows * n_rows
-        offsets, values = gather(offset, gather(slots, entries)), gather(values, entries)
-        flat = sums.reshape(-1)
+        offset[self.slots] = np.arange(len(self.slots)) * self.starts[-1]
+        offsets = gather(offset, progress.router.slots(self.levels))
+        if len(self.slots) < len(offset):
+            values, offsets = np.where(offsets < 0, 0, values), np.maximum(offsets, 0)
+        histograms, places = sums.view(complex), np.empty_like(offsets)
         for start, feature in zip(self.starts, bins):
-            np.add.at(flat[start:], offsets + gather(feature, rows), values)
-        return sums
+            np.add(offsets, feature.astype(np.intp), out=places)
+            np.add.at(histograms[start:], places.ravel(), values.ravel())
+
+    def conclude(self, sums: np.ndarray) -> Splits:
+        histograms = sums.view(complex).reshape(len(self.slots), -1)
+        step = max(BINS_AT_ONCE // histograms.shape[1], 1)
+        parts = [self._best(histograms[at : at + step]) for at in range(0, len(histograms), step)]
+        return Splits(*map(np.concatenate, zip(*parts)))
+
+    @np.errstate(divide="ignore", invalid="ignore")
+    def _best(self, histograms: np.ndarray) -> Splits:
+        """Only filled bins are scored, and each feature's last, which ends its running sums."""
+        nodes, width = histograms.shape
+        filled = histograms != 0
+        filled[:, self.starts[1:] - 1] = True
+        places = np.flatnonzero(filled)
+        ends = places.searchsorted(np.arange(nodes)[:, None] * width + self.starts[1:])
+        totals = histograms[:, : self.starts[1]].sum(axis=1)
+
+        # Taking off each total as it is reached keeps a large node from drowning a small one.
+        lefts = gather(histograms, places)
+        lefts[ends - 1] -= totals[:, None]
+        np.cumsum(lefts, out=lefts)
+        if (residues := lefts[ends.ravel() - 1]).any():
+            lefts[ends[0, 0] :] -= np.repeat(residues[:-1], np.diff(ends.ravel()))
+
+        counts = np.diff(ends[:, -1], prepend=0)
+        rights = np.repeat(totals, counts) - lefts
+        scores = sum(side.real**2 / (side.imag + self.penalty) for side in (lefts, rights))
+        scores[np.minimum(lefts.imag, rights.imag) < MIN_CHILD_COVER] = 0
+        firsts = ends[:, -1] - counts
+        best = np.maximum.reduceat(scores, firsts)
+        winners = np.flatnonzero(scores == np.repeat(best, counts))
+        chosen = winners[winners.searchsorted(firsts)]
+        gains = best - totals.real**2 / np.maximum(totals.imag + self.penalty, MIN_CHILD_COVER)
+        gains[gains <= NOISE * best] = 0
+        return Splits(places[chosen] % width, gains, lefts[chosen], totals)
 
 
 class LeafProbe(NamedTuple):
-    """For every slot below the given levels, the sum of some function of its rows' derivatives."""
+    """For all ``size`` slots below the levels, the sum of a function of the rows' derivatives."""
 
     derivatives: Derivatives
     summand: Callable[[np.ndarray], np.ndarray]
-    levels: tuple[Level, ...]
-    n_slots: int
-
-    @property
-    def n_bytes(self) -> int:
-        return 8 * self.n_slots
+    levels: tuple[Cuts, ...]
+    size: int
 
-    def measure(self, progress: Progress) -> np.ndarray:
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
         values = self.summand(progress.derivatives(self.derivatives))
-        sums = np.zeros(self.n_slots)
         np.add.at(sums, progress.router.slots(self.levels).ravel(), values.ravel())
+
+    def conclude(self, sums: np.ndarray) -> np.ndarray:
         return sums
 
 
-class WeightProbe(NamedTuple):
-    """Per class and bin, the summed row weights ``exp(shift - votes for the true class)``."""
+class Gap(NamedTuple):
+    """A split between two filled bins of a feature, and the class weights on its sides."""
+
+    feature: int
+    bins: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+class StumpProbe(NamedTuple):
+    """The first ``Gap`` of lowest Gini impurity, if any, under the rows' weights.
+
+    A row weighs ``exp(shift - votes for its true class)``.
+    """
 
     n_classes: int
     starts: np.ndarray
     shift: float
 
     @property
-    def n_bytes(self) -> int:
-        return 8 * self.n_classes * int(self.starts[-1])
+    def size(self) -> int:
+        return self.n_classes * int(self.starts[-1])
 
-    def measure(self, progress: Progress) -> np.ndarray:
+    def add_to(self, sums: np.ndarray, progress: Progress) -> None:
         codes = progress.block.target.astype(np.intp)
         weights = np.exp(self.shift - progress.scores[codes, np.arange(len(codes))])
         offsets = codes * self.starts[-1]
-        sums = np.zeros(self.n_classes * self.starts[-1])
         for start, feature in zip(self.starts, progress.block.bins):
             np.add.at(sums[start:], offsets + feature, weights)
-        return sums.reshape(self.n_classes, -1)
+
+    def conclude(self, sums: np.ndarray) -> Gap | None:
+        by_feature = np.split(sums.reshape(self.n_classes, -1), self.starts[1:-1], axis=1)
+        filled = [np.flatnonzero(each.any(axis=0)) for each in by_feature]
+        sides = [_sides(each.take(used, axis=1)) for each, used in zip(by_feature, filled)]
+        scores = [split_impurity(left, right, "gini") for left, right in sides]
+        lowest = [each.min(initial=math.inf) for each in scores]
+        if min(lowest) == math.inf:
+            return None
+        feature = int(np.argmax(np.array(lowest) <= min(lowest) + TIE))
+        place = np.argmax(scores[feature] <= min(lowest) + TIE)
+        left, right = sides[feature]
+        return Gap(feature, filled[feature][place : place + 2], left[:, place], right[:, place])
+
+
+def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    """The nearest multiples of the grid."""
+    multiples = values * (1 / grid)
+    np.rint(multiples, out=multiples)
+    multiples *= grid
+    return multiples
+
+
+def _sides(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class weights to the left and to the right of each gap between neighbouring bins."""
+    return np.cumsum(weights[:, :-1], axis=1), np.cumsum(weights[:, :0:-1], axis=1)[:, ::-1]

@@ -15,6 +15,13 @@ from tablelearn.learners.arrays import gather, just_above
 from tablelearn.learners.boosting.binning import Bins
 
 
+class Cuts(NamedTuple):
+    """As much of a ``Level`` as it takes to route rows."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+
+
 class Level(NamedTuple):
     """One depth of a round's trees, with one entry per slot.
 
@@ -38,7 +45,7 @@ class Router:
         self._slots = np.arange(outputs)[:, None]
         self._depth = 0
 
-    def slots(self, levels: Sequence[Level]) -> np.ndarray:
+    def slots(self, levels: Sequence[Cuts | Level]) -> np.ndarray:
         """For each output and row, its slot below the given levels."""
         for level in levels[self._depth :]:
             if self._depth == 0:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from tablelearn.learners.arrays import just_above, to_lists, to_matrix, to_vector
+from tablelearn.learners.arrays import gather, just_above, to_lists
 from tablelearn.learners.cart.rules import TIE, impurity
 
 # Node i has the children 2i (feature <= threshold) and 2i + 1. A leaf has the feature LEAF.
-NODES = "tree int, node_id long, depth int, feature int, threshold double, weights array<double>"
 LEAF = -1
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The ``NODES`` of one or more trees, ordered by depth, then tree, then node.
+    """The nodes of one or more trees, ordered by depth, then tree, then node.
 
     In that order the roots come first, and the children of the splits follow in pairs.
     """
@@ -31,14 +31,41 @@ class Forest:
     weights: np.ndarray
 
     @classmethod
-    def from_table(cls, nodes: pa.Table, n_classes: int) -> Forest:
-        """From ``NODES`` in any order."""
-        nodes = nodes.sort_by([(name, "ascending") for name in ("depth", "tree", "node_id")])
-        flat = [to_vector(nodes[field.name]) for field in fields(cls)[:-1]]
-        return cls(*flat, to_matrix(nodes["weights"], n_classes))
+    def of_roots(cls, trees: np.ndarray, n_classes: int) -> Forest:
+        """Trees of one leaf each, which has no rows yet."""
+        zeros = np.zeros(len(trees), np.int64)
+        weights = np.zeros((len(trees), n_classes))
+        return cls(trees, zeros + 1, zeros, zeros + LEAF, zeros + 0.0, weights)
+
+    @classmethod
+    def join(cls, forests: Sequence[Forest]) -> Forest:
+        """The trees of several forests, without those whose bootstrap sample was empty."""
+        whole = cls(*map(np.concatenate, zip(*(each._columns for each in forests))))
+        order = np.lexsort((whole.node_id, whole.tree, whole.depth))
+        return cls(*(values[order[whole.sizes[order] > 0]] for values in whole._columns))
+
+    def with_weights(self, places: np.ndarray, weights: np.ndarray) -> Forest:
+        """The trees with other class weights in some nodes."""
+        changed = self.weights.copy()
+        changed[places] = weights
+        return replace(self, weights=changed)
+
+    def with_splits(
+        self, leaves: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lefts: np.ndarray
+    ) -> Forest:
+        """The trees with some of their deepest leaves split, given the weights that go left."""
+        parents = np.repeat(leaves, 2)
+        grown = Forest(*(np.concatenate([values, values[parents]]) for values in self._columns))
+        children = slice(len(self.tree), None)
+        grown.feature[leaves], grown.threshold[leaves] = features, thresholds
+        grown.node_id[children] = 2 * self.node_id[parents] + np.arange(len(parents)) % 2
+        grown.depth[children] += 1
+        grown.weights[children][::2] = lefts
+        grown.weights[children][1::2] -= lefts
+        return grown
 
     def to_table(self) -> pa.Table:
-        """As ``NODES``."""
+        """One row per node."""
         return pa.table(
             {
                 "tree": self.tree.astype(np.int32),
@@ -72,12 +99,17 @@ class Forest:
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
         """For each tree and row, the place of the leaf that the row reaches."""
-        at = np.repeat(self.roots[:, None], len(values), axis=1)
-        rows, limits = np.arange(len(values)), just_above(self.threshold)
+        return self.descend(self.roots[:, None], np.arange(len(values)), values)
+
+    def descend(self, roots: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each of the rows reaches from the root given with it."""
+        is_leaf = self.feature == LEAF
+        onward = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
+        limits = np.where(is_leaf, np.inf, just_above(self.threshold))
+        at, starts = np.broadcast_arrays(roots, rows * values.shape[1])
         for _ in self._splits_by_depth:
-            feature = self.feature[at]
-            goes_right = values[rows, feature] > limits[at]
-            at = np.where(feature == LEAF, at, self.left[at] + goes_right)
+            goes_right = gather(values, starts + gather(self.feature, at)) > gather(limits, at)
+            at = gather(onward, at) + goes_right
         return at
 
     def costs(self, criterion: str) -> np.ndarray:
@@ -111,8 +143,11 @@ class Forest:
         stays = stand_in == np.arange(len(stand_in))
         feature = self.feature.copy()
         feature[stand_in[~stays]] = LEAF
-        columns = (self.tree, self.node_id, self.depth, feature, self.threshold, self.weights)
-        return Forest(*(values[stays] for values in columns))
+        return Forest(*(values[stays] for values in replace(self, feature=feature)._columns))
+
+    @property
+    def _columns(self) -> list[np.ndarray]:
+        return [getattr(self, field.name) for field in fields(self)]
 
     @cached_property
     def _splits_by_depth(self) -> list[np.ndarray]:

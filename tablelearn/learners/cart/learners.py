@@ -7,9 +7,8 @@ other depth, split size and pruning level is that set cut back, and a smaller fo
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,23 +18,17 @@ from pyspark.sql import functions as F
 
 from tablelearn.errors import NothingToLearn
 from tablelearn.learners.arrays import to_matrix
-from tablelearn.learners.cart.bundles import grow_in_bundles
 from tablelearn.learners.cart.forest import LEAF, Forest
-from tablelearn.learners.cart.levels import grow_by_levels
+from tablelearn.learners.cart.levels import grow
 from tablelearn.learners.cart.rules import CRITERIA, Rules, impurity
 from tablelearn.learners.examples import Examples
-from tablelearn.learners.models import HELD_OUT, Learner, Model, held_out_batch
-from tablelearn.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
-from tablelearn.operators.frames import union_all
+from tablelearn.learners.models import Learner, Model, held_out_batch, score_folds
 from tablelearn.operators.splits import SEED, Folds, assigned_fold
-from tablelearn.session import checkpoint, ship_package
+from tablelearn.session import checkpoint
 
 # Node ids double with each level and must fit in a long.
 DEEPEST = 60
 
-# Validation cells scored together. Each gives a row for every candidate of a search.
-VALIDATION_CELLS = 2_048
-
 
 @dataclass(frozen=True)
 class ForestModel(Model):
@@ -99,15 +92,10 @@ class DecisionTree(Learner):
     def fit(self, examples: Examples) -> ForestModel:
         """Grow on all rows, then prune."""
         cells = checkpoint(_count_cells(examples, None))
-        bound = BROADCAST_ROWS.of(cells.sparkSession)
-        n_cells = cells.count()
-        if not n_cells:
+        grown = grow(cells, [self.rules], len(examples.features), examples.outputs)
+        if not grown:
             raise NothingToLearn("A tree needs training rows")
-        nodes = _grow(cells, n_cells, [self.rules], examples).limit(bound + 1).toArrow()
-        if nodes.num_rows > bound:
-            raise ValueError(f"The trees have over {bound} nodes; lower max_depth")
-        forest = Forest.from_table(nodes, examples.outputs)
-        model = ForestModel(examples.features, examples.labels, forest, self.criterion)
+        model = ForestModel(examples.features, examples.labels, grown[0][0], self.criterion)
         return model.pruned(self.ccp_alpha)
 
     @staticmethod
@@ -118,40 +106,20 @@ class DecisionTree(Learner):
         families = _families(candidates)
         width, n_classes = len(examples.features), examples.outputs
         cells = checkpoint(_count_cells(examples, folds))
-        is_validated = F.col("fold").isin(*folds.numbers)
-        sizes = cells.agg(F.count_distinct("vector"), F.count_if(is_validated))
-        n_cells, n_validated = sizes.first()
-        training = _training_cells(cells, folds, n_classes)
-        nodes = _grow(training, n_cells, list(map(_widest_rules, families)), examples)
-
-        def score(key: tuple[pa.Scalar, ...], trees: pa.Table, validation: pa.Table) -> pa.Table:
-            fold, variant, _ = (part.as_py() for part in key)
-            batches = _score_family(
-                families[variant],
-                fold,
-                Forest.from_table(trees, n_classes),
-                to_matrix(validation["vector"], width),
-                to_matrix(validation["weights"], n_classes),
-            )
-            return pa.Table.from_batches(batches).combine_chunks()
-
-        shards = max(1, math.ceil(n_validated / len(folds.numbers) / VALIDATION_CELLS))
-        trees = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        validation = cells.where(is_validated).select(
-            "fold",
-            F.explode(F.sequence(F.lit(0), F.lit(len(families) - 1))).alias("variant"),
-            F.pmod("draw", F.lit(shards)).cast("int").alias("shard"),
-            "vector",
-            "weights",
-        )
-        piece, tasks = ["fold", "variant", "shard"], task_count(cells.sparkSession)
-        left, right = (df.repartition(tasks, *piece).groupBy(*piece) for df in (trees, validation))
-        return left.cogroup(right).applyInArrow(score, HELD_OUT)
+        training = checkpoint(_training_cells(cells, folds, n_classes))
+        grown = grow(training, list(map(_widest_rules, families)), width, n_classes)
+
+        def score(fold: int, forests: list[Forest], rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            values, counts = to_matrix(rows["vector"], width), to_matrix(rows["weights"], n_classes)
+            for family, forest in zip(families, forests):
+                yield from _score_family(family, fold, forest, values, counts)
+
+        return score_folds(cells, grown, score)
 
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
-    """Trees on bootstrap samples, whose nodes choose among ``floor(sqrt(d))`` random features."""
+    """Trees on bootstrap samples. A node draws ``floor(sqrt(d))`` features that vary in it."""
 
     n_estimators: int = 100
     seed: int = SEED
@@ -188,18 +156,6 @@ def _training_cells(cells: DataFrame, folds: Folds, n_classes: int) -> DataFrame
     )
 
 
-def _grow(
-    cells: DataFrame, n_cells: int, variants: Sequence[Rules], examples: Examples
-) -> DataFrame:
-    """Share the trees out among tasks if a task may hold all cells, and otherwise the cells."""
-    ship_package(cells.sparkSession)
-    shape = (len(examples.features), examples.outputs)
-    if n_cells <= GROUP_ROWS.of(cells.sparkSession):
-        return grow_in_bundles(cells, variants, *shape)
-    grown = [grow_by_levels(cells, rules, *shape) for rules in variants]
-    return union_all(*[nodes.withColumn("variant", F.lit(i)) for i, nodes in enumerate(grown)])
-
-
 def _families(candidates: Mapping[int, DecisionTree]) -> list[dict[int, DecisionTree]]:
     """Sets of candidates whose trees agree as far as each of them grows."""
     families = defaultdict(dict)
@@ -225,9 +181,13 @@ def _score_family(
     values: np.ndarray,
     weights: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Held-out rows of all candidates, from one trip of the cells through the uncut trees."""
+    """Held-out rows of all candidates, from one trip of the cells through the uncut trees.
+
+    Cells that reach the same leaves there are one row to every candidate.
+    """
+    leaves, alike = np.unique(forest.leaves(values), axis=1, return_inverse=True)
+    weights = np.column_stack([np.bincount(alike.ravel(), of_class) for of_class in weights.T])
     cell, code = np.nonzero(weights)
-    leaves = forest.leaves(values)
     costs = forest.costs(_widest_rules(family).criterion)
     sizes_by_cut = defaultdict(dict)
     for config_id, each in family.items():
@@ -235,7 +195,10 @@ def _score_family(
         sizes_by_cut[cut][config_id] = np.sum(forest.tree[forest.roots] < each.rules.n_trees)
     for cut, sizes in sizes_by_cut.items():
         votes = forest.shares.take(forest.stand_ins(costs, *cut), axis=0).take(leaves, axis=0)
-        for config_id, n_trees in sizes.items():
-            outputs = votes[:n_trees].sum(axis=0)[cell] / max(n_trees, 1)
-            batch = held_out_batch(config_id, fold, code, weights[cell, code], outputs)
-            yield batch if n_trees else batch.slice(0, 0)
+        batches = [
+            held_out_batch(config_id, fold, code, weights[cell, code], votes[:n].mean(axis=0)[cell])
+            for config_id, n in sizes.items()
+            if n
+        ]
+        if batches:
+            yield from pa.Table.from_batches(batches).combine_chunks().to_batches()

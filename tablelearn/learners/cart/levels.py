@@ -1,148 +1,171 @@
-"""Growing trees from any number of cells: one level of all trees per set of Spark jobs."""
+"""Growing exact trees from any number of cells: two Spark jobs per level of all trees together.
 
-import operator
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+The first job tallies each stretch of the attribute lists per open leaf. Given what lies before its
+stretch, the second finds the best split there. Only those tallies and splits leave the executors.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.learners.arrays import to_lists, to_matrix, to_vector
-from tablelearn.learners.cart.forest import LEAF
-from tablelearn.learners.cart.rules import TIE, Rules
-from tablelearn.operators.frames import union_all
-from tablelearn.operators.groups import lookup
-from tablelearn.operators.ordering import running_totals
-from tablelearn.session import checkpoint, new_folder
-from tablelearn.sources.sinks import table_sink
-
-NODE = ("fold", "tree", "node_id")
-_LEAF = {"feature": LEAF, "threshold": 0.0}
-
-
-def grow_by_levels(cells: DataFrame, rules: Rules, width: int, n_classes: int) -> DataFrame:
-    """The same ``NODES`` per ``fold`` that ``grow_in_bundles`` gives.
-
-    The cells move between two written tables. A checkpoint would carry over Spark's estimate of
-    their size, which every join multiplies, until the number itself no longer fits in memory.
-    """
-    folder = new_folder(cells.sparkSession, "tree-levels")
-
-    @F.arrow_udf("array<boolean>")
-    def allowed_features(tree: pa.Array, node_id: pa.Array) -> pa.Array:
-        return to_lists(rules.allowed_features(to_vector(tree), to_vector(node_id), width))
-
-    totals = _elements("weights", n_classes)
-    mixed = _total((total > 0).cast("int") for total in totals) > 1
-    may_split = mixed & (_total(totals) >= rules.min_samples_split)
-    visible = F.zip_with("allowed", "vector", lambda allowed, value: F.when(allowed, value))
-    goes_right = F.get("vector", F.col("feature")) > F.col("threshold")
-
-    rows = _resampled(cells, rules, n_classes).withColumn("node_id", F.lit(1).cast("long"))
-    levels = []
-    for depth in range(rules.max_depth + 1):
-        rows = table_sink(rows, f"{folder}/{depth % 2}")
-        nodes = checkpoint(rows.groupBy(*NODE).agg(F.array(*map(F.sum, totals)).alias("weights")))
-        nodes = nodes.withColumn("depth", F.lit(depth))
-        growing = nodes.where(may_split & (F.col("depth") < rules.max_depth))
-        if growing.isEmpty():
-            levels.append(nodes.withColumns({name: F.lit(value) for name, value in _LEAF.items()}))
-            break
-        choices = growing.select(*NODE, allowed_features("tree", "node_id").alias("allowed"))
-        candidates = lookup(rows, choices, NODE).withColumn("vector", visible)
-        best = best_splits(candidates, NODE, n_classes, rules.criterion, rules.min_samples_leaf)
-        splits = checkpoint(best.select(*NODE, "feature", "threshold"))
-        levels.append(nodes.join(splits, list(NODE), "left").fillna(_LEAF))
-        rows = (
-            lookup(rows, splits, NODE)
-            .withColumn("node_id", 2 * F.col("node_id") + goes_right.cast("long"))
-            .select(rows.columns)
-        )
-    return union_all(*levels).select(*NODE, "depth", "feature", "threshold", "weights")
-
-
-def best_splits(
-    rows: DataFrame, node: Sequence[str], n_classes: int, criterion: str, min_side: float
-) -> DataFrame:
-    """Each node's best ``feature`` and ``threshold``, and the class weights ``left`` and ``right``.
-
-    Rows have a ``vector``, null where a feature may not be used, and class ``weights``. Every
-    midpoint between neighbouring values is tried that leaves ``min_side`` on both sides. The
-    lowest mean impurity wins, ties to the earlier feature and then to the lower threshold.
-    """
-    scan = [*node, "feature"]
-    sums = [f"_weight_{code}" for code in range(n_classes)]
-    lefts = {f"_left_{code}": name for code, name in enumerate(sums)}
-    by_value = checkpoint(
-        rows.select(*node, "weights", F.posexplode("vector").alias("feature", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*scan, "value")
-        .agg(*[F.sum(w).alias(name) for w, name in zip(_elements("weights", n_classes), sums)])
-    )
-    ends = by_value.groupBy(*scan).agg(
-        F.array(*map(F.sum, sums)).alias("whole"), F.max("value").alias("largest")
-    )
-    left, right = _elements("left", n_classes), _elements("right", n_classes)
-    weighted = _total(_total(side) * _impurity(side, criterion) for side in (left, right))
-    scored = checkpoint(
-        lookup(running_totals(by_value, scan, ["value"], lefts), ends, scan)
-        .where(F.col("value") < F.col("largest"))
-        .withColumn("left", F.array(*lefts))
-        .withColumn("right", F.array(*map(operator.sub, _elements("whole", n_classes), left)))
-        .where(F.least(_total(left), _total(right)) >= min_side)
-        .select(*scan, "value", "left", "right", (weighted / _total(left + right)).alias("score"))
-    )
-    lowest = scored.groupBy(*node).agg(F.min("score").alias("lowest"))
-    best = (
-        lookup(scored, lowest, node)
-        .where(F.col("score") <= F.col("lowest") + TIE)
-        .groupBy(*node)
-        .agg(F.min(F.struct("feature", F.col("value").alias("below"), "left", "right")).alias("at"))
-        .select(*node, "at.*")
+from tablelearn.learners.cart.forest import Forest
+from tablelearn.learners.cart.lists import (
+    Cells,
+    Choice,
+    Frontier,
+    Scan,
+    Tally,
+    attribute_lists,
+    entries_of,
+)
+from tablelearn.learners.cart.rules import Rules
+from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, task_count
+
+# Stretches times open leaves that a level may tally. More trees than that allows take turns.
+TALLIES_AT_ONCE = 4_000_000
+
+# By fold, and then by the place of the trees' rules among the variants.
+Frontiers = dict[int, dict[int, Frontier]]
+
+
+class Stretch(NamedTuple):
+    """The part of a fold's list for one feature that lies in one partition."""
+
+    fold: int
+    feature: int
+    partition: int
+
+
+class Outlook(NamedTuple):
+    """A frontier's open leaves as a whole, and as far as they lie before each stretch."""
+
+    totals: np.ndarray
+    allowed: np.ndarray
+    before: dict[Stretch, Tally]
+
+
+def grow(
+    cells: DataFrame, variants: Sequence[Rules], width: int, n_classes: int
+) -> dict[int, list[Forest]]:
+    """All variants per ``fold`` of cells with a ``vector``, class ``weights`` and a ``draw``."""
+    spark = cells.sparkSession
+    sizes = dict(cells.groupBy("fold").agg(F.count("*")).collect())
+    if not sizes:
+        return {}
+    trees = sorted((tree, at) for at, rules in enumerate(variants) for tree in range(rules.n_trees))
+    work = sum(sizes.values()) * width * len(trees)
+    tasks = min(math.ceil(work / BLOCK_ROWS.of(spark)), task_count(spark))
+    widest = min(2 ** max(max(rules.max_depth for rules in variants) - 1, 0), max(sizes.values()))
+    at_once = max(TALLIES_AT_ONCE // ((tasks + len(sizes) * width) * widest), 1)
+
+    lists = attribute_lists(cells, tasks, width, n_classes)
+    lists.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    parts = defaultdict(list)
+    try:
+        for first in range(0, len(trees), at_once):
+            numbers = defaultdict(list)
+            for tree, at in trees[first : first + at_once]:
+                numbers[at].append(tree)
+            roots = {at: _seeded(variants[at], each, n_classes) for at, each in numbers.items()}
+            frontiers = {fold: dict(roots) for fold in sizes}
+            _grow_together(lists, frontiers, width, BROADCAST_ROWS.of(spark))
+            for fold, grown in frontiers.items():
+                for at, frontier in grown.items():
+                    parts[fold, at].append(frontier.forest)
+    finally:
+        lists.unpersist()
+    return {fold: [Forest.join(parts[fold, at]) for at in range(len(variants))] for fold in sizes}
+
+
+def _seeded(rules: Rules, trees: Sequence[int], n_classes: int) -> Frontier:
+    return Frontier(rules, Forest.of_roots(np.array(trees), n_classes), np.arange(len(trees)))
+
+
+def _grow_together(lists: RDD, frontiers: Frontiers, width: int, max_nodes: int) -> None:
+    """Replace each frontier, level by level, until none has open leaves."""
+    while any(len(each.open_leaves) for fold in frontiers.values() for each in fold.values()):
+        tallies = _over_stretches(lists, _tally, frontiers)
+        plans = {
+            fold: {at: (each, _outlook(each, fold, at, tallies, width)) for at, each in own.items()}
+            for fold, own in frontiers.items()
+        }
+        choices = _over_stretches(lists, _choose, plans)
+        for fold, own in plans.items():
+            for at, (frontier, outlook) in own.items():
+                best = Choice.empty(outlook.totals)
+                for stretch, found in choices:
+                    if stretch.fold == fold:
+                        best.improve(np.arange(len(best.scores)), found[at])
+                frontiers[fold][at] = _split(frontier, outlook.totals, best)
+                if len(frontiers[fold][at].forest.tree) > max_nodes:
+                    raise ValueError(f"The trees have over {max_nodes} nodes; lower max_depth")
+
+
+def _over_stretches(
+    lists: RDD, work: Callable[[Stretch, Iterator[Cells], Any], Any], by_fold: Mapping[int, Any]
+) -> list[tuple[Stretch, Any]]:
+    """What ``work`` makes of each stretch and its fold's value, in the order of the lists."""
+    shared = {fold: lists.context.broadcast(value) for fold, value in by_fold.items()}
+
+    def run(partition: int, blocks: Iterator[tuple]) -> Iterator[tuple[Stretch, Any]]:
+        for (fold, feature), own in groupby(blocks, itemgetter(0)):
+            stretch = Stretch(fold, feature, partition)
+            yield stretch, work(stretch, map(itemgetter(1), own), shared[fold].value)
+
+    found = lists.mapPartitionsWithIndex(run).collect()
+    for each in shared.values():
+        each.destroy()
+    return found
+
+
+def _tally(
+    stretch: Stretch, blocks: Iterator[Cells], frontiers: Mapping[int, Frontier]
+) -> dict[int, Tally]:
+    tallies = {at: Tally.empty(frontier) for at, frontier in frontiers.items()}
+    for at, entries in entries_of(blocks, stretch.feature, frontiers):
+        tallies[at].add(entries)
+    return tallies
+
+
+def _outlook(frontier: Frontier, fold: int, at: int, tallies: Sequence, width: int) -> Outlook:
+    whole, before = [Tally.empty(frontier)] * width, {}
+    for stretch, found in tallies:
+        if stretch.fold == fold:
+            before[stretch] = whole[stretch.feature]
+            whole[stretch.feature] = whole[stretch.feature].plus(found[at])
+    rules, forest, leaves = frontier
+    varies = np.column_stack([each.lowest < each.highest for each in whole])
+    varies &= rules.may_split(whole[0].weights.T, forest.depth[leaves])[:, None]
+    allowed = rules.allowed_features(forest.tree[leaves], forest.node_id[leaves], varies)
+    return Outlook(whole[0].weights, allowed, before)
+
+
+def _choose(
+    stretch: Stretch, blocks: Iterator[Cells], plans: Mapping[int, tuple[Frontier, Outlook]]
+) -> dict[int, Choice]:
+    frontiers, wanted, scans = {}, {}, {}
+    for at, (frontier, outlook) in plans.items():
+        frontiers[at], wanted[at] = frontier, outlook.allowed[:, stretch.feature]
+        scans[at] = Scan(frontier.rules, stretch.feature, outlook.before[stretch], outlook.totals)
+    for at, entries in entries_of(blocks, stretch.feature, frontiers, wanted):
+        scans[at].add(entries)
+    return {at: scan.best for at, scan in scans.items()}
+
+
+def _split(frontier: Frontier, totals: np.ndarray, best: Choice) -> Frontier:
+    rules, forest, leaves = frontier
+    splits = np.isfinite(best.scores)
+    grown = forest.with_weights(leaves, totals.T).with_splits(
+        leaves[splits], best.features[splits], best.thresholds[splits], best.lefts.T[splits]
     )
-    below, above = F.col("below"), F.min("value")
-    middle = below / 2 + above / 2
-    return (
-        lookup(by_value, best, scan)
-        .where(F.col("value") > below)
-        .groupBy(*scan, "below", "left", "right")
-        .agg(F.when(middle < above, middle).otherwise(below).alias("threshold"))
-        .drop("below")
-    )
-
-
-def _resampled(cells: DataFrame, rules: Rules, n_classes: int) -> DataFrame:
-    """Each tree's cells, with the weights of its bootstrap sample."""
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            draws, counts = to_vector(batch["draw"]), to_matrix(batch["weights"], n_classes)
-            for tree in range(rules.n_trees):
-                (weights,) = rules.resample(np.array([tree]), draws, counts)
-                columns = {
-                    "fold": batch["fold"],
-                    "tree": np.full(len(draws), tree, np.int32),
-                    "vector": batch["vector"],
-                    "weights": to_lists(weights),
-                }
-                yield pa.record_batch(columns).filter(weights.any(axis=1))
-
-    schema = "fold int, tree int, vector array<double>, weights array<double>"
-    return cells.mapInArrow(resample, schema)
-
-
-def _elements(array: str, length: int) -> list[Column]:
-    return [F.col(array)[place] for place in range(length)]
-
-
-def _total(parts: Iterable[Column]) -> Column:
-    return reduce(operator.add, parts)
-
-
-def _impurity(weights: Sequence[Column], criterion: str) -> Column:
-    shares = [F.try_divide(weight, _total(weights)) for weight in weights]
-    if criterion == "gini":
-        return 1 - _total(share * share for share in shares)
-    return -_total(F.when(share > 0, share * F.log2(share)).otherwise(0.0) for share in shares)
+    children = np.arange(len(forest.tree), len(grown.tree))
+    is_open = rules.may_split(grown.weights[children], grown.depth[children])
+    return Frontier(rules, grown, children[is_open])

@@ -13,10 +13,10 @@ CRITERIA = ("gini", "entropy")
 # Impurities or costs that differ by no more than this are equal.
 TIE = 1e-12
 
-# Poisson counts with a larger mean than this are drawn from the matching normal distribution.
+# Poisson counts up to this mean are read from a table. Larger ones take a seeded generator each.
 LARGEST_TABLED_MEAN = 64
 
-_ROW_DRAW, _ROW_ANGLE, _FEATURE_DRAW = range(3)
+_ROW_DRAW, _FEATURE_DRAW = range(2)
 
 
 @dataclass(frozen=True)
@@ -38,23 +38,34 @@ class Rules:
         """
         if self.seed is None:
             return np.broadcast_to(counts, (len(trees), *counts.shape))
-        who = (trees[:, None, None], np.arange(counts.shape[1]), draws[:, None])
-        chance = uniform(self.seed, _ROW_DRAW, *who)
-        table = _poisson_table()
-        means = np.minimum(counts, LARGEST_TABLED_MEAN).astype(int)
-        places = np.searchsorted(table.ravel(), 2 * means + chance)
-        angle = 2 * math.pi * uniform(self.seed, _ROW_ANGLE, *who)
-        normal = counts + np.sqrt(-2 * counts * np.log1p(-chance)) * np.cos(angle)
-        tabled, rounded = places - means * table.shape[1], np.maximum(np.rint(normal), 0)
-        return np.where(counts <= LARGEST_TABLED_MEAN, tabled, rounded)
-
-    def allowed_features(self, trees: np.ndarray, node_ids: np.ndarray, width: int) -> np.ndarray:
-        """Which features each node may split on: all, or ``floor(sqrt(width))`` random ones."""
+        cells, codes = np.nonzero(counts)
+        means = counts[cells, codes].astype(np.int64)
+        tabled, table = np.minimum(means, LARGEST_TABLED_MEAN), _poisson_table()
+        chance = uniform(self.seed, _ROW_DRAW, codes, draws[cells], trees[:, None])
+        drawn = np.searchsorted(table.ravel(), 2 * tabled + chance) - tabled * table.shape[1]
+        for large in np.flatnonzero(means > LARGEST_TABLED_MEAN):
+            who = np.array([self.seed, codes[large], draws[cells[large]]]).view(np.uint64)
+            per_tree = np.random.default_rng(who).poisson(means[large], trees.max() + 1)
+            drawn[:, large] = per_tree[trees]
+        weights = np.zeros((len(trees), *counts.shape))
+        weights[:, cells, codes] = drawn
+        return weights
+
+    def may_split(self, weights: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Whether nodes with these class weights, one row each, are mixed, large and shallow."""
+        mixed = np.count_nonzero(weights, axis=1) > 1
+        return mixed & (weights.sum(axis=1) >= self.min_samples_split) & (depths < self.max_depth)
+
+    def allowed_features(
+        self, trees: np.ndarray, node_ids: np.ndarray, varies: np.ndarray
+    ) -> np.ndarray:
+        """Of the features that vary in each node: all, or ``floor(sqrt(d))`` random ones."""
         if self.seed is None:
-            return np.ones((len(trees), width), bool)
+            return varies
+        width = varies.shape[1]
         who = (trees[:, None], node_ids[:, None], np.arange(width))
-        order = uniform(self.seed, _FEATURE_DRAW, *who).argsort(axis=1)
-        return order < math.isqrt(width)
+        turn = (uniform(self.seed, _FEATURE_DRAW, *who) - varies).argsort(axis=1).argsort(axis=1)
+        return varies & (turn < math.isqrt(width))
 
 
 def impurity(weights: np.ndarray, criterion: str) -> np.ndarray:

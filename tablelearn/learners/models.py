@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import all_of, first_largest, is_finite
 from tablelearn.learners.arrays import to_lists, to_matrix
+from tablelearn.learners.blocks import keyed_tables
 from tablelearn.learners.examples import Examples, feature_vector
+from tablelearn.limits import task_count
 from tablelearn.operators.encoding import LabelEncoder
-from tablelearn.operators.frames import require_columns
+from tablelearn.operators.frames import local_frame, require_columns
 from tablelearn.operators.splits import Folds
 from tablelearn.session import ship_package
 
 # What a candidate predicts for the validation rows of a fold. One row stands for ``weight``
-# equal rows; ``outputs`` holds the class probabilities, or the one predicted value.
+# rows that score alike; ``outputs`` holds the class probabilities, or the one predicted value.
 HELD_OUT = "config_id int, fold int, target double, weight long, outputs array<double>"
 
+# Validation rows that are scored together.
+SCORED_ROWS = 8_192
+
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -78,9 +83,32 @@ class Learner(ABC):
     def held_out(candidates: Mapping[int, Self], examples: Examples, folds: Folds) -> DataFrame:
         """Fit every candidate on every fold, sharing work, and give the ``HELD_OUT`` rows."""
 
-    def refit(self, examples: Examples) -> Model:
-        """The same model as ``fit``, as the last fit of a search and laid out like the others."""
-        return self.fit(examples)
+
+def score_folds(
+    rows: DataFrame,
+    models: Mapping[int, Any],
+    score: Callable[[int, Any, pa.Table], Iterable[pa.RecordBatch]],
+) -> DataFrame:
+    """The ``HELD_OUT`` rows that ``score`` gives for blocks of each fold's rows and its models.
+
+    ``rows`` have a ``fold`` and a ``draw``. Each fold's models are broadcast by themselves, and a
+    task reads those of one or two folds only.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if not models:
+        return local_frame(spark, [], HELD_OUT)
+    shared = {fold: spark.sparkContext.broadcast(each) for fold, each in models.items()}
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (fold,), table in keyed_tables(batches, ["fold"], SCORED_ROWS):
+            yield from score(fold, shared[fold].value, table)
+
+    tasks = task_count(spark)
+    place = F.array_position(F.lit(sorted(models)), F.col("fold")) - 1
+    task = ((place * tasks + F.pmod("draw", F.lit(tasks))) / len(models)).cast("int")
+    dealt = rows.where(place >= 0).repartitionById(tasks, task)
+    return dealt.sortWithinPartitions("fold", "draw").mapInArrow(scored, HELD_OUT)
 
 
 def held_out_batch(

@@ -10,7 +10,7 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import first_largest
@@ -18,7 +18,6 @@ from tablelearn.learners.examples import Examples
 from tablelearn.learners.models import Learner, Model
 from tablelearn.metrics.classification import accuracy
 from tablelearn.metrics.ranking import roc_auc, roc_auc_ovr
-from tablelearn.metrics.regression import rmse
 from tablelearn.operators.frames import local_frame
 from tablelearn.operators.groups import Groups
 from tablelearn.operators.splits import Folds
@@ -80,8 +79,9 @@ def _weighted_auc(held_out: DataFrame, groups: Groups, examples: Examples) -> Da
 
 
 def _rmse(held_out: DataFrame, groups: Groups, examples: Examples) -> DataFrame:
-    decided = held_out.withColumn("predicted", F.get("outputs", 0))
-    return decided.groupBy(*groups.keys).agg(rmse("target", "predicted").alias("score"))
+    error = F.col("target") - F.get("outputs", 0)
+    mean_square = F.sum(F.col("weight") * error * error) / F.sum("weight")
+    return held_out.groupBy(*groups.keys).agg(F.sqrt(mean_square).alias("score"))
 
 
 ACCURACY = Scoring("cv_accuracy", _accuracy, decimals=12, skips_unscored_folds=True)
@@ -114,6 +114,11 @@ class Search:
             for i in range(len(self.settings))
         ]
 
+    @property
+    def n_rows(self) -> int:
+        """The rows that were validated on."""
+        return sum(self.fold_sizes.values())
+
     def row_total(self, config_id: int) -> float:
         """The folds' scores summed with their sizes as weights: for accuracy, the correct rows."""
         sizes = self.fold_sizes.items()
@@ -138,9 +143,14 @@ class Search:
         """The best settings and their score, for a report."""
         return {**self.best_settings, self.scoring.name: self.best_score}
 
+    def best_columns(self) -> dict[str, Column]:
+        """The best settings and their score, as constant columns."""
+        settings = {name: F.lit(value) for name, value in self.best_settings.items()}
+        return {**settings, self.scoring.name: F.lit(self.best_score).cast("double")}
+
     def refit_best(self, examples: Examples) -> Model:
         """Fit the best combination on all given rows."""
-        return replace(self.learner, **self.best_settings).refit(examples)
+        return replace(self.learner, **self.best_settings).fit(examples)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per combination: ``config_id``, its settings, its score and ``is_best``."""

@@ -30,6 +30,12 @@ BLOCK_ROWS = Limit("spark.tablelearn.blockRows", 131_072)
 # Rows of a narrow table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.tablelearn.broadcastRows", 1_000_000)
 
+# Bytes of running scores that one task may cache. Boosters that exceed it take turns.
+SCORE_BYTES = Limit("spark.tablelearn.scoreBytes", 256 << 20)
+
+# Buckets into which a new stored table divides its series, so that a batch reads only its own.
+BUCKETS = Limit("spark.tablelearn.buckets", 4)
+
 # Distinct classes or categories of one column. They shape a model, so more is an error.
 CATEGORIES = Limit("spark.tablelearn.categories", 10_000)
 

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.errors import BadSetting
 from tablelearn.functions.columns import column
 from tablelearn.operators.encoding import category_sizes
 from tablelearn.operators.frames import local_frame
@@ -34,6 +35,13 @@ class Folds:
     numbers: tuple[int, ...] = tuple(range(FOLD_COUNT))
     expanding: bool = False
 
+    @classmethod
+    def over_time(cls, count: int) -> "Folds":
+        """So many expanding folds."""
+        if count < 2:
+            raise BadSetting(f"The fold count must be at least 2, not {count}")
+        return cls(tuple(range(count)), expanding=True)
+
     @property
     def assigned(self) -> Column:
         """Each row's fold, with -1 for null."""

@@ -1,9 +1,8 @@
-"""Each learner against a plain version of it, on its routes for small and for large tables."""
+"""Each learner against a plain version of it, in one block and in many."""
 
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, classification
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +18,7 @@ from tablelearn.learners.boosting import (
     passes,
     predict_per_group,
 )
-from tablelearn.learners.cart import DecisionTree, RandomForest
+from tablelearn.learners.cart import DecisionTree, RandomForest, levels
 from tablelearn.learners.logistic import LogisticRegression
 from tablelearn.learners.mllib import Stage
 from tablelearn.learners.neighbours import NearestNeighbours, knn_join
@@ -93,12 +92,12 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, examples, monkey
     booster, data = NewtonRegressor(5, max_depth=2), examples("amount")
     expected = booster.fit(data).nodes(spark)
 
-    def after_losing_the_cache(fits, *arguments):
-        spark.sparkContext._jsc.sc().env().blockManager().removeRdd(fits.id())
-        return blocks.sum_over_blocks(fits, *arguments)
+    def after_losing_the_cache(parts, *arguments):
+        spark.sparkContext._jsc.sc().env().blockManager().removeRdd(parts.prev.id())
+        return blocks.add_parts(parts, *arguments)
 
     monkeypatch.setattr(passes, "CHECKPOINT_ROUNDS", 2)
-    monkeypatch.setattr(passes, "sum_over_blocks", after_losing_the_cache)
+    monkeypatch.setattr(passes, "add_parts", after_losing_the_cache)
     with limits(spark, block_rows=200):
         assert_same_rows(booster.fit(data).nodes(spark), expected)
 
@@ -127,9 +126,10 @@ def test_a_groups_model_depends_neither_on_other_groups_nor_on_its_route(spark,
 @pytest.mark.parametrize(
     "learner", [DecisionTree("entropy", 7, 10, 3), RandomForest(max_depth=2, n_estimators=4)]
 )
-def test_trees_grown_level_by_level_equal_those_grown_in_bundles(spark, examples, learner):
+def test_trees_are_the_same_in_any_layout(spark, examples, monkeypatch, learner):
     expected = learner.fit(examples("grade")).nodes(spark).drop("weights")
-    with limits(spark, group_rows=100):
+    monkeypatch.setattr(levels, "TALLIES_AT_ONCE", 50)
+    with limits(spark, block_rows=20):
         assert_same_rows(learner.fit(examples("grade")).nodes(spark).drop("weights"), expected)
 
 
@@ -139,9 +139,33 @@ def test_bootstrap_counts_have_the_mean_and_variance_of_their_rows():
     drawn = rules.resample(np.arange(20_000), np.arange(3), counts)
     np.testing.assert_allclose(drawn.mean(axis=0), counts, rtol=0.02)
     np.testing.assert_allclose(drawn.var(axis=0), counts, rtol=0.05)
-    allowed = rules.allowed_features(np.arange(20_000), np.ones(20_000, int), 5)
+    skewness = ((drawn[:, 2, 0] - 65) ** 3).mean() / 65**1.5
+    assert skewness == pytest.approx(65**-0.5, abs=0.05)
+
+
+def test_a_node_draws_its_features_evenly_among_those_that_vary():
+    varies = np.tile([True, True, False, True, True], (20_000, 1))
+    allowed = RandomForest().rules.allowed_features(np.arange(20_000), np.ones(20_000, int), varies)
     assert set(allowed.sum(axis=1)) == {2}
-    np.testing.assert_allclose(allowed.mean(axis=0), 0.4, atol=0.02)
+    np.testing.assert_allclose(allowed.mean(axis=0), [0.5, 0.5, 0, 0.5, 0.5], atol=0.02)
+
+
+def test_a_forest_matches_plain_trees_on_its_bootstrap_samples(examples, values, layout):
+    data, forest = examples("flag"), RandomForest(max_depth=4, n_estimators=3)
+    counts = [F.count_if(F.col("flag") == code) for code in (0, 1)]
+    cells = data.rows.groupBy(data.vector).agg(F.min(data.draw), F.array(counts)).collect()
+    vectors, draws, counts = map(np.array, zip(*cells))
+
+    def plain_tree(number: int) -> plain.Node:
+        def allowed(node_id: int, varies: np.ndarray) -> np.ndarray:
+            return forest.rules.allowed_features(*np.array([[number], [node_id]]), varies[None])[0]
+
+        (weights,) = forest.rules.resample(np.array([number]), draws, counts).astype(int)
+        cell, code = np.divmod(np.repeat(np.arange(weights.size), weights.ravel()), 2)
+        return plain.tree(vectors[cell], code, "gini", 4, 2, 1, allowed)
+
+    shares = [[tree.share(row) for row in values] for tree in map(plain_tree, range(3))]
+    np.testing.assert_allclose(outputs(forest.fit(data), data.rows)[:, 1], np.mean(shares, axis=0))
 
 
 def test_logistic_regression_agrees_with_mllib_beside_it_in_one_pipeline(examples, rows):
@@ -188,10 +212,11 @@ SHORT = {"n_estimators": (1, 2)}
     ("learner", "label", "grid", "lowered"),
     [
         (NewtonRegressor(), "amount", SHORT | {"subsample": (0.8, 1.0)}, {}),
-        (NewtonBoosting(), "grade", SHORT | {"max_depth": (1, 3)}, {"broadcast_rows": 300}),
-        (AdaptiveBoosting(), "grade", SHORT, {"broadcast_rows": 300, "group_rows": 50}),
+        (NewtonBoosting(), "grade", SHORT | {"max_depth": (1, 3)}, {"block_rows": 60}),
+        (GradientBoosting(), "grade", SHORT | {"max_bins": (4, 99)}, {"score_bytes": 1}),
+        (AdaptiveBoosting(), "grade", SHORT, {"block_rows": 60, "group_rows": 20}),
         (AdaptiveBoosting(), "grade", SHORT, {"broadcast_rows": 20}),
-        (DecisionTree(), "flag", {"max_depth": (1, 2)}, {"group_rows": 100}),
+        (DecisionTree(), "flag", {"max_depth": (1, 2)}, {"block_rows": 60}),
         (RandomForest(), "flag", {"max_depth": (2, 6), "n_estimators": (3, 30)}, {}),
         (RandomForest(), "flag", {"ccp_alpha": (0.0, 0.02), "min_samples_split": (2, 60)}, {}),
     ],
@@ -199,18 +224,17 @@ SHORT = {"n_estimators": (1, 2)}
 def test_a_search_that_shares_work_scores_like_separate_fits(
     spark, examples, rows, learner, label, grid, lowered
 ):
-    """The validation rows repeat training rows, so that both ways have the same thresholds."""
+    """The separate fits never see the validation rows, so nothing may leak from those."""
     data, held = examples(label), rows[rows.fold == 0]
-    repeated = pd.concat([rows.assign(fold=1), held.assign(id=held.id + 400)])
     scoring, measure = {
         "amount": (RMSE, lambda found: plain.rmse(held.amount, found[:, 0])),
         "flag": (BINARY_AUC, lambda found: plain.auc(held.flag, found[:, 1])),
         "grade": (WEIGHTED_AUC, lambda found: plain.weighted_auc(held.grade.to_numpy(), found)),
     }[label]
     with limits(spark, **lowered):
-        folded = data.with_rows(spark.createDataFrame(repeated))
-        search = grid_search(learner, folded, grid, scoring, Folds((0,)))
-    models = [replace(learner, **settings).fit(data) for settings in search.settings]
+        search = grid_search(learner, data, grid, scoring, Folds((0,)))
+    training = data.with_rows(data.rows.where("fold != 0"))
+    models = [replace(learner, **settings).fit(training) for settings in search.settings]
     expected = [measure(outputs(model, data.rows.where("fold = 0"))) for model in models]
     assert search.scores == pytest.approx(expected)
 

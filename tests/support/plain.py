@@ -115,7 +115,11 @@ class Node:
         return Node(self.weights), as_leaf
 
 
-def tree(values, codes, criterion, max_depth, min_samples_split, min_samples_leaf) -> Node:
+def tree(
+    values, codes, criterion, max_depth, min_samples_split, min_samples_leaf, allowed=None, at=1
+) -> Node:
+    """``allowed`` picks a node's features, given its id and which features vary in it."""
+
     def cost(left):
         sides = [np.bincount(codes[side], minlength=2) for side in (left, ~left)]
         if min(side.sum() for side in sides) >= min_samples_leaf:
@@ -123,11 +127,13 @@ def tree(values, codes, criterion, max_depth, min_samples_split, min_samples_lea
 
     node = Node(np.bincount(codes, minlength=2))
     if max_depth and len(codes) >= min_samples_split and node.weights.all():
-        node.split = best_split(values, cost)
+        visible = allowed(at, np.ptp(values, axis=0) > 0) if allowed else 1
+        node.split = best_split(values * visible, cost)
     if node.split:
         left = values[:, node.split[0]] <= node.split[1]
-        rules = (criterion, max_depth - 1, min_samples_split, min_samples_leaf)
-        node.children = tuple(tree(values[side], codes[side], *rules) for side in (left, ~left))
+        rules = (criterion, max_depth - 1, min_samples_split, min_samples_leaf, allowed)
+        sides = enumerate((left, ~left), 2 * at)
+        node.children = tuple(tree(values[side], codes[side], *rules, n) for n, side in sides)
     return node
 
 
