@@ -1,17 +1,17 @@
 """Stored tables that take in newly delivered readings, batch by batch."""
 
-from collections.abc import Collection, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.frames import split_at_time
 from tablelearn.plans.load.errors import HOUR, latest
-from tablelearn.plans.load.feature_table import KEY, FeatureTable
+from tablelearn.plans.load.feature_table import KEY, FeatureTable, feeder_table
 from tablelearn.plans.load.readings import CUTOFF, LOAD, READING, TIME, finite_readings, readings
 from tablelearn.session import new_folder
-from tablelearn.sources.batch_table import BatchTable, Maintained
+from tablelearn.sources.batch_table import Footprint, Maintained
 from tablelearn.sources.tables import LOAD_READINGS
 
 DELIVERED = ("feeder_id", "received_at")
@@ -25,7 +25,7 @@ class LoadHistory:
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         schema = f"{READING}, first_received_at timestamp_ntz, n_deliveries bigint"
-        self._table = BatchTable(spark, f"{folder}/history", schema, KEY, TIME, period)
+        self._table = feeder_table(spark, f"{folder}/history", schema, KEY, TIME, period)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Merge a batch; late rows land at their own time, however old."""
@@ -46,7 +46,7 @@ class CurrentLoad:
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         schema = f"{READING}, received_at timestamp_ntz"
-        self._table = BatchTable(spark, f"{folder}/current", schema, HOUR, TIME, period)
+        self._table = feeder_table(spark, f"{folder}/current", schema, HOUR, TIME, period)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Insert new hours and update corrected ones. A missing load never erases a value."""
@@ -65,8 +65,8 @@ class ForecastFeatures(FeatureTable):
         f"{FeatureTable.COLUMNS}, first_batch bigint"
     )
 
-    def finish(self, changes: DataFrame, batch_id: int, periods: Collection[date]) -> DataFrame:
-        stored = self.table.read(periods).select(*KEY, "first_batch")
+    def finish(self, changes: DataFrame, batch_id: int, touched: Footprint) -> DataFrame:
+        stored = self.table.read(touched).select(*KEY, "first_batch")
         return changes.join(stored, list(KEY), "left").fillna({"first_batch": batch_id})
 
 

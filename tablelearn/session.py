@@ -1,7 +1,7 @@
 """The Spark session, its shared folder, and the ways in which jobs keep intermediate results."""
 
 import io
-import tempfile
+import os
 import threading
 import uuid
 import weakref
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+LOCAL_FOLDER = "TABLELEARN_LOCAL_FOLDER"
 
 SETTINGS = {
     # Remove a checkpoint once no frame uses it.
@@ -28,6 +29,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, a Unix socket to the Python workers saves each task a 40 ms wait on TCP.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,27 +41,31 @@ _shipping = threading.Lock()
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without a master, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tablelearn").config(map=SETTINGS | (conf or {}))
+    settings = SETTINGS | (LOCAL_SETTINGS if _is_local(master or "") else {}) | (conf or {})
+    builder = SparkSession.builder.appName("tablelearn").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Checkpoints go there from now on. Only a session in local mode may leave it unset, and then
-    gets a temporary folder.
+    Checkpoints go there from now on. Only a session in local mode may leave it unset. It then gets
+    the folder that ``$TABLELEARN_LOCAL_FOLDER`` names, or else one in its warehouse, so that a
+    later session finds what this one saved.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(SHARED_FOLDER, None), context.getCheckpointDir() or ""
-    if named:
-        if not in_use.startswith(f"{files.qualified(spark, named)}/"):
-            context.setCheckpointDir(named)
-        return named.rstrip("/")
-    if not in_use:
-        if context.master.partition("[")[0] != "local":
+    if not named:
+        if in_use:
+            return in_use.rpartition("/")[0]
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablelearn-"))
-    return context.getCheckpointDir()
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        named = os.environ.get(LOCAL_FOLDER) or f"{warehouse}/_shared"
+    folder = files.qualified(spark, named)
+    if not in_use.startswith(f"{folder}/"):
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -65,6 +73,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tablelearn/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder, and remove it when the ``with`` block has ended well.
+
+    After a failure it stays, so that the job can carry on from it.
+    """
+    folder = new_folder(spark, purpose)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    yield folder
+    system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -109,3 +130,7 @@ def ship_package(spark: SparkSession) -> None:
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _shipped.add(context)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

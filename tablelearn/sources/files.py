@@ -13,7 +13,8 @@ def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return JavaClass(f"org.apache.hadoop.fs.{name}", spark.sparkContext._gateway._gateway_client)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path within it."""
     location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
@@ -21,18 +22,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A name for the present state of a file or folder, from its path, size and age."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = system.getContentSummary(location)
     changed = [status.getModificationTime() for status in system.listStatus(location)]
     state = (location.toString(), content.getLength(), content.getFileCount(), sorted(changed))
@@ -49,7 +50,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file under a hidden name and rename it, so that no reader sees half of it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
@@ -72,7 +73,7 @@ def write_json(spark: SparkSession, path: str, value: Any, indent: int | None =
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

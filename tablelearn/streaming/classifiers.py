@@ -75,7 +75,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream")
     counts = DailyConfusion(spark, folder)
     arrivals = {"scored_at": SCREENING_SCORES.load(spark, data_dir)}
-    replay(arrivals, folder, lambda log: maintain(log, counts, folder))
+    replay(arrivals, lambda log: maintain(log, counts, folder))
     return counts.result()
 
 
@@ -85,5 +85,5 @@ def stream_biopsy_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream")
     model_save(spark, fit_diagnosis_model(BIOPSIES.load(spark, data_dir)), f"{folder}/model")
     arrivals = {"uploaded_at": CSV_UPLOADS.load(spark, data_dir)}
-    replay(arrivals, folder, lambda uploads: score_biopsy_files(uploads, folder, f"{folder}/model"))
+    replay(arrivals, lambda uploads: score_biopsy_files(uploads, folder, f"{folder}/model"))
     return spark.read.schema(FILE_SCORES).parquet(f"{folder}/scores")

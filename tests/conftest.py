@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tablelearn.session import start_session
+from tablelearn.session import SHARED_FOLDER, start_session
 from tests.support.limits import limits
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
 
@@ -17,9 +17,10 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Its time zone has daylight saving, which no result may depend on."""
     conf = {
+        SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tablelearn.learners.persistence import model_save
+from tablelearn.plans.biopsy.diagnosis import fit_diagnosis_model
 from tablelearn.plans.load.feature_table import FeatureTable
-from tablelearn.sources import files
+from tablelearn.sources import files, tables
 from tablelearn.sources.tables import LOAD_READINGS, OUTSIDE_FORECASTS, SCREENING_SCORES
 from tablelearn.streaming import load, sql
-from tablelearn.streaming.classifiers import DailyConfusion
+from tablelearn.streaming.classifiers import DailyConfusion, score_biopsy_files
 from tablelearn.streaming.running import maintain, replay
-from tests.support.frames import assert_matches_sql
+from tests.support.frames import assert_matches_sql, assert_same_rows
 
 STREAMS = [
     (load.CleanReadings, [LOAD_READINGS], "readings", sql.CLEAN_READINGS),
@@ -45,7 +47,7 @@ def test_a_stop_before_a_batchs_last_commit_loses_and_doubles_nothing(
     arrivals = {t.name: t.load(spark, odd_tables).withColumn(t.name, any_time) for t in inputs}
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(files, "write_json", stop_at_last_commit)
-        replay(arrivals, folder, run, batches=2)
+        replay(arrivals, run, batches=2)
     run(*streams).awaitTermination()
     assert_matches_sql(kind(spark, folder).result(), expected, odd_tables)
 
@@ -65,3 +67,22 @@ def test_a_running_stream_takes_files_as_they_land(spark, small_tables, tmp_path
         query.stop()
     assert_matches_sql(clean.result(), sql.CLEAN_READINGS, small_tables)
     assert not clean.quarantine.read().isEmpty()
+
+
+def test_files_are_scored_once_after_a_stop_in_mid_batch(spark, usual_tables, tmp_path):
+    model, landing = f"{tmp_path}/model", f"{tmp_path}/landing"
+    model_save(spark, fit_diagnosis_model(tables.BIOPSIES.load(spark, usual_tables)), model)
+    uploads = tables.CSV_UPLOADS.load(spark, usual_tables).where("dataset = 'biopsy'")
+    uploads.repartition(6).write.parquet(landing)
+    stream = tables.CSV_UPLOADS.stream(spark, landing)
+
+    is_last = F.col("upload_id") == uploads.agg(F.max("upload_id")).first()[0]
+    stopping = F.when(is_last, F.raise_error("stopped")).otherwise(F.col("csv_text"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        broken = stream.withColumn("csv_text", stopping)
+        score_biopsy_files(broken, f"{tmp_path}/resumed", model).awaitTermination()
+    for name in ("resumed", "unbroken"):
+        score_biopsy_files(stream, f"{tmp_path}/{name}", model).awaitTermination()
+    resumed = spark.read.parquet(f"{tmp_path}/resumed/scores")
+    assert not resumed.isEmpty()
+    assert_same_rows(resumed, spark.read.parquet(f"{tmp_path}/unbroken/scores"))

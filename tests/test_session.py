@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablelearn.session import SHARED_FOLDER, checkpoint, new_folder, shared_folder
+from tablelearn.session import SHARED_FOLDER, checkpoint, new_folder, scratch_folder, shared_folder
+from tablelearn.sources import files
 
 
 def test_checkpoints_and_new_folders_lie_in_the_shared_folder(spark):
@@ -20,3 +21,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_folder_goes_after_success_and_stays_after_a_failure(spark):
+    with scratch_folder(spark, "test") as folder:
+        files.write_json(spark, f"{folder}/file.json", 1)
+    assert not files.exists(spark, folder)
+    with pytest.raises(InterruptedError), scratch_folder(spark, "test") as folder:
+        raise InterruptedError
+    assert files.exists(spark, folder)
