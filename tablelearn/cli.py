@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, each with its inputs and an output folder."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -10,18 +11,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.errors import MissingColumns, ModelNotFound, NothingToLearn, TooManyCategories
+from tablelearn.errors import (
+    BadSetting,
+    MissingColumns,
+    ModelNotFound,
+    NothingToLearn,
+    TooManyCategories,
+)
 from tablelearn.plans.biopsy.diagnosis import diagnose_biopsies
 from tablelearn.plans.biopsy.preparation import clean_biopsies
 from tablelearn.plans.flower.identification import identify_flowers
 from tablelearn.plans.load import errors, exploration, forecaster, history, series, variants
 from tablelearn.plans.load.feature_table import FeatureTable
 from tablelearn.plans.load.readings import as_one_feeder
+from tablelearn.plans.load.walk_forward import walk_forward
 from tablelearn.plans.passenger import survival
+from tablelearn.plans.passenger.comparison import compare_survival_models
 from tablelearn.plans.passenger.preparation import encode_passengers
+from tablelearn.plans.passenger.serving import score_passengers
 from tablelearn.plans.uploads import ingestion
 from tablelearn.plans.wine import grading
 from tablelearn.plans.wine.preparation import encode_assays
+from tablelearn.plans.wine.serving import grade_wine_files, train_grader
 from tablelearn.session import start_session
 from tablelearn.sources import tables
 from tablelearn.sources.batch_table import Maintained
@@ -31,7 +42,14 @@ from tablelearn.streaming import classifiers
 from tablelearn.streaming import load as streams
 from tablelearn.streaming.running import maintain
 
-USER_ERRORS = (FileExistsError, MissingColumns, ModelNotFound, NothingToLearn, TooManyCategories)
+USER_ERRORS = (
+    BadSetting,
+    FileExistsError,
+    MissingColumns,
+    ModelNotFound,
+    NothingToLearn,
+    TooManyCategories,
+)
 
 INPUTS = {
     "assays": tables.WINE_ASSAYS,
@@ -52,6 +70,8 @@ OPTIONS = {
         "type": lambda seconds: timedelta(seconds=float(seconds)),
         "help": "seconds between looks for input; without it, take what is there and end",
     },
+    "folds": {"type": int, "help": "the number of expanding folds; 5 if not given"},
+    "grid": {"type": json.loads, "help": 'settings to try, such as {"max_depth": [3, 5]}'},
     "model": {"required": True, "help": "the folder of a saved model"},
     "period": {"choices": ("day", "week", "month", "year"), "help": "what tables are filed by"},
     "target": {"help": "the name of the load column"},
@@ -104,7 +124,16 @@ JOBS = {
         "summarise the load", exploration.explore_load, ["readings"], ["time", "target"]
     ),
     "train-forecaster": Job(
-        "tune and save the load forecaster", forecaster.train_forecaster, ["readings"], ["cutoff"]
+        "tune and save the load forecaster",
+        forecaster.train_forecaster,
+        ["readings"],
+        ["cutoff", "target", "folds", "grid"],
+    ),
+    "walk-forward": Job(
+        "predict each period by a model of those before",
+        walk_forward,
+        ["readings"],
+        ["cutoff", "target", "folds"],
     ),
     "backtest-forecaster": Job(
         "score the horizon with a saved forecaster",
@@ -136,7 +165,17 @@ JOBS = {
         for name, each in survival.RECIPES.items()
     },
     "search-tree": Job(
-        "search tree settings, resuming after a stop", survival.search_tree_settings, ["passengers"]
+        "tune and save a tree, resuming after a stop", survival.train_survival_tree, ["passengers"]
+    ),
+    "score-passengers": Job(
+        "score raw passengers with a saved model", score_passengers, ["passengers"], ["model"]
+    ),
+    "compare-survival": Job(
+        "test the tuned tree and forest side by side", compare_survival_models, ["passengers"]
+    ),
+    "train-grader": Job("save an untuned model of wine grades", train_grader, ["assays"]),
+    "grade-wine-files": Job(
+        "grade wine files with a saved model", grade_wine_files, ["uploads"], ["model"], "wine"
     ),
     "encode-assays": Job("store feature vectors and label codes", encode_assays, ["assays"]),
     **{
@@ -200,7 +239,8 @@ def _read(spark: SparkSession, job: Job, name: str, arguments: argparse.Namespac
         return INPUTS[name].stream(spark, path)
     if job.dataset and arguments.format == "csv":
         return documents_in_folder(spark, path, job.dataset)
-    df = INPUTS[name].read(spark, path, arguments.format, dict(arguments.rename))
+    target = [arguments.target] if "target" in arguments else []
+    df = INPUTS[name].read(spark, path, arguments.format, dict(arguments.rename), target)
     return as_one_feeder(df) if name == "readings" and arguments.single_series else df
 
 

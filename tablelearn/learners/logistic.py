@@ -32,6 +32,9 @@ MAX_STEPS = 200
 STEP_TOLERANCE = 1e-7
 LOSS_TOLERANCE = 1e-11
 
+# Log odds that stand for an intercept without a finite optimum.
+CERTAIN = 40.0
+
 
 @dataclass(frozen=True)
 class LogisticModel(Model):
@@ -56,10 +59,13 @@ class LogisticRegression(Learner):
     c: float = 1.0
 
     def fit(self, examples: Examples) -> LogisticModel:
-        """Fit on all rows, among which both classes must occur."""
+        """Fit on all rows. If they hold only one of two known classes, that one is certain."""
         (solution,) = _solve([_Problem(self.c, None)], examples, None)
         if solution is None:
-            raise NothingToLearn("A logistic model needs training rows of two classes")
+            only = examples.rows.select(examples.target).first()
+            if only is None or examples.outputs < 2:
+                raise NothingToLearn("A logistic model needs training rows, and two classes")
+            solution = [0.0] * len(examples.features) + [CERTAIN if only[0] else -CERTAIN]
         *weights, intercept = solution
         return LogisticModel(examples.features, examples.labels, tuple(weights), intercept)
 

@@ -19,6 +19,7 @@ from tablelearn.learners.boosting.steps import Level, Start, Stump, Trees
 from tablelearn.learners.cart import ForestModel
 from tablelearn.learners.cart.forest import Forest
 from tablelearn.learners.logistic import LogisticModel
+from tablelearn.learners.prepared import PreparedModel
 from tablelearn.learners.scaled import ScaledModel
 from tablelearn.operators.encoding import (
     Indicator,
@@ -34,7 +35,7 @@ FORMAT_VERSION = 1
 
 # The only kinds of object that loading a file can make.
 TRANSFORMERS = (Indicator, LabelEncoder, MedianImputer, OneHotEncoder, StandardScaler)
-MODELS = (BoostedModel, ForestModel, LogisticModel, ScaledModel)
+MODELS = (BoostedModel, ForestModel, LogisticModel, PreparedModel, ScaledModel)
 BOOSTERS = (AdaptiveBoosting, GradientBoosting, NewtonBoosting, NewtonRegressor)
 PARTS = (Forest, Level, Start, Stump, Trees)
 KINDS = {kind.__name__: kind for kind in (*TRANSFORMERS, *MODELS, *BOOSTERS, *PARTS)}

@@ -9,7 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from tablelearn.functions.columns import column
 from tablelearn.functions.numbers import all_of, is_numeric_text
 from tablelearn.limits import BLOCK_ROWS, task_count
-from tablelearn.operators.frames import require_columns
+from tablelearn.operators.frames import require_columns, select_columns
+from tablelearn.session import checkpoint
 
 # What laboratories write for a value that was not measured.
 SENTINEL = "?"
@@ -78,3 +79,16 @@ def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
         .withColumn(name, F.explode(F.sequence(first, F.least(first + block_rows - 1, copies))))
         .drop("_first", "_copies")
     )
+
+
+def with_key(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """The key and the named columns.
+
+    A table without that key gets one from each row's contents and its number among its copies.
+    Such keys sort in a pseudo-random order that does not depend on the order of the rows.
+    """
+    if key in df.columns:
+        return select_columns(df, [key, *names])
+    rows = checkpoint(number_copies(select_columns(df, names)))
+    cells = [column(name) for name in rows.columns]
+    return rows.select(F.struct(F.xxhash64(*cells).alias("_hash"), *cells).alias(key), *cells[:-1])

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.learners.examples import Examples, features_and_label
@@ -11,6 +11,7 @@ from tablelearn.learners.models import Model
 from tablelearn.learners.persistence import model_save
 from tablelearn.learners.scaled import ScaledModel, standardise
 from tablelearn.learners.tuning import BINARY_AUC
+from tablelearn.metrics.classification import binary_metrics, classification_report
 from tablelearn.operators.cleaning import number_copies
 from tablelearn.operators.frames import local_frame
 from tablelearn.operators.profiling import table_profile
@@ -54,15 +55,54 @@ def diagnose_biopsies(biopsies: DataFrame, output: str) -> DataFrame:
     return predictions.withColumn("p_malignant", F.get("proba", 1)).withColumnRenamed("c", "best_c")
 
 
+def holdout_report(predictions: DataFrame) -> DataFrame:
+    """The test rows' ``classification_report``, each line with its rows by predicted diagnosis.
+
+    ``label_auc``, the ROC-AUC of the predicted labels, is the same on every line.
+    """
+    tested = predictions.where(F.col("split") == "test")
+    cells = checkpoint(tested.groupBy(LABEL, "predicted").count())
+    overall = binary_metrics(cells, LABEL, "predicted", positive=MALIGNANT, weight="count").first()
+    item = F.col("item")
+
+    def by_item(of_benign: int, of_malignant: int) -> Column:
+        own = F.when(item == str(BENIGN), of_benign).when(item == str(MALIGNANT), of_malignant)
+        return own.otherwise(of_benign + of_malignant)
+
+    return classification_report(cells, LABEL, "predicted", weight="count").withColumns(
+        {
+            f"predicted_{BENIGN}": by_item(overall.tn, overall.fn),
+            f"predicted_{MALIGNANT}": by_item(overall.fp, overall.tp),
+            "label_auc": F.lit(overall.label_auc).cast("double"),
+        }
+    )
+
+
+def _all_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples = diagnosed_examples(BIOPSIES.load(spark, data_dir))
+    return examples.rows.withColumn("split", F.lit("test"))
+
+
 @learned_result(
     f"sample_code bigint, {SCORE_COLUMNS}, diagnosis int, split string, p_malignant double, "
-    "predicted int, best_c double, cv_auc double"
+    "predicted int, best_c double, cv_auc double",
+    unscored=_all_held_out,
 )
 def biopsy_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosed biopsy with its side of the split and the tuned model's verdict."""
     return diagnose_biopsies(BIOPSIES.load(spark, data_dir), new_folder(spark, "diagnose-biopsies"))
 
 
+@learned_result(
+    "item string, support bigint, predicted_2 bigint, predicted_4 bigint, precision double, "
+    "recall double, f1 double, label_auc double"
+)
+def biopsy_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's confusion matrix, per-class report and overall measures, as one table."""
+    output = new_folder(spark, "diagnose-biopsies")
+    return holdout_report(diagnose_biopsies(BIOPSIES.load(spark, data_dir), output))
+
+
 @learned_result("term string, coefficient double")
 def biopsy_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's weight for each standardised score, and its intercept."""
@@ -90,4 +130,6 @@ def biopsy_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_key(examples: Examples) -> Examples:
-    return replace(examples, rows=checkpoint(number_copies(examples.rows)), key=KEY)
+    """Both diagnoses stay classes, even if only one occurs."""
+    labels = replace(examples.labels, classes=(BENIGN, MALIGNANT))
+    return replace(examples, rows=checkpoint(number_copies(examples.rows)), key=KEY, labels=labels)

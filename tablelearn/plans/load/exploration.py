@@ -52,7 +52,8 @@ def zone_load_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_load_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's load in 50 equal-width bins."""
-    return profiling.histogram(_zone_readings(spark, data_dir), LOAD, by=ZONE)
+    rows = checkpoint(_zone_readings(spark, data_dir).select(*ZONE, LOAD))
+    return profiling.histogram(rows, LOAD, by=ZONE)
 
 
 def zone_seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:

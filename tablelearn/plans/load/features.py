@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.times import calendar_parts, wall_clock
 from tablelearn.operators import series
 from tablelearn.operators.frames import distinct_rows, keep_history, select_columns, union_all
-from tablelearn.operators.splits import time_series_folds
+from tablelearn.operators.splits import FOLD_COUNT, time_series_folds
 from tablelearn.plans.load.readings import (
     CUTOFF,
     LOAD,
@@ -30,9 +30,9 @@ def training_rows(
     return series.forecast_features(history, TIME, LOAD, feeders(raw), include_current)
 
 
-def with_time_folds(rows: DataFrame) -> DataFrame:
-    """Feature rows of all feeders together, in five expanding folds."""
-    return time_series_folds(checkpoint(rows), [TIME, "feeder_id", "seq"])
+def with_time_folds(rows: DataFrame, folds: int = FOLD_COUNT) -> DataFrame:
+    """Feature rows of all feeders together, in expanding folds."""
+    return time_series_folds(checkpoint(rows), [TIME, "feeder_id", "seq"], folds)
 
 
 def scoring_input(

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import computed_once
+from tablelearn.functions.columns import column, computed_once
 from tablelearn.functions.numbers import finite_or_null, is_finite
 from tablelearn.functions.times import parse_timestamp
 from tablelearn.operators.frames import require_columns
@@ -28,6 +28,12 @@ def as_one_feeder(series: DataFrame) -> DataFrame:
     return renamed.withColumn("feeder_id", F.lit(0).cast("bigint"))
 
 
+def with_target(raw: DataFrame, target: str) -> DataFrame:
+    """Raw readings whose load is the named column."""
+    require_columns(raw, [target], "The table of load readings")
+    return raw.withColumn(LOAD, column(target))
+
+
 def readings(raw: DataFrame, keep: Sequence[str] = FEEDER) -> DataFrame:
     """The rows with a readable time, as ``ts``; a load that is not finite becomes null.
 

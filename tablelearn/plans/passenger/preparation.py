@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import is_finite
 from tablelearn.learners.examples import feature_vector
+from tablelearn.learners.prepared import Preparation
+from tablelearn.operators.cleaning import with_key
 from tablelearn.operators.encoding import MedianImputer, OneHotEncoder, StandardScaler
 from tablelearn.operators.frames import select_columns
 from tablelearn.session import new_folder
@@ -14,16 +16,18 @@ from tablelearn.sources.sinks import table_sink
 from tablelearn.sources.tables import PASSENGERS
 
 KEY, LABEL = "passenger_id", "survived"
+INPUTS = ("pclass", "age", "sex")
 
 # The other indicators of sex already tell this one.
 REDUNDANT_INDICATORS = ("sex_female",)
 
 
 class ModelInput(NamedTuple):
-    """The passengers that have a class, and the name of the feature in each feature column."""
+    """The passengers that have a class, the feature in each column, and the fitted steps."""
 
     rows: DataFrame
     features: dict[str, str]
+    preparation: Preparation
 
 
 def has_outcome() -> Column:
@@ -31,14 +35,22 @@ def has_outcome() -> Column:
     return F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))
 
 
+def with_class(passengers: DataFrame) -> DataFrame:
+    """The passengers that a model can score."""
+    return passengers.where(F.col("pclass").isNotNull())
+
+
 def model_input(passengers: DataFrame) -> ModelInput:
-    """Class, age and indicators of sex. The median age and the values of sex are the table's."""
-    chosen = select_columns(passengers, [KEY, LABEL, "pclass", "age", "sex"])
+    """Class, age and indicators of sex. The median age and the values of sex are the table's.
+
+    The table needs no ids.
+    """
+    chosen = with_key(passengers, KEY, [LABEL, *INPUTS])
     imputer = MedianImputer.fit(chosen, ["age"])
     encoder = OneHotEncoder.fit(chosen, ["sex"], REDUNDANT_INDICATORS)
-    rows = encoder.transform(imputer.transform(chosen.where(F.col("pclass").isNotNull())))
+    rows = encoder.transform(imputer.transform(with_class(chosen)))
     indicators = {each.column_name: each.name for each in encoder.indicators}
-    return ModelInput(rows, {"pclass": "pclass", "age": "age", **indicators})
+    return ModelInput(rows, {"pclass": "pclass", "age": "age", **indicators}, (imputer, encoder))
 
 
 def encode_passengers(passengers: DataFrame, output: str) -> DataFrame:
@@ -64,7 +76,7 @@ def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passenger and feature, before and after scaling by the labelled passengers."""
-    rows, features = model_input(PASSENGERS.load(spark, data_dir))
+    rows, features, _ = model_input(PASSENGERS.load(spark, data_dir))
     scaler = StandardScaler.fit(rows.where(has_outcome()), list(features))
     vector = feature_vector(list(features))
     number = F.col("feature_no")

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from tablelearn.learners.cart import DecisionTree, RandomForest
 from tablelearn.learners.examples import Examples
 from tablelearn.learners.persistence import model_save
-from tablelearn.learners.tuning import BINARY_AUC
+from tablelearn.learners.prepared import PreparedModel
+from tablelearn.learners.tuning import BINARY_AUC, Search
 from tablelearn.metrics.ranking import roc_auc
 from tablelearn.operators.encoding import LabelEncoder
 from tablelearn.operators.frames import union_all
 from tablelearn.operators.groups import Groups
 from tablelearn.operators.profiling import table_profile
 from tablelearn.plans.holdout import Recipe, holdout_job
-from tablelearn.plans.passenger.preparation import KEY, LABEL, ModelInput, has_outcome, model_input
+from tablelearn.plans.passenger.preparation import (
+    KEY,
+    LABEL,
+    ModelInput,
+    has_outcome,
+    model_input,
+    with_class,
+)
 from tablelearn.plans.queries import learned_result
 from tablelearn.session import new_folder
 from tablelearn.sources.sinks import report_sink
@@ -52,25 +60,48 @@ TREE_SETTINGS = (
 )
 
 
+def learnable_input(passengers: DataFrame) -> ModelInput:
+    """The ``model_input``. If nobody's age is known, age is no feature."""
+    prepared = model_input(passengers)
+    imputer, _ = prepared.preparation
+    unknown = [name for name, median in imputer.medians.items() if median is None]
+    features = {name: title for name, title in prepared.features.items() if name not in unknown}
+    return prepared._replace(features=features)
+
+
+def labelled(prepared: ModelInput) -> Examples:
+    """The passengers whose outcome is known, as examples."""
+    rows = prepared.rows.where(has_outcome()).withColumn(LABEL, F.col(LABEL).try_cast("int"))
+    return Examples(rows, (KEY,), tuple(prepared.features), LABEL, LabelEncoder((0, 1), "int"))
+
+
+def with_verdict(scored: DataFrame) -> DataFrame:
+    """Add ``p_survived``, and ``predicted``, which is 1 above one half."""
+    p_survived = F.get("proba", 1)
+    verdict = {"p_survived": p_survived, "predicted": (p_survived > 0.5).cast("int")}
+    return scored.withColumns(verdict)
+
+
 def predict_survival(passengers: DataFrame, output: str, recipe: Recipe) -> DataFrame:
     """Impute, encode, split 70/30, standardise, tune, refit, score and report."""
-    examples = _examples(_learnable_input(passengers))
-    predictions = holdout_job(examples, recipe, output, {"input": table_profile(passengers)})
-    return _with_verdict(predictions)
+    prepared, findings = learnable_input(passengers), {"input": table_profile(passengers)}
+    examples, preparation = labelled(prepared), prepared.preparation
+    return with_verdict(holdout_job(examples, recipe, output, findings, preparation=preparation))
 
 
-def search_tree_settings(passengers: DataFrame, output: str) -> DataFrame:
+def train_survival_tree(passengers: DataFrame, output: str) -> Search:
     """Cross-validate the tree grid on all labelled passengers, and save the best tree to ``model``.
 
-    Scores are kept in ``scores`` as they come, so a stopped search resumes where it was.
+    The median age and the values of sex are saved with it. Scores are kept in ``scores`` as they
+    come, so a stopped search resumes where it was.
     """
-    spark = passengers.sparkSession
-    examples = _examples(_learnable_input(passengers))
-    search = RECIPES["tree"].search(examples, store=f"{output}/scores")
-    if not examples.rows.isEmpty():
-        model_save(spark, search.refit_best(examples), f"{output}/model")
-    report_sink(spark, {"best_settings": search.summary()}, output)
-    return search.table(spark)
+    spark, prepared = passengers.sparkSession, learnable_input(passengers)
+    search = RECIPES["tree"].search(labelled(prepared), store=f"{output}/scores")
+    if search.n_rows:
+        model = PreparedModel(prepared.preparation, search.refit_best(labelled(prepared)))
+        model_save(spark, model, f"{output}/model")
+    report_sink(spark, {"n_train": search.n_rows, "best_settings": search.summary()}, output)
+    return search
 
 
 @learned_result(f"{PREDICTION}, {TREE_SETTINGS}, cv_auc double")
@@ -89,7 +120,8 @@ def passenger_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC-AUC of all 360 tree settings."""
-    return search_tree_settings(PASSENGERS.load(spark, data_dir), new_folder(spark, "tree-search"))
+    passengers = PASSENGERS.load(spark, data_dir)
+    return train_survival_tree(passengers, new_folder(spark, "tree-search")).table(spark)
 
 
 @learned_result(
@@ -98,8 +130,8 @@ def passenger_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def passenger_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain tree, one row per node."""
-    prepared = _learnable_input(PASSENGERS.load(spark, data_dir))
-    model = PLAIN_TREE.fit(_examples(prepared))
+    prepared = learnable_input(PASSENGERS.load(spark, data_dir))
+    model = PLAIN_TREE.fit(labelled(prepared))
     nodes = replace(model, features=tuple(prepared.features.values())).nodes(spark)
     return nodes.withColumns({"n_survived": F.get("weights", 1), "gini": F.col("impurity")})
 
@@ -109,7 +141,7 @@ def passenger_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def passenger_tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain tree's size and training fit at each pruning level, read off its leaves' counts."""
-    model = PLAIN_TREE.fit(_examples(_learnable_input(PASSENGERS.load(spark, data_dir))))
+    model = PLAIN_TREE.fit(labelled(learnable_input(PASSENGERS.load(spark, data_dir))))
     pruned = [
         model.pruned(alpha).nodes(spark).withColumn("ccp_alpha", F.lit(alpha))
         for alpha in TREE_GRID["ccp_alpha"]
@@ -127,25 +159,15 @@ def passenger_tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.join(roc_auc(outcomes, F.col(LABEL) == 1, share, levels, "rows"), "ccp_alpha")
 
 
-@learned_result("passenger_id bigint, survived int, p_survived double, predicted int")
-def passenger_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain forest's probability of survival for every passenger, labelled or not."""
-    prepared = _learnable_input(PASSENGERS.load(spark, data_dir))
-    return _with_verdict(PLAIN_FOREST.fit(_examples(prepared)).transform(prepared.rows))
+def _passengers_with_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_class(PASSENGERS.load(spark, data_dir))
 
 
-def _with_verdict(scored: DataFrame) -> DataFrame:
-    p_survived = F.get("proba", 1)
-    verdict = {"p_survived": p_survived, "predicted": (p_survived > 0.5).cast("int")}
-    return scored.withColumns(verdict)
-
-
-def _learnable_input(passengers: DataFrame) -> ModelInput:
-    """If nobody's age is known it becomes a constant, which no tree splits on."""
-    rows, features = model_input(passengers)
-    return ModelInput(rows.withColumn("age", F.coalesce("age", F.lit(0.0))), features)
-
-
-def _examples(prepared: ModelInput) -> Examples:
-    labelled, outcomes = prepared.rows.where(has_outcome()), LabelEncoder((0, 1), "int")
-    return Examples(labelled, (KEY,), tuple(prepared.features), LABEL, outcomes)
+@learned_result(
+    "passenger_id bigint, survived int, p_survived double, predicted int",
+    unscored=_passengers_with_class,
+)
+def passenger_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain forest's probability of survival for every passenger, labelled or not."""
+    prepared = learnable_input(PASSENGERS.load(spark, data_dir))
+    return with_verdict(PLAIN_FOREST.fit(labelled(prepared)).transform(prepared.rows))

@@ -33,7 +33,7 @@ def ingest_load_files(uploads: DataFrame, output: str) -> DataFrame:
         series = clean_series(rows, "ts", "power_load", ["upload_id"])
         return series.select("upload_id", "seq", "ts", "power_load")
 
-    return _ingest(uploads, "load", reason, typed, output)
+    return ingest_files(uploads, "load", reason, typed, output)
 
 
 def ingest_biopsy_files(uploads: DataFrame, output: str) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_biopsy_files(uploads: DataFrame, output: str) -> DataFrame:
         numbers = [F.col(name).try_cast("double") for name in (*BIOPSY_SCORES, "diagnosis")]
         return records.select("upload_id", F.trim("sample_code").alias("sample_code"), *numbers)
 
-    return _ingest(uploads, "biopsy", reason, typed, output)
+    return ingest_files(uploads, "biopsy", reason, typed, output)
 
 
 def ingest_passenger_files(uploads: DataFrame, output: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ingest_passenger_files(uploads: DataFrame, output: str) -> DataFrame:
             *[parse_number(name).alias(name) for name in numbers],
         )
 
-    return _ingest(uploads, "passenger", reason, typed, output, optional=["full_name"])
+    return ingest_files(uploads, "passenger", reason, typed, output, optional=["full_name"])
 
 
 JOBS = {
@@ -92,7 +92,7 @@ def _is_malformed(name: str, blanks: Sequence[str]) -> Column:
     return ~is_numeric_text(name) & ~F.trim(name).isin(*blanks)
 
 
-def _ingest(
+def ingest_files(
     uploads: DataFrame,
     dataset: str,
     reason: Column,
@@ -101,7 +101,7 @@ def _ingest(
     optional: Sequence[str] = (),
 ) -> DataFrame:
     """Reject the records for which there is a ``reason``, and store the others once ``typed``."""
-    required = list(REQUIRED_COLUMNS[dataset])
+    required = [name for name in REQUIRED_COLUMNS[dataset] if name not in optional]
     files = documents.with_header(uploads.where(F.col("dataset") == dataset))
     missing = F.array_join(documents.missing_columns(F.lit(required)), ", ")
     lack = F.when(F.size("header") > 0, F.concat(F.lit("missing columns: "), missing))

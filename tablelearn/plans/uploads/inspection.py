@@ -23,25 +23,22 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     required = F.array()
     for dataset, names in REQUIRED_COLUMNS.items():
         required = F.when(F.col("dataset") == dataset, F.lit(list(names))).otherwise(required)
-    width = F.size("header")
-    ragged = F.filter("records", lambda record: F.size(documents.split_cells(record)) != width)
     status = (
-        F.when(width == 0, "empty")
+        F.when(F.col("width") == 0, "empty")
         .when(F.col("missing_columns") != "", "missing_columns")
         .when(F.col("n_records") == 0, "no_records")
         .when(F.col("n_ragged") > 0, "ragged")
         .otherwise("ok")
     )
-    findings = {
-        "missing_columns": F.array_join(documents.missing_columns(required), ","),
-        "n_records": F.size("records").cast("bigint"),
-        "n_ragged": F.size(ragged).cast("bigint"),
-    }
+    files = documents.with_header(uploads)
+    missing = F.array_join(documents.missing_columns(required), ",").alias("missing_columns")
+    counts = F.count("*").alias("n_records"), F.count_if("is_ragged").alias("n_ragged")
+    contents = documents.explode_records(files).groupBy("upload_id").agg(*counts)
     return (
-        documents.with_header(uploads)
-        .withColumn("records", documents.records())
-        .withColumns(findings)
-        .select("upload_id", status.alias("status"), *findings)
+        files.select("upload_id", F.size("header").alias("width"), missing)
+        .join(contents, "upload_id", "left")
+        .fillna(0, ["n_records", "n_ragged"])
+        .select("upload_id", status.alias("status"), "missing_columns", "n_records", "n_ragged")
     )
 
 

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tablelearn.limits import BROADCAST_ROWS
 from tablelearn.session import concurrently
 from tablelearn.sources import files
 
@@ -53,10 +54,14 @@ def report_sink(spark: SparkSession, sections: Mapping[str, Any], folder: str) -
 
     A section may be a frame that has a row per column or class, but never one per input row.
     """
+    bound = BROADCAST_ROWS.of(spark)
 
     def content(section: Any) -> Any:
         if isinstance(section, DataFrame):
-            return [row.asDict(recursive=True) for row in section.collect()]
+            rows = section.limit(bound + 1).collect()
+            if len(rows) > bound:
+                raise ValueError(f"A section of a report cannot have over {bound} rows")
+            return [row.asDict(recursive=True) for row in rows]
         return section
 
     contents = concurrently(spark, content, sections.values(), len(sections))

@@ -1,6 +1,6 @@
 """The input tables, and reading them from Parquet or CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,10 +96,15 @@ class Table:
         path: str,
         file_format: str = "parquet",
         renames: Mapping[str, str] | None = None,
+        numbers: Sequence[str] = (),
     ) -> DataFrame:
-        """The table from a location of its own. Jobs check for the columns that they need."""
+        """The table from a location of its own, with any further columns that are ``numbers``.
+
+        Jobs check for the columns that they need.
+        """
         if file_format == "csv":
-            return csv_scan(spark, path, self.types, renames, self.multiline)
+            types = {**self.types, **dict.fromkeys(numbers, "double")}
+            return csv_scan(spark, path, types, renames, self.multiline)
         return spark.read.load(path, file_format).withColumnsRenamed(dict(renames or {}))
 
     def stream(self, spark: SparkSession, landing: str) -> DataFrame:

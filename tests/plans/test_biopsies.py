@@ -103,3 +103,33 @@ def test_one_diagnosis_gives_no_model(spark, small_tables, tmp_path):
     assert diagnosis.biopsy_logistic_fit(spark, str(tmp_path)).isEmpty()
     assert diagnosis.biopsy_logistic_scores(spark, str(tmp_path)).isEmpty()
     assert to_pandas(diagnosis.biopsy_logistic_cv(spark, str(tmp_path))).cv_auc.isna().all()
+
+
+def test_the_job_takes_a_lone_diagnosis_for_certain(spark, small_tables, tmp_path):
+    malignant = BIOPSIES.load(spark, small_tables).where("diagnosis = 4")
+    predictions = diagnosis.diagnose_biopsies(malignant, str(tmp_path))
+    rows = to_pandas(predictions)
+    assert len(rows) == len(scored(small_tables).query("diagnosis == 4"))
+    assert set(rows.predicted) == {4} and rows.p_malignant.min() > 0.999
+    report = to_pandas(diagnosis.holdout_report(predictions))
+    assert list(report.item) == ["4", "accuracy", "macro", "weighted"]
+    assert report.label_auc.isna().all()
+
+
+def test_the_holdout_report_measures_what_the_job_predicts(spark, usual_tables):
+    test = to_pandas(diagnosis.biopsy_logistic_job(spark, usual_tables)).query("split == 'test'")
+    matrix = pd.crosstab(test.diagnosis, test.predicted).to_numpy()
+    support, correct = matrix.sum(axis=1), np.diag(matrix)
+    precision, recall = correct / matrix.sum(axis=0), correct / support
+    measures = np.column_stack([precision, recall, 2 / (1 / precision + 1 / recall)])
+    everyone = len(test), *matrix.sum(axis=0)
+    lines = [
+        ("2", support[0], *matrix[0], *measures[0]),
+        ("4", support[1], *matrix[1], *measures[1]),
+        ("macro", *everyone, *measures.mean(axis=0)),
+        ("weighted", *everyone, *(support @ measures / len(test))),
+        ("accuracy", *everyone, *[correct.sum() / len(test)] * 3),
+    ]
+    found = diagnosis.biopsy_holdout_report(spark, usual_tables)
+    expected = pd.DataFrame(lines, columns=found.columns[:-1]).assign(label_auc=recall.mean())
+    assert_same_rows(found, expected)

@@ -1,18 +1,30 @@
 """The load forecasters, checked on the feature rows that DuckDB derives."""
 
 import json
+import os
+import subprocess
+import sys
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import tablelearn
 from tablelearn.learners.persistence import model_load
 from tablelearn.operators.series import FEATURES, WINDOW_FEATURES
 from tablelearn.plans.load import forecaster, sql, variants
-from tablelearn.plans.load.features import load_forecast_features, scoring_input, training_rows
+from tablelearn.plans.load.features import (
+    load_forecast_features,
+    scoring_input,
+    training_rows,
+    with_time_folds,
+)
 from tablelearn.plans.load.readings import CUTOFF, feature_rows
+from tablelearn.plans.load.walk_forward import load_walk_forward_job
+from tablelearn.session import LOCAL_FOLDER
 from tablelearn.sources.tables import LOAD_READINGS
 from tablelearn.streaming.load import stream_load_scoring
 from tests.support.frames import assert_same_rows, executed_plan, run_sql, to_pandas
@@ -131,7 +143,41 @@ def test_backtest_without_a_model_fits_one_and_writes_its_files(spark, small_tab
     assert metrics["RMSE"] == pytest.approx(rmse(rows.y_true, rows.y_pred))
     sizes = to_pandas(run_sql(sql.HORIZON_COVERAGE, small_tables))
     counts = {part: sizes[f"n_{part}"].sum() for part in ("history", "horizon", "scored")}
-    assert json.loads((tmp_path / "report.json").read_text()) == {"rows": counts}
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["rows"] == counts and not report["model"]["was_saved"]
+
+
+def test_a_later_session_finds_the_forecaster_without_being_told_a_folder(small_tables, tmp_path):
+    def in_new_session(statement: str) -> str:
+        script = f"""if True:
+            from tablelearn.plans.load.forecaster import *
+            from tablelearn.session import start_session
+            spark, tables = start_session("local[2]"), {small_tables!r}
+            folder = forecaster_folder(spark, tables)
+            {statement}"""
+        paths = {"PYTHONPATH": str(Path(tablelearn.__file__).parents[1]), LOCAL_FOLDER: ""}
+        options = {"cwd": tmp_path, "env": os.environ | paths, "text": True, "timeout": 300}
+        return subprocess.check_output([sys.executable, "-c", script], **options)
+
+    in_new_session("model_save(spark, PLAIN_FORECASTER, folder + '/model')")
+    loaded = in_new_session("print(model_load(spark, folder + '/model'))")
+    assert repr(forecaster.PLAIN_FORECASTER) in loaded
+
+
+def test_a_walk_forward_predicts_each_period_from_those_before_it(spark, usual_tables):
+    history = history_and_horizon(usual_tables)[0].sort_values(["ts", "feeder_id", "seq"])
+    period = len(history) // 4
+    sizes = [len(history) - (3 - fold) * period for fold in range(3)]
+    folds = [history[n : n + period].assign(fold=fold, n_train=n) for fold, n in enumerate(sizes)]
+    rows = with_features(load_walk_forward_job(spark, usual_tables), history[sizes[0] :])
+    columns = [*READING, "fold", "n_train"]
+    assert_same_rows(rows[columns], pd.concat(folds)[columns])
+    assert rmse(rows.y_true, rows.y_pred) < rmse(rows.y_true, rows.lag_24)
+
+    folded = with_time_folds(training_rows(LOAD_READINGS.load(spark, usual_tables)), 3)
+    alone = forecaster.PLAIN_FORECASTER.fit(forecaster.load_examples(folded.where("fold IS NULL")))
+    expected = alone.transform(folded.where("fold = 0"), "y_pred").select(*READING, "y_pred")
+    assert_same_rows(rows.query("fold == 0")[expected.columns], expected)
 
 
 @pytest.mark.parametrize(
@@ -166,7 +212,7 @@ def test_leak_free_prediction_ignores_its_own_load(spark, small_tables, tmp_path
     assert (both.y_pred_leaky_x != both.y_pred_leaky_y).any()
 
 
-def test_recursive_forecast_covers_the_feeders_with_a_whole_recent_history(spark, tables):
+def test_recursive_forecast_covers_the_feeders_with_a_whole_history(spark, tables, usual_tables):
     series = to_pandas(run_sql(sql.CLEAN_SERIES, tables)).sort_values("seq")
     last = series[series.ts < CUTOFF].groupby("feeder_id").tail(48).groupby("feeder_id")
     is_whole = (last.power_load.count() == 48) & (last.ts.max() == "2015-07-31 23:00")
@@ -178,6 +224,10 @@ def test_recursive_forecast_covers_the_feeders_with_a_whole_recent_history(spark
         np.testing.assert_allclose(steps.lag_1, loads.shift(1)[-24:])
         np.testing.assert_allclose(steps.lag_24, loads.shift(24)[-24:])
         np.testing.assert_allclose(steps.rolling_mean_24, loads.rolling(24).mean().shift(1)[-24:])
+    if tables == usual_tables:
+        actual = rows.merge(series.dropna(subset="power_load"), on=["feeder_id", "ts"])
+        training_mean = history_and_horizon(tables)[0].y_true.mean()
+        assert rmse(actual.power_load, actual.y_pred) < rmse(actual.power_load, training_mean)
 
 
 def test_forecast_ahead_equals_scoring_its_own_predictions_as_readings(spark, small_tables):

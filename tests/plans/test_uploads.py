@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 
 from tablelearn.plans.uploads import ingestion, inspection
+from tablelearn.plans.wine.grading import GRADIENT, graded_examples
+from tablelearn.plans.wine.serving import wine_upload_grading
 from tablelearn.sources.documents import documents_in_folder
-from tablelearn.sources.tables import BIOPSY_SCORES, CSV_UPLOADS
+from tablelearn.sources.tables import BIOPSY_SCORES, CSV_UPLOADS, WINE_ASSAYS, WINE_MEASUREMENTS
 from tablelearn.streaming.classifiers import stream_biopsy_file_scoring
 from tests.plans.test_biopsies import diagnosed
 from tests.support import plain
-from tests.support.frames import assert_same_rows, rows_of
+from tests.support.frames import assert_same_rows, rows_of, to_pandas
 
 
 def files(tables: str) -> Iterator[tuple[int, str, list[str], list[list[str]]]]:
@@ -129,6 +131,26 @@ def test_streamed_biopsy_files_are_scored_once_each(spark, job_tables):
     assert_gives(stream_biopsy_file_scoring, spark, job_tables, expected)
 
 
+def test_wine_files_are_graded_like_ungraded_assays(spark, usual_tables):
+    expected = []
+    for upload_id, dataset, names, records in files(usual_tables):
+        for record_no, record in enumerate(records if dataset == "wine" else (), start=1):
+            cells = dict(zip(names[::-1], record[::-1]))
+            values = [number(cells.get(name, "")) for name in (*WINE_MEASUREMENTS, "quality")]
+            if len(record) == len(names) and None not in values[:-1]:
+                expected.append((upload_id, record_no, *values))
+    key = ["upload_id", "record_no"]
+    expected = pd.DataFrame(sorted(expected), columns=[*key, *WINE_MEASUREMENTS, "quality"])
+    found = to_pandas(wine_upload_grading(spark, usual_tables)).sort_values(key)
+    assert_same_rows(found[[*key, "quality"]], expected[[*key, "quality"]])
+
+    model = GRADIENT.fit(graded_examples(WINE_ASSAYS.load(spark, usual_tables)))
+    proba = model.outputs(expected[list(WINE_MEASUREMENTS)].to_numpy())
+    np.testing.assert_allclose(np.stack(found.proba), proba)
+    assert list(found.predicted) == [model.labels.classes[code] for code in proba.argmax(axis=1)]
+    assert (found.predicted == found.quality)[found.quality.notna()].mean() >= 0.55
+
+
 BIOPSY_HEADER = ",".join(inspection.REQUIRED_COLUMNS["biopsy"])
 
 

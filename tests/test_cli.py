@@ -10,7 +10,14 @@ from tablelearn.cli import JOBS, main
 from tablelearn.plans.load import sql
 from tablelearn.plans.load.history import CurrentLoad
 from tablelearn.plans.wine import sql as wine_sql
-from tablelearn.sources.tables import BIOPSIES, LOAD_READINGS, PASSENGERS, WINE_ASSAYS, Table
+from tablelearn.sources.tables import (
+    BIOPSIES,
+    CSV_UPLOADS,
+    LOAD_READINGS,
+    PASSENGERS,
+    WINE_ASSAYS,
+    Table,
+)
 from tablelearn.streaming import sql as stream_sql
 from tablelearn.streaming.load import SeasonalMeans
 from tests.support.frames import assert_matches_sql
@@ -47,19 +54,36 @@ def test_load_is_cleaned_from_csv_and_a_rerun_replaces_it(spark, small_tables, t
     assert len(pd.read_parquet(tmp_path / "quarantine")) > 0
 
 
-def test_one_series_in_a_csv_file_is_forecast(spark, tmp_path):
+def test_one_series_with_a_named_target_and_a_missing_cell_is_forecast(spark, tmp_path):
     hours = pd.date_range("2015-07-15", "2015-08-03 23:00", freq="h")
-    loads = {time: 900 + 200 * math.sin(time.hour / 4) for time in hours}
+    loads = {time: 900 + 200 * math.sin(time.hour / 4) for time in hours} | {hours[100]: "NA"}
     lines = [f"2015/{time.month}/{time.day} {time.hour}:00,{load}" for time, load in loads.items()]
-    (tmp_path / "in.csv").write_text("\n".join(["time,power_load", *lines]))
-    options = {"readings": tmp_path / "in.csv", "format": "csv", "output": tmp_path}
-    run("train-forecaster", "--single-series", **options)
+    (tmp_path / "in.csv").write_text("\n".join(["time,kw", *lines]))
+    options = {"readings": tmp_path / "in.csv", "format": "csv", "target": "kw", "output": tmp_path}
+    run("train-forecaster", "--single-series", folds=3, grid='{"max_depth": [2, 4]}', **options)
     assert len(report(tmp_path)["top_features"]) == 10
     run("backtest-forecaster", "--single-series", model=tmp_path / "model", **options)
-    assert report(tmp_path) == {"rows": {"history": 408, "horizon": 72, "scored": 72}}
+    assert report(tmp_path)["rows"] == {"history": 408, "horizon": 72, "scored": 72}
+    assert report(tmp_path)["model"]["was_saved"]
     assert json.loads((tmp_path / "metrics.json").read_text())["R2"] > 0.99
     run("explore-load", time="time", **options)
     assert report(tmp_path) == {"input": {"n_rows": 480, "n_columns": 2}}
+    run("walk-forward", "--single-series", folds=2, **options)
+    errors = report(tmp_path)["fold_rmse"]
+    assert report(tmp_path)["mean_rmse"] == pytest.approx((errors["0"] + errors["1"]) / 2)
+    with pytest.raises(SystemExit, match="at least 2"):
+        run("walk-forward", "--single-series", folds=1, **options)
+    with pytest.raises(SystemExit, match="lacks watts"):
+        run("walk-forward", "--single-series", **options | {"target": "watts"})
+
+
+def test_ingested_passengers_train_a_model_that_scores_others(spark, usual_tables, tmp_path):
+    run("ingest-passenger-files", uploads=CSV_UPLOADS.path(usual_tables), output=tmp_path / "lists")
+    run("survival-tree", passengers=tmp_path / "lists/accepted", output=tmp_path / "tree")
+    others = PASSENGERS.path(usual_tables)
+    run("score-passengers", passengers=others, model=tmp_path / "tree/model", output=tmp_path)
+    scored = pd.read_parquet(tmp_path / "predictions")
+    assert scored.p_survived.count() == pd.read_parquet(others).pclass.count()
 
 
 @pytest.mark.parametrize(
