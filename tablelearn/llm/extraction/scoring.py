@@ -14,6 +14,7 @@ STARTING_WEIGHTS: Weights = {
     Kind.WORD: 1.0,
     Kind.LINK_WORD: 0.2,
     Kind.TITLE_WORD: 3.0,
+    Kind.OUTLYING_WORD: 0.25,
     Kind.INLINE_TAG: -0.1,
     Kind.LINK_TAG: -0.5,
     Kind.PARAGRAPH_TAG: -0.3,

@@ -6,7 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from enum import IntEnum
+from enum import IntEnum, auto
 from itertools import islice
 
 
@@ -14,19 +14,21 @@ class Kind(IntEnum):
     """What a token is. Runs of words come first."""
 
     WORD = 0
-    LINK_WORD = 1
-    TITLE_WORD = 2
-    INLINE_TAG = 3
-    LINK_TAG = 4
-    PARAGRAPH_TAG = 5
-    LIST_TAG = 6
+    LINK_WORD = auto()
+    TITLE_WORD = auto()
+    # Outside the stories of a page that has any: its articles, and containers of a title and text.
+    OUTLYING_WORD = auto()
+    INLINE_TAG = auto()
+    LINK_TAG = auto()
+    PARAGRAPH_TAG = auto()
+    LIST_TAG = auto()
     # Of a container that holds only text, one that holds blocks, and one inside an article.
-    TEXT_BOX_TAG = 7
-    LAYOUT_TAG = 8
-    SECTION_TAG = 9
-    ARTICLE_TAG = 10
+    TEXT_BOX_TAG = auto()
+    LAYOUT_TAG = auto()
+    SECTION_TAG = auto()
+    ARTICLE_TAG = auto()
     # A whole element that declares itself to be no content, such as a menu or an advert.
-    FURNITURE = 11
+    FURNITURE = auto()
 
 
 def _names(text: str) -> frozenset[str]:
@@ -71,6 +73,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # The text of a token that ends a block. White space in all other tokens is plain spaces.
 BREAK = "\n"
 
+# The innermost container of a title and at least so many words is taken for a story.
+STORY_WORDS = 40
+
 
 @dataclass
 class Page:
@@ -133,7 +138,9 @@ class _Reader:
         self.last_block = -1
         # By first token: the last token, and the words inside if the element holds a title.
         self.furniture: dict[int, tuple[int, int]] = {}
-        self.articles: dict[int, int] = {}
+        self.articles: set[int] = set()
+        self.stories: dict[int, int] = {}
+        self.last_story = -1
 
     def words(self, text: str) -> None:
         if not text:
@@ -172,7 +179,7 @@ class _Reader:
         """Fold furniture into single tokens, unless it holds a title and most of the words."""
         while self.stack:
             self._pop()
-        page, article_end = Page(), -1
+        page, article_end, story_end, outlying = Page(), -1, -1, []
         numbered = enumerate(self.tokens)
         for token, (kind, count, text) in numbered:
             last, titled_words = self.furniture.get(token, (None, 0))
@@ -180,13 +187,19 @@ class _Reader:
                 next(islice(numbered, last - token - 1, None))
                 kind = Kind.FURNITURE if text else Kind.INLINE_TAG
                 kind = Kind.SECTION_TAG if text and token < article_end else kind
-            elif token in self.articles and token > article_end:
-                article_start, article_end = len(page.kinds), self.articles[token]
+            elif token in self.stories:
+                story_end = max(story_end, self.stories[token])
+                if token in self.articles and token > article_end:
+                    article_start, article_end = len(page.kinds), self.stories[token]
+            elif kind == Kind.WORD and token > story_end:
+                outlying.append(len(page.kinds))
             elif token == article_end:
                 page.articles.append((article_start, len(page.kinds)))
             page.kinds.append(kind)
             page.counts.append(count)
             page.texts.append(text)
+        for place in outlying if story_end >= 0 else ():
+            page.kinds[place] = Kind.OUTLYING_WORD
         return page
 
     def _pop(self) -> str:
@@ -195,12 +208,14 @@ class _Reader:
         if self.tokens[element.token][0] == Kind.LAYOUT_TAG and self.last_block == element.token:
             self.tokens[element.token] = (Kind.TEXT_BOX_TAG, 1, BREAK)
         self.tokens.append(self.tokens[element.token])
+        is_titled = self.opened["h1"] > element.titles_before and element.name != "h1"
+        titled_words = self.word_total - element.words_before if is_titled else 0
         if element.is_furniture and self.opened["main"] == element.mains_before:
-            titled = self.opened["h1"] > element.titles_before
-            words = self.word_total - element.words_before
-            self.furniture[element.token] = (token, words if titled else 0)
-        if element.name == "article":
-            self.articles[element.token] = token
+            self.furniture[element.token] = (token, titled_words)
+        if is_article := self.trust_names and element.name == "article":
+            self.articles.add(element.token)
+        if is_article or titled_words >= STORY_WORDS and self.last_story < element.token:
+            self.stories[element.token], self.last_story = token, element.token
         return element.name
 
     def _kind(self, name: str) -> Kind:

@@ -27,6 +27,8 @@ LAYOUTS = {
         <div id="sidebar"><p>{prose(5, 50)}</div></div><form><label>{prose(4, 20)}</form>""",
     "anonymous": f"""<div><div>{LINKS}</div><div>{prose(7, 8)}</div></div>
         <div><h1>TITLE</h1>FIRSTREST</div><div><div>{LINKS}</div><p>{prose(6, 12)}</p></div>""",
+    "unmarked remarks": f"<div><div><h1>TITLE</h1>FIRSTREST</div><div>{REMARKS}</div></div>",
+    "title apart": f"<div><h1>TITLE</h1><div>FIRSTREST</div></div><div>{LINKS}</div>",
     "table": f"""<table><tr><td>{LINKS}</td><td><h1>TITLE</h1>FIRSTREST</td></tr>
         <tr><td>{prose(3, 6)}</td></tr></table>""",
 }
@@ -70,7 +72,7 @@ def test_words_stay_positive_and_tags_negative(learned):
 
 
 def test_labelled_pages_teach_what_the_starting_weights_get_wrong(spark):
-    layout = f"<div><h1>TITLE</h1>FIRSTREST</div><div><p>{prose(2, 45)}</p></div>"
+    layout = f"<div><h2>TITLE</h2>FIRSTREST</div><div><p>{prose(2, 45)}</p></div>"
     labelled = local_frame(spark, [page(layout, n) for n in range(20)], "html string, text string")
     markup, text = page(layout, 99)
     assert extracted(markup) != text
