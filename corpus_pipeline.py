@@ -2,17 +2,22 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of tables. All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.line_dedup import drop_repeated_lines
 from tablelearn.llm.mixing import cycled_weights, mix_sources
 from tablelearn.llm.near_duplicates import drop_near_duplicates
-from tablelearn.llm.packing import pack_pieces
+from tablelearn.llm.packing import assemble_sequences, pack_pieces
 from tablelearn.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, token_pieces, toxicity_model
-from tablelearn.session import new_folder
+from tablelearn.session import new_folder, start_session
 from tablelearn.sources.sinks import table_sink
 
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = table_sink(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the sequences")
+    arguments = parser.parse_args(argv)
+    table_sink(assemble_sequences(run(start_session(), arguments.tables)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

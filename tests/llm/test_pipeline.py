@@ -66,5 +66,6 @@ def test_the_mix_repeats_documents_and_every_repeat_is_packed(results):
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == mixed
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, str(tmp_path), [])).isEmpty()
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+    corpus_pipeline.main([write_tables(spark, str(tmp_path), []), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).isEmpty()
