@@ -79,7 +79,7 @@ def salted_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table of any size with one row per key, spreading each frequent key.
+    """Join rows to a table of any size, spreading the rows of each frequent key over many tasks.
 
     Only the ``SALTED_KEYS`` most frequent keys are broadcast, so any other holds less than that
     share of the rows. Their rows are dealt out by the column ``spread_by`` and by the partition

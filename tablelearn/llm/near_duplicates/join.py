@@ -45,7 +45,7 @@ def jaccard_join(
     the smallest long. Texts without words are all alike. No rows give no rows.
     """
     candidates = _Candidates.find(docs, similarity, cell_texts)
-    verified = candidates.verify(candidates.all_tiles())
+    verified = candidates.verify(checkpoint(candidates.all_tiles()))
     links = verified.groupBy("node").agg(F.sum("linked_documents").alias("linked"))
     texts = (
         candidates.classes(connected_components(verified))
@@ -83,13 +83,12 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The narrow, checkpointed tables that say which texts have to be compared."""
+    """The checkpointed tables that say which texts have to be compared, and those texts."""
 
     similarity: Similarity
-    texts: DataFrame  # doc_id, text, content; the input, not stored
     rows: DataFrame  # doc_id, content, ngrams, bands
     nodes: DataFrame  # content, doc_id, copies, ngrams, bands, node, address
-    filed: DataFrame  # node, address, copies, bands, cell; only nodes that share a bucket
+    texts: DataFrame  # text, node, copies, bands, cell; only nodes that share a bucket
     buckets: DataFrame  # bucket, node, cell
 
     @classmethod
@@ -97,6 +96,7 @@ class _Candidates:
         texts = docs.select(plain_id().alias("doc_id"), whole_text().alias("text"))
         texts = texts.withColumn("content", content_address(F.col("text")))
         rows = checkpoint(_signed(texts, similarity))
+        address = row_address(F.col("doc_id"), F.col("content"))
         nodes = checkpoint(
             rows.groupBy("content")
             .agg(
@@ -106,11 +106,13 @@ class _Candidates:
                 F.first("bands").alias("bands"),
             )
             .withColumn("node", F.monotonically_increasing_id())
-        ).withColumn("address", row_address(F.col("doc_id"), F.col("content")))
+        ).withColumn("address", address)
         members = checkpoint(_bucket_members(nodes))
         filed = checkpoint(_filed_in_cells(nodes, members, cell_texts))
         buckets = members.join(filed.hint("merge"), "node").select("bucket", "node", "cell")
-        return cls(similarity, texts, rows, nodes, filed, checkpoint(buckets))
+        texts = texts.select(address.alias("address"), "text").dropDuplicates(["address"])
+        texts = texts.join(filed.hint("merge"), "address").drop("address")
+        return cls(similarity, rows, nodes, checkpoint(texts), checkpoint(buckets))
 
     def all_tiles(self) -> DataFrame:
         """Each cell with itself, and with every cell that it shares a bucket with."""
@@ -139,14 +141,11 @@ class _Candidates:
 
     def verify(self, tiles: DataFrame) -> DataFrame:
         """Send each tile the texts of its cells, and check them there."""
-        address = row_address(F.col("doc_id"), F.col("content")).alias("address")
-        texts = self.texts.select(address, "text").dropDuplicates(["address"])
-        cells = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("first", "second"))))
+        cell = F.explode(F.array_distinct(F.array("first", "second")))
+        sides = tiles.withColumn("tile", F.xxhash64("first", "second")).withColumn("cell", cell)
         similarity = self.similarity
         return checkpoint(
-            texts.join(self.filed.hint("merge"), "address")
-            .drop("address")
-            .join(cells.hint("merge"), "cell")
+            salted_join(sides, self.texts, "cell", spread_by="tile")
             .groupBy("first", "second")
             .applyInArrow(lambda tile: verify_tile(tile, similarity), VERIFIED)
         )
