@@ -116,8 +116,7 @@ class _Candidates:
 
     def all_tiles(self) -> DataFrame:
         """Each cell with itself, and with every cell that it shares a bucket with."""
-        cells = self.buckets.select("bucket", "cell").distinct()
-        return _tiles(cells.join(cells.toDF("bucket", "other").hint("merge"), "bucket"))
+        return self._tiles_around(self.buckets)
 
     def star_tiles(self) -> DataFrame:
         """Each cell with itself, and with the first cell of each of its buckets."""
@@ -127,7 +126,7 @@ class _Candidates:
         return _tiles(pairs.withColumn("other", F.explode(F.array("cell", "other"))))
 
     def tiles_between_classes(self, roots: DataFrame) -> DataFrame:
-        """The tiles that hold candidates of different classes, one outside its bucket's largest."""
+        """The tiles of the cells that hold a node outside the largest class of its bucket."""
         entries = checkpoint(
             self.buckets.join(roots.hint("merge"), "node", "left")
             .select("bucket", "cell", F.coalesce("root", "node").alias("root"))
@@ -136,8 +135,7 @@ class _Candidates:
         sizes = entries.groupBy("bucket", "root").count().groupBy("bucket")
         largest = sizes.agg(F.max(F.struct("count", "root")).root.alias("largest"))
         strays = salted_join(entries, largest, "bucket", spread_by="cell").where("root != largest")
-        others = entries.toDF("bucket", "other", "other_root").hint("merge")
-        return _tiles(strays.join(others, "bucket").where("root != other_root"))
+        return self._tiles_around(strays)
 
     def verify(self, tiles: DataFrame) -> DataFrame:
         """Send each tile the texts of its cells, and check them there."""
@@ -162,6 +160,11 @@ class _Candidates:
             .withColumn("leads", F.col("leader.content") == F.col("content"))
         )
 
+    def _tiles_around(self, members: DataFrame) -> DataFrame:
+        cells = checkpoint(members.select("bucket", "cell").distinct())
+        others = self.buckets.select("bucket", F.col("cell").alias("other")).distinct()
+        return _tiles(salted_join(cells, others, "bucket", spread_by="cell"))
+
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     band_count = similarity.banding.bands
