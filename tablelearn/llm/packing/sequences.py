@@ -1,37 +1,42 @@
 """Giving each piece its place in a sequence, and stringing the sequences together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.frames import box, unbox
 from tablelearn.llm.packing.patterns import Slots, plan_patterns, slots_of
 from tablelearn.operators.frames import local_frame
-from tablelearn.operators.groups import Groups
-from tablelearn.operators.ordering import numbered
+from tablelearn.operators.groups import lookup
 from tablelearn.session import checkpoint
 
 
-def pack_pieces(pieces: DataFrame, max_length: int = 1024, seed: int = 42) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
+def pack_pieces(pieces: DataFrame, max_length: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length``.
 
     One plan is made for the whole table from its histogram, which has at most ``max_length`` rows.
-    Pieces of one length take that length's places in a seeded order, so reruns agree; repeated
-    rows each get a place of their own. Offsets are gapless from 0. No rows give no rows.
+    Pieces of one length take that length's places partition by partition, so they need no global
+    sort. Repeated rows each get a place, and offsets are gapless from 0. No rows give no rows.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "piece")
-    rows = checkpoint(box(pieces, length=F.col("length").cast("long"), draw=draw))
+    marks = {"partition": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    rows = box(pieces, length=F.col("length").cast("long")).sortWithinPartitions("length")
+    rows = checkpoint(rows.withColumns(marks))
+    runs = rows.groupBy("length", "partition")
+    runs = checkpoint(runs.agg(F.count("*").alias("pieces"), F.min("number").alias("first")))
     fitting = F.when(F.col("length").between(1, max_length), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
+    histogram = dict(runs.groupBy(fitting).sum("pieces").collect())
     if None in histogram:
         raise ValueError(f"Every piece needs a length from 1 to {max_length}")
 
     schema = ", ".join(f"{name} long" for name in Slots._fields)
     slots = local_frame(rows.sparkSession, slots_of(plan_patterns(histogram, max_length)), schema)
-    ranked = numbered(rows, Groups(("length",), all_hot=True), ["draw"], "rank")
+    so_far = F.sum("pieces").over(Window.partitionBy("length").orderBy("partition"))
+    shift = (so_far - F.col("pieces") - F.col("first")).alias("shift")
     placed = (
-        ranked.join(F.broadcast(slots), "length")
-        .where("rank > first_rank AND rank <= end_rank")
-        .withColumn("place", F.col("rank") - 1 - F.col("first_rank"))
+        lookup(rows, runs.select("length", "partition", shift), ["length", "partition"])
+        .withColumn("rank", F.col("number") + F.col("shift"))
+        .join(F.broadcast(slots), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
         .withColumn("sequence_id", F.expr("first_sequence + place div per_sequence"))
         .withColumn("offset", F.expr("first_offset + place % per_sequence * length"))
     )
