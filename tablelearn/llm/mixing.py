@@ -14,8 +14,8 @@ from tablelearn.session import checkpoint
 # Adds a ``weight`` to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
-# A cut-off is found among 2^14 ranges of draws first, and then among the draws of one range.
-_RANGE_SHIFTS = (50, 0)
+# A source's cut-off is narrowed twice to one of 256 ranges of draws, and then to a single draw.
+_RANGE_SHIFTS = (56, 48, 0)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
