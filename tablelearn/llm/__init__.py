@@ -1,6 +1,6 @@
 """Preparing text for training language models: extraction, filters, deduplication and packing.
 
 Every operator counts each input row as one document, repeated rows included, and reads a null
-text as an empty one. A column that an operator adds replaces an input column of the same name;
-no other input column disturbs it. Nothing outside this package depends on it.
+text as an empty one. Ids are whole numbers. A column that an operator adds replaces an input column
+of the same name; no other input column disturbs it. Nothing outside this package depends on it.
 """

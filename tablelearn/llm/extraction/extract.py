@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.llm.extraction.scoring import Example, Weights, label, learn, main_text
 from tablelearn.llm.extraction.tokens import Kind, tokenize
 from tablelearn.llm.frames import bounded_sample, whole_text
-from tablelearn.llm.tasks import map_slices
-from tablelearn.session import ship_package
+from tablelearn.llm.tasks import map_slices, prepare_workers
 
 MAX_PAGES = 1000
 
@@ -22,7 +21,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     space is folded, and blocks are joined by line feeds. Of equal regions the first is taken.
     A null page, or one without words, gives an empty text. Nothing is shuffled.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     by_kind = np.array([weights[kind] for kind in Kind])
 
     @F.arrow_udf("string")
@@ -59,7 +58,7 @@ def self_labelled(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
     A page with exactly one ``article`` element has said what its main text is. Others get none.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def article_text(markup: pa.Array) -> pa.Array:

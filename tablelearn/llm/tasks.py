@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,14 @@ from tablelearn.session import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to Python tasks, and texts in slices unless the session sets a size."""
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(SLICE_BYTES))
 
 
 def text_slices(texts: pa.Array) -> list[slice]:
@@ -36,7 +44,7 @@ def map_partitions(
     df: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition's batches. It yields lists of the schema's columns."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
