@@ -79,18 +79,22 @@ def add_parts(
     """From ``((key, number), array)``, numbered below ``width``, what each key's sum leads to.
 
     While the parts are too many or too large to collect, a shuffle adds neighbouring ones, always
-    in the same order. A sum that is complete in a task is concluded there.
+    in the same order. A sum that is complete in a task is concluded there. The shuffle's files go
+    at once, since a fit makes thousands of passes.
     """
     tasks = parts.getNumPartitions()
     while width > 1 and (width > FAN_IN or width * n_bytes > COLLECTED_BYTES):
         tasks = min(tasks, math.ceil(max(width / FAN_IN, width * n_bytes / COLLECTED_BYTES)))
         width = math.ceil(width / FAN_IN)
         parts = parts.map(_to_parent).partitionBy(tasks).mapPartitions(_add_children)
-    if width > 1:
-        ordered = sorted(parts.collect(), key=lambda entry: entry[0][1])
-        sums = add_up({key: values} for (key, _), values in ordered)
-        return {key: conclude(key, values) for key, values in sums.items()}
-    return parts.map(lambda part: (part[0][0], conclude(part[0][0], part[1]))).collectAsMap()
+    if width == 1:
+        parts = parts.map(lambda part: (part[0][0], conclude(part[0][0], part[1])))
+    found = parts.collect()
+    parts.cleanShuffleDependencies()
+    if width == 1:
+        return dict(found)
+    sums = add_up({key: values} for (key, _), values in sorted(found, key=lambda part: part[0][1]))
+    return {key: conclude(key, values) for key, values in sums.items()}
 
 
 def keyed_tables(
