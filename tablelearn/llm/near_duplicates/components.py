@@ -1,39 +1,54 @@
 """Connected components of a graph that no task or machine has to hold."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.frames import salted_join
-from tablelearn.session import checkpoint
+from tablelearn.session import checkpoint, scratch_folder
+from tablelearn.sources.sinks import table_sink
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``(node, root)`` with ``root <= node``, each node's smallest connected node.
 
-    A node that is the smallest of its component has no row. In each pass a node takes its
-    smallest neighbour as parent, the edge to it skips to the grandparent, and every other edge
-    moves to the parents of its ends. Paths halve, so the passes are logarithmic in number.
+    A node that is the smallest of its component has no row. Paths halve with each pass, so the
+    passes are logarithmic in number.
+
+    The edges move between two written tables. A checkpoint would carry over Spark's estimate of
+    their size, which every join multiplies, until the number itself no longer fits in memory.
     """
     edges = edges.select("node", "root").where(F.col("node") != F.col("root"))
-    while True:
-        edges = checkpoint(edges.distinct())
-        if _are_stars(edges):
-            return edges
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        moved = salted_join(edges, parents, "node", spread_by="root")
-        moved = salted_join(
-            moved,
-            parents.toDF("root", "above_root"),
-            "root",
-            spread_by="node",
-            how="left",
-            sizes=edges.groupBy("root").count(),
-        )
-        one = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        other = F.coalesce("above_root", "root")
-        edges = moved.where(one != other).select(
-            F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-        )
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        for side in cycle(("even", "odd")):
+            edges = table_sink(edges.distinct(), f"{folder}/{side}")
+            if _are_stars(edges):
+                break
+            edges = _shortened(edges)
+        roots = checkpoint(edges)
+    return roots
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """The same components with shorter paths.
+
+    A node takes its smallest neighbour as parent. The edge to it skips to the grandparent, and
+    every other edge moves to the parents of its ends.
+    """
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    moved = salted_join(
+        salted_join(edges, parents, "node", spread_by="root"),
+        parents.toDF("root", "above_root"),
+        "root",
+        spread_by="node",
+        how="left",
+        sizes=edges.groupBy("root").count(),
+    )
+    one = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    other = F.coalesce("above_root", "root")
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    return moved.where(one != other).select(*ends)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -88,7 +88,7 @@ def test_the_banding_is_the_most_selective_that_reaches_the_recall(threshold, re
 
 
 def test_a_long_shuffled_path_is_one_component(spark):
-    path = random.Random(1).sample(range(100), 100)
-    edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(501, 500), (7, 7)]
+    path = random.Random(1).sample(range(5_000), 5_000)
+    edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(9_001, 9_000), (7, 7)]
     found = connected_components(local_frame(spark, edges, "node long, root long"))
-    assert rows_of(found) == [*((node, 0) for node in range(1, 100)), (501, 500)]
+    assert rows_of(found) == [*((node, 0) for node in range(1, 5_000)), (9_001, 9_000)]
