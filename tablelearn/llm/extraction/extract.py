@@ -9,6 +9,7 @@ from tablelearn.llm.extraction.scoring import Example, Weights, label, learn, ma
 from tablelearn.llm.extraction.tokens import Kind, tokenize
 from tablelearn.llm.frames import bounded_sample, whole_text
 from tablelearn.llm.tasks import map_slices, prepare_workers
+from tablelearn.session import checkpoint
 
 MAX_PAGES = 1000
 
@@ -67,4 +68,5 @@ def self_labelled(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         return pa.array(texts, pa.string())
 
     markup = pages.select(whole_text("html").alias("html"))
-    return bounded_sample(markup, max_pages, "html").withColumn("text", article_text("html"))
+    sample = checkpoint(bounded_sample(markup, max_pages, "html"))
+    return sample.withColumn("text", article_text("html"))
