@@ -17,6 +17,7 @@ from tablelearn.llm.frames import (
 )
 from tablelearn.llm.line_dedup.index import BYTES_PER_LINE, HashedLines, LineIndex, Shard, keys_of
 from tablelearn.llm.ragged import Ragged
+from tablelearn.llm.sieve import sift
 from tablelearn.llm.tasks import map_slices, text_slices
 from tablelearn.operators.groups import lookup
 from tablelearn.session import checkpoint
@@ -35,7 +36,8 @@ def drop_repeated_lines(
     documents, and all rows with the largest id keep the line; a null id is the smallest.
 
     An index of up to ``broadcast_bytes`` is sent to the documents, which are then not shuffled.
-    A larger one stays where it is, and the probes are sent to its shards.
+    A larger one stays where it is, and the probes are sent to its shards. Documents that a Bloom
+    filter then shows to lose no line are not shuffled either.
     """
     index = index or LineIndex.build(docs)
     rows = box(docs, doc_id=plain_id(), text=whole_text())
@@ -114,6 +116,8 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
         for side, replica in ((probes, one_replica), (index.shards, every_replica))
     )
     hits = asked.cogroup(answering).applyInArrow(probe, "address binary, number int")
-    dropped = hits.groupBy("address").agg(F.collect_set("number").alias("dropped"))
-    joined = rows.join(dropped.hint("merge"), "address", "left")
+    dropped = checkpoint(hits.groupBy("address").agg(F.collect_set("number").alias("dropped")))
+    suspects, untouched = sift(rows, dropped, "address")
+    joined = suspects.join(dropped.hint("merge"), "address", "left")
+    joined = joined.unionByName(untouched, allowMissingColumns=True)
     return joined.withColumn("dropped", F.coalesce("dropped", F.array()))
