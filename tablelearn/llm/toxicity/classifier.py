@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.frames import bounded_sample, box, unbox, whole_text
+from tablelearn.llm.near_duplicates import Similarity
 from tablelearn.llm.ragged import Ragged
 from tablelearn.llm.tasks import map_slices, text_slices
 from tablelearn.llm.toxicity.kneser_ney import UNKNOWN, ClassModels, Counts, next_order_keys
@@ -77,10 +78,13 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-        A sample of at most ``max_labelled`` ids is used, and copies of a text count once. An id
-        with both labels is toxic. Each order lists its ``max_ngrams`` most frequent n-grams of
-        ``min_documents`` or more, which bounds the model; the others count through the backoff.
-        Without words of both classes nothing can be learned, and every text scores 0.
+        A sample of at most ``max_labelled`` ids is used. An id with both labels is toxic. Copies
+        of a text count once, and so do most near copies: a much reposted rant would otherwise make
+        all its harmless words look toxic.
+
+        Each order lists its ``max_ngrams`` most frequent n-grams of ``min_documents`` or more,
+        which bounds the model; the others count through the backoff. Without words of both classes
+        nothing can be learned, and every text scores 0.
         """
         with cached(_examples(docs, labels, max_labelled)) as examples:
             totals = _symbol_totals(examples)
@@ -122,12 +126,20 @@ def symbols_of(texts: pa.Array) -> Ragged:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """Labelled texts, one of those in a class that agree in the least hash of their n-grams."""
+
+    def sketch(batch: pa.RecordBatch) -> list:
+        ngrams = Similarity().ngrams(batch["text"])
+        least = np.minimum.reduceat(ngrams.values, ngrams.offsets[:-1])
+        return [batch["text"], batch["toxic"], least.view(np.int64)]
+
     toxic = F.col("toxic").cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
     by_id = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     sample = F.broadcast(bounded_sample(by_id, max_labelled, "doc_id"))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(sample, "doc_id").select("text", "toxic").distinct()
+    texts = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
+    sketched = map_slices(texts, sketch, "text string, toxic int, sketch long")
+    return sketched.groupBy("sketch", "toxic").agg(F.max("text").alias("text")).drop("sketch")
 
 
 def _symbol_totals(examples: DataFrame) -> np.ndarray:

@@ -91,6 +91,14 @@ def test_classes_that_do_not_differ_both_get_the_textbook_bigram_model(spark):
         assert column == pytest.approx([probability(*pair) for pair in zip(words, words[1:])])
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    topic = [f"t{n}" for n in range(400)]
+    rows = [(n, sprinkled(n, HARMLESS if n % 5 else INSULTS), int(n % 5 == 0)) for n in range(300)]
+    reposts = [(1_000 + n, " ".join([*INSULTS, *topic, f"r{n}"]), 1) for n in range(40)]
+    texts = [" ".join(topic[:120]), sprinkled(900, INSULTS)]
+    assert predictions(spark, fit(spark, rows + reposts), texts) == [0, 1]
+
+
 def test_the_model_is_bounded(spark):
     rows = [(n, prose(n, 200), n % 2) for n in range(40)]
     models = fit(spark, rows, max_ngrams=50).models.value
