@@ -27,6 +27,7 @@ from tablelearn.llm.near_duplicates.components import connected_components
 from tablelearn.llm.near_duplicates.minhash import Similarity
 from tablelearn.llm.near_duplicates.verify import VERIFIED, verify_tile
 from tablelearn.llm.ragged import Ragged
+from tablelearn.llm.sieve import sift
 from tablelearn.llm.tasks import map_slices
 from tablelearn.session import checkpoint
 
@@ -68,7 +69,8 @@ def drop_near_duplicates(
 
     Links inside a known class are not needed here. Each cell is first checked against one cell of
     each of its buckets, and then only against cells that are still in another class, so the work
-    on a large group of near copies grows in step with the group.
+    on a large group of near copies grows in step with the group. Rows that a Bloom filter shows
+    to be kept are not shuffled.
     """
     candidates = _Candidates.find(docs, similarity, cell_texts)
     first_tiles = checkpoint(candidates.star_tiles())
@@ -76,9 +78,15 @@ def drop_near_duplicates(
     open_tiles = checkpoint(candidates.tiles_between_classes(roots).exceptAll(first_tiles))
     if not open_tiles.isEmpty():
         roots = connected_components(roots.union(candidates.verify(open_tiles)[roots.columns]))
-    keepers = candidates.classes(roots).where("leads").select("address")
-    rows = box(docs, address=row_address(plain_id(), content_address(whole_text())))
-    return unbox(rows.dropDuplicates(["address"]).join(keepers.hint("merge"), "address", "semi"))
+    keepers = checkpoint(candidates.classes(roots).where("leads").select("doc_id", "address"))
+
+    before, after = (side.groupBy("doc_id").count() for side in (candidates.rows, keepers))
+    losing = checkpoint(before.join(after.hint("merge"), ["doc_id", "count"], "anti"))
+    suspects, untouched = sift(box(docs, doc_id=plain_id()), losing, "doc_id")
+    address = row_address(F.col("doc_id"), content_address(whole_text("row.text")))
+    suspects = suspects.withColumn("address", address).dropDuplicates(["address"])
+    kept = suspects.join(keepers.select("address").hint("merge"), "address", "semi")
+    return unbox(untouched).union(unbox(kept))
 
 
 @dataclass(frozen=True)
@@ -94,8 +102,8 @@ class _Candidates:
     @classmethod
     def find(cls, docs: DataFrame, similarity: Similarity, cell_texts: int) -> "_Candidates":
         texts = docs.select(plain_id().alias("doc_id"), whole_text().alias("text"))
-        texts = texts.withColumn("content", content_address(F.col("text")))
-        rows = checkpoint(_signed(texts, similarity))
+        content = content_address(F.col("text"))
+        rows = checkpoint(_signed(texts.withColumn("content", content), similarity))
         address = row_address(F.col("doc_id"), F.col("content"))
         nodes = checkpoint(
             rows.groupBy("content")
@@ -110,8 +118,9 @@ class _Candidates:
         members = checkpoint(_bucket_members(nodes))
         filed = checkpoint(_filed_in_cells(nodes, members, cell_texts))
         buckets = members.join(filed.hint("merge"), "node").select("bucket", "node", "cell")
+        texts = sift(texts, filed, "doc_id").suspects.withColumn("content", content)
         texts = texts.select(address.alias("address"), "text").dropDuplicates(["address"])
-        texts = texts.join(filed.hint("merge"), "address").drop("address")
+        texts = texts.join(filed.drop("doc_id").hint("merge"), "address").drop("address")
         return cls(similarity, rows, nodes, checkpoint(texts), checkpoint(buckets))
 
     def all_tiles(self) -> DataFrame:
@@ -194,7 +203,7 @@ def _filed_in_cells(nodes: DataFrame, members: DataFrame, cell_texts: int) -> Da
     pivots = homes.groupBy("pivot").agg(F.ceil(load).alias("cells"))
     cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.col("cells")))
     return salted_join(homes, pivots, "pivot", spread_by="node").select(
-        "node", "address", "copies", "bands", cell.alias("cell")
+        "node", "doc_id", "address", "copies", "bands", cell.alias("cell")
     )
 
 
