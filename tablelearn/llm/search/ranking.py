@@ -19,9 +19,12 @@ from tablelearn.session import checkpoint, new_folder
 
 HITS = "query_id long, rank int, doc_id long, score double"
 
-# A task carries each query's threshold from shard to shard, over about so many shards at most.
+# A task carries each query's threshold from shard to shard, over about so many shards.
 SHARDS_PER_TASK = 32
 
+# Queries whose short lists are fetched from a shard together.
+QUERIES_AT_ONCE = 32
+
 
 class _Corpus(NamedTuple):
     documents: int
@@ -59,6 +62,11 @@ def search(
     return spark.read.schema(HITS).parquet(folder)
 
 
+def search_tasks(shards: int, cores: int) -> int:
+    """Whole waves of tasks: they are long, so a last wave of a few would leave most cores idle."""
+    return cores * max(round(shards / (cores * SHARDS_PER_TASK)), 1)
+
+
 def _distinct_terms(queries: DataFrame) -> DataFrame:
     def terms(batch: pa.RecordBatch) -> list:
         counted = TermCounts.of(batch["text"])
@@ -73,8 +81,7 @@ def _answer_block(
     index: SearchIndex, block: pa.Table, corpus: _Corpus, k: int, bm25: BM25, folder: str
 ) -> None:
     context = index.shards.sparkSession.sparkContext
-    tasks = max(context.defaultParallelism, corpus.shards // SHARDS_PER_TASK)
-    shards = index.shards.coalesce(tasks)
+    shards = index.shards.coalesce(search_tasks(corpus.shards, context.defaultParallelism))
     hashes = Ragged.from_arrow(block["terms"].combine_chunks())
     vocabulary, places = np.unique(hashes.values.view(np.uint64), return_inverse=True)
     idf = bm25.idf(_document_frequencies(shards, vocabulary), corpus.documents)
@@ -113,9 +120,11 @@ def _search_shard(
     weights, place_in_shard = np.zeros(len(shard.terms)), np.full(len(vocabulary), -1)
     weights[held], place_in_shard[asked] = idf[asked], held
     searcher = Searcher(shard, bm25.gains(shard, weights, corpus.tokens / corpus.documents))
-    for query, top in enumerate(tops):
-        places = place_in_shard[terms[query]]
-        searcher.search(places[places >= 0], top)
+    for first in range(0, len(tops), QUERIES_AT_ONCE):
+        offsets = terms.offsets[first : first + QUERIES_AT_ONCE + 1]
+        places = place_in_shard[terms.values[offsets[0] : offsets[-1]]]
+        batch = Ragged(places, offsets - offsets[0])
+        searcher.search_batch(batch, tops[first : first + QUERIES_AT_ONCE])
 
 
 def _document_frequencies(shards: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

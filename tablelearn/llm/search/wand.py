@@ -1,13 +1,13 @@
-"""Block-max WAND (Ding and Suel, 2011) over one shard.
-
-The cursors of a query are split as in WAND. The *tail* is a set of lists whose upper bounds sum to
-less than the threshold, so that no document can enter the top k through them alone; they are never
-read through. The *lead* lists propose the documents. One becomes a pivot if the tail's upper bounds
-could lift it to the threshold, and is scored only if the tail's maxima in its own block still can.
-The threshold rises as pivots are scored. Each test is made for a whole array of documents at once,
-since moving one cursor at a time would spend all the time in the interpreter.
+"""Block-max WAND (Ding and Suel, 2011) over one shard, with blocks of varying size.
+
+A query's short lists *lead*: they are read whole. Its long lists are the *tail*, and are never read
+through. A document becomes a pivot if the tail's upper bounds could lift it to the threshold, and
+is scored only if the tail's maxima in its own block still can. The threshold rises as pivots are
+scored. Each test is made for a whole array of documents at once, since moving one cursor at a time
+would spend all the time in the interpreter.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +16,24 @@ import pyarrow as pa
 from tablelearn.llm.ragged import Ragged
 from tablelearn.llm.search.index import Shard
 
-BLOCK_DOCS = 32
+# Documents share a block up to about this many times the shard's mean length. A block of many more
+# words would hold most terms of a long query, and could never be skipped.
+BLOCK_LENGTH = 1.0
+
+# Lists that hold this share of a shard get block maxima and direct access, the longest first and
+# up to so many bytes of maxima. Skipping shorter ones costs more than reading them.
+LONG_LIST_SHARE = 1 / 64
+MAXIMA_BYTES = 48 << 20
+
+# Block maxima are rounded up to so few levels that those of several lists add up within a byte.
+LISTS_PER_BYTE = 4
+LEVELS = 255 // LISTS_PER_BYTE
 
-# Lists that hold this share of a shard get blocks and direct access. Skipping shorter ones costs
-# more than reading them, so they always lead.
-LONG_LIST_SHARE = 1 / 8
+# Below this share of all documents, the pivots' maxima are picked out instead of adding whole rows.
+FEW_PIVOTS = 1 / 64
 
-# The share of the threshold that the tail's bounds may fill. Any share up to 1 is exact; near 1,
-# nearly every document of a lead list becomes a pivot.
-TAIL_SHARE = 0.4
+# Documents are scored in growing batches of up to this many, the most promising first.
+SCORED_AT_ONCE = 256
 
 # Gains are whole multiples of this, so their sums are exact and equal texts tie in any shard.
 GAIN_STEP = 2.0**-30
@@ -76,73 +85,137 @@ class TopK:
             self.scores, self.doc_ids = scores[best], doc_ids[best]
 
 
+class LongLists:
+    """A shard's longest posting lists, known by their ``rank``: their bounds, and direct access."""
+
+    def __init__(self, shard: Shard, gains: np.ndarray, block_of: np.ndarray) -> None:
+        blocks, lengths = block_of[-1] + 1, shard.list_lengths
+        long = np.flatnonzero(lengths >= LONG_LIST_SHARE * len(block_of))
+        long = np.sort(long[np.argsort(-lengths[long])[: MAXIMA_BYTES // blocks]])
+        self.rank = np.full(len(lengths), -1, np.int32)
+        self.rank[long] = np.arange(len(long))
+        posted = np.repeat(self.rank >= 0, lengths)
+        docs, gains = shard.posted_docs[posted], gains[posted]
+        ranks, in_block = np.repeat(np.arange(len(long)), lengths[long]), block_of[docs]
+
+        self.upper_bounds = _largest(gains, ranks, len(long))
+        steps = np.floor(_largest(gains, in_block, blocks) / (LEVELS * GAIN_STEP)) + 1
+        self._units = steps * GAIN_STEP
+        levels = np.ceil(gains / self._units[in_block]).astype(np.uint8)
+        maxima = _largest(levels, ranks * blocks + in_block, (len(long) + 1) * blocks)
+        self._maxima, self._blanks = maxima.reshape(-1, blocks), np.full(LISTS_PER_BYTE, len(long))
+
+        # One bit per list and document. The set bits up to a posting's own give its place.
+        self._words_per_list = -(-len(block_of) // 64)
+        self._bits = np.zeros(len(long) * self._words_per_list, np.uint64)
+        np.add.at(self._bits, ranks * self._words_per_list + (docs >> 6), _bit_of(docs))
+        counts = np.bitwise_count(self._bits)
+        self._before = np.cumsum(counts, dtype=np.int32) - counts
+        self._gains = np.append(gains, 0.0)
+
+    def block_bounds(self, ranks: np.ndarray, blocks: np.ndarray | None = None) -> np.ndarray:
+        """The most that these lists add to a document, in the given blocks or in all."""
+        if blocks is not None:
+            return self._maxima[ranks[:, None], blocks].sum(axis=0) * self._units[blocks]
+        ranks = np.concatenate((ranks, self._blanks[len(ranks) % LISTS_PER_BYTE :]))
+        rows, *others = self._maxima.take(ranks.reshape(LISTS_PER_BYTE, -1), axis=0)
+        for other in others:
+            rows += other
+        return np.add.reduce(rows, dtype=np.min_scalar_type(LEVELS * len(ranks))) * self._units
+
+    def look_up(self, ranks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What these lists add to each of the documents."""
+        words = ranks * self._words_per_list + (docs >> 6)[:, None]
+        bits, own = self._bits.take(words), _bit_of(docs)[:, None]
+        places = self._before.take(words) + np.bitwise_count(bits & (own - 1))
+        return self._gains.take(np.where(bits & own, places, -1)).sum(axis=1)
+
+
 class Searcher:
     """A shard with the gains and bounds that the statistics of the whole corpus give it."""
 
     def __init__(self, shard: Shard, gains: np.ndarray) -> None:
         self.doc_ids = shard.doc_ids
         docs = Ragged.from_lengths(shard.posted_docs, shard.list_lengths)
-        gains = Ragged(gains, docs.offsets)
-        self.lists = pa.record_batch([docs.to_binary(), gains.to_binary()], ["docs", "gains"])
-
-        long = np.flatnonzero(shard.list_lengths >= LONG_LIST_SHARE * len(shard.doc_ids))
-        bounds = np.array([gains[term].max() for term in long])
-        self.long_terms, self.upper_bounds = long[np.argsort(bounds)], np.sort(bounds)
-        self.long_rank = np.full(len(shard.terms), -1, np.int32)
-        self.long_rank[self.long_terms] = np.arange(len(long))
-
-        blocks = -(-len(shard.doc_ids) // BLOCK_DOCS)
-        self.long_gains = np.zeros((blocks * BLOCK_DOCS, len(long)))
-        for rank, term in enumerate(self.long_terms):
-            self.long_gains[docs[term], rank] = gains[term]
-        in_blocks = self.long_gains.reshape(blocks, BLOCK_DOCS, len(long))
-        self.block_maxima = np.ascontiguousarray(in_blocks.max(axis=1).T)
+        cells = [docs.to_binary(), Ragged(gains, docs.offsets).to_binary()]
+        self.lists = pa.record_batch(cells, ["docs", "gains"])
+        sizes = _block_sizes(shard.doc_lengths)
+        self.block_of = np.repeat(np.arange(len(sizes)), sizes)
+        self.long = LongLists(shard, gains, self.block_of)
 
     def search(self, terms: np.ndarray, top: TopK) -> int:
         """Offer ``top`` every document that could enter it, and say how many were fully scored.
 
         ``terms`` are places in the shard's list of terms.
         """
-        ranks = self.long_rank[terms]
-        long = np.sort(ranks[ranks >= 0])
-        partial = np.zeros(len(self.doc_ids))
-        self._read(terms[ranks < 0], partial)
-        threshold = max(top.threshold, self._first_threshold(partial, long, top))
-
-        reach = np.cumsum(self.upper_bounds[long])
-        tail = long[: reach.searchsorted(TAIL_SHARE * threshold)]
-        self._read(self.long_terms[long[len(tail) :]], partial)
-
-        pivots = np.flatnonzero(partial >= threshold - self.upper_bounds[tail].sum())
-        bounds = partial[pivots] + self.block_maxima[tail].sum(axis=0)[pivots // BLOCK_DOCS]
-        scored, batch = 0, 4 * top.k
+        return self.search_batch(Ragged.from_lengths(terms, [len(terms)]), [top])
+
+    def search_batch(self, terms: Ragged, tops: Sequence[TopK]) -> int:
+        """``search`` for a few queries, fetching all their lists at once. Absent terms are -1."""
+        held = _where(terms, terms.values >= 0)
+        ranks = self.long.rank.take(held.values)
+        tails, leads = _where(Ragged(ranks, held.offsets), ranks >= 0), _where(held, ranks < 0)
+        docs, gains = self.lists.take(leads.values).columns
+        docs, gains = _joined(docs, "<i4", leads.offsets), _joined(gains, "<f8", leads.offsets)
+        return sum(self._search(docs[n], gains[n], tails[n], top) for n, top in enumerate(tops))
+
+    def _search(self, led: np.ndarray, gains: np.ndarray, tail: np.ndarray, top: TopK) -> int:
+        """Search one query, given the documents and gains in its lead lists."""
+        threshold, partial = top.threshold, np.zeros(len(self.doc_ids))
+        np.add.at(partial, led, gains)
+        pivots, bounds = self._pivots(partial, tail, threshold)
+        scored, batch = 0, 2 * top.k
         while (hopeful := bounds >= threshold).any():
             pivots, bounds = pivots[hopeful], bounds[hopeful]
-            best = np.argpartition(-bounds, min(batch, len(bounds)) - 1)[:batch]
+            best = np.argpartition(-bounds, batch)[:batch] if len(bounds) > batch else slice(None)
             docs = pivots[best]
-            top.offer(partial[docs] + self._look_up(docs, tail), self.doc_ids[docs])
-            threshold = max(threshold, top.threshold)
-            bounds[best] = 0
-            scored, batch = scored + len(docs), 4 * batch
+            top.offer(partial[docs] + self.long.look_up(tail, docs), self.doc_ids[docs])
+            threshold, bounds[best] = top.threshold, 0
+            scored, batch = scored + len(docs), min(2 * batch, max(batch, SCORED_AT_ONCE))
         return scored
 
-    def _first_threshold(self, partial: np.ndarray, long: np.ndarray, top: TopK) -> float:
-        """While the top k is not full, a score that k documents of this shard do reach."""
-        if len(top.scores) == top.k or len(partial) < top.k:
-            return 0.0
-        docs = np.argpartition(partial, -top.k)[-top.k :]
-        return (partial[docs] + self._look_up(docs, long)).min()
+    def _pivots(
+        self, partial: np.ndarray, tail: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that the tail could lift to the threshold, and bounds of their scores."""
+        is_pivot = partial >= threshold - self.long.upper_bounds.take(tail).sum()
+        if np.count_nonzero(is_pivot) < FEW_PIVOTS * len(partial):
+            pivots = np.flatnonzero(is_pivot)
+            return pivots, partial[pivots] + self.long.block_bounds(tail, self.block_of[pivots])
+        bounds = self.long.block_bounds(tail).take(self.block_of)
+        bounds += partial
+        pivots = np.flatnonzero(bounds >= threshold)
+        return pivots, bounds[pivots]
+
+
+def _block_sizes(doc_lengths: np.ndarray) -> np.ndarray:
+    """How many documents each block holds, given their descending lengths."""
+    fitting = BLOCK_LENGTH * doc_lengths.mean() // np.maximum(doc_lengths, 1)
+    fitting, sizes, start = np.maximum(fitting, 1).astype(int).tolist(), [], 0
+    while start < len(fitting):
+        sizes.append(min(fitting[start], len(fitting) - start))
+        start += sizes[-1]
+    return np.array(sizes)
+
+
+def _largest(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    largest = np.zeros(size, values.dtype)
+    np.maximum.at(largest, places, values)
+    return largest
+
+
+def _bit_of(docs: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (docs & 63).astype(np.uint64)
 
-    def _read(self, terms: np.ndarray, scores: np.ndarray) -> None:
-        """Add the whole posting lists of these terms to the scores."""
-        if len(terms):
-            docs, gains = self.lists.take(terms).columns
-            np.add.at(scores, _contents(docs, "<i4"), _contents(gains, "<f8"))
 
-    def _look_up(self, docs: np.ndarray, long: np.ndarray) -> np.ndarray:
-        """What these long lists add to each of the documents."""
-        return self.long_gains.take(docs[:, None] * len(self.long_terms) + long).sum(axis=1)
+def _where(rows: Ragged, kept: np.ndarray) -> Ragged:
+    places = np.flatnonzero(kept)
+    return Ragged(rows.values.take(places), places.searchsorted(rows.offsets))
 
 
-def _contents(cells: pa.Array, element_type: str) -> np.ndarray:
-    return np.frombuffer(cells.buffers()[2][: cells.total_values_length], element_type)
+def _joined(cells: pa.Array, element_type: str, offsets: np.ndarray) -> Ragged:
+    """One row of the elements in the cells between each two offsets."""
+    _, starts, content = cells.buffers()
+    starts = np.frombuffer(starts, np.int64)[offsets]
+    values = np.frombuffer(content[: starts[-1]], element_type)
+    return Ragged(values, starts // values.itemsize)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 import regex
 
 from tablelearn.llm.queries import DOCUMENTS, related_documents
-from tablelearn.llm.search import BM25, SearchIndex, search
+from tablelearn.llm.search import BM25, SearchIndex, search, wand
 from tablelearn.llm.search.index import TermCounts, invert
+from tablelearn.llm.search.ranking import search_tasks
 from tablelearn.llm.search.wand import Searcher, TopK
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -88,3 +90,37 @@ def test_every_fiftieth_document_is_searched_among_all(spark, usual_tables):
     docs = DOCUMENTS.load(spark, usual_tables).select("doc_id", "text").collect()
     expected = exhaustive(docs, [row for row in docs if row.doc_id % 50 == 0], 10)
     assert_same_hits(related_documents(spark, usual_tables).collect(), expected)
+
+
+def made_up_shard():
+    texts = pa.array([prose(n, 20 + n % 300) for n in range(2_000)])
+    shard = invert(np.arange(len(texts)), [counted := TermCounts.of(texts)])
+    idf = BM25().idf(shard.list_lengths, len(texts))
+    queries = [shard.terms.searchsorted(counted.vocabulary[counted.terms[n]]) for n in range(300)]
+    return shard, BM25().gains(shard, idf, shard.doc_lengths.mean()), queries
+
+
+def test_a_long_query_reads_few_of_its_postings():
+    shard, gains, (*_, terms) = made_up_shard()
+    searcher, read = Searcher(shard, gains), []
+    lists = searcher.lists
+    searcher.lists = SimpleNamespace(take=lambda asked: read.extend(asked) or lists.take(asked))
+    searcher.search(terms, TopK(10))
+    assert shard.list_lengths[read].sum() < shard.list_lengths[terms].sum() / 50
+
+
+@pytest.mark.parametrize("maxima_bytes", [0, 50_000, 1 << 30])
+def test_rounded_block_maxima_lose_no_hit(monkeypatch, maxima_bytes):
+    monkeypatch.setattr(wand, "MAXIMA_BYTES", maxima_bytes)
+    shard, gains, queries = made_up_shard()
+    searcher = Searcher(shard, gains)
+    for terms in queries:
+        asked = np.repeat(np.isin(np.arange(len(shard.terms)), terms), shard.list_lengths)
+        scores = np.bincount(shard.posted_docs, gains * asked)
+        searcher.search(terms, top := TopK(3))
+        searcher.search(terms, top)
+        assert top.scores.tolist() == np.sort(scores.repeat(2))[:-4:-1].tolist()
+
+
+def test_search_tasks_come_in_whole_waves():
+    assert [search_tasks(shards, 12) for shards in (1, 450, 1_200)] == [12, 12, 36]
