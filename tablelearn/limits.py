@@ -4,6 +4,7 @@ Past a limit an operator takes a more widely distributed route to the same resul
 drops rows. Each can be set on the session under its key.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ class Limit:
 # Rows of one key that a single task may sort or hold. Larger groups are hot, and are split.
 GROUP_ROWS = Limit("spark.tablelearn.groupRows", 500_000)
 
+# Rows of all keys together that one task should sort or aggregate. More rows get more tasks.
+TASK_ROWS = Limit("spark.tablelearn.taskRows", 500_000)
+
 # Rows in one block, the piece into which hot groups and training sets are cut.
 BLOCK_ROWS = Limit("spark.tablelearn.blockRows", 131_072)
 
@@ -44,3 +48,9 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost lies in computing, which its size in bytes does not show."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The fewest tasks, in whole waves over all cores, that get at most ``TASK_ROWS`` rows each."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / (cores * TASK_ROWS.of(spark))), 1)

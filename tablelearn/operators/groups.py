@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.limits import BROADCAST_ROWS, GROUP_ROWS
+from tablelearn.limits import BROADCAST_ROWS, GROUP_ROWS, TASK_ROWS, tasks_for
 from tablelearn.operators.frames import join_on, local_frame
 from tablelearn.session import checkpoint
 
@@ -21,7 +21,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping columns, and which of their groups are hot.
+    """Grouping columns, which of their groups are hot, and the rows of each kind (0 if unknown).
 
     Operators that take ``by`` measure their input when given column names. Passing groups that
     were measured on the raw table saves computing a costly input twice; any frame with at least
@@ -31,6 +31,8 @@ class Groups:
     keys: tuple[str, ...]
     hot_keys: DataFrame | None = None
     all_hot: bool = False
+    n_ordinary: int = 0
+    n_hot: int = 0
 
     @classmethod
     def measure(cls, df: DataFrame, by: By) -> Groups:
@@ -47,11 +49,17 @@ class Groups:
             return cls(keys, all_hot=True)
         spark = sizes.sparkSession
         bound = BROADCAST_ROWS.of(spark)
-        hot = sizes.where(F.col(rows) > GROUP_ROWS.of(spark)).select(*keys)
-        found = hot.take(bound + 1)
+        hot_key = F.when(F.col(rows) > GROUP_ROWS.of(spark), F.struct(*keys))
+        totals = sizes.groupBy(hot_key).agg(F.sum(rows)).take(bound + 2)
+        found = [key for key, _ in totals if key is not None]
         if len(found) > bound:
-            return cls(keys, all_hot=True)
-        return cls(keys, local_frame(spark, found, hot.schema) if found else None)
+            return cls(keys, all_hot=True, n_hot=sizes.agg(F.sum(rows)).first()[0])
+        return cls(
+            keys,
+            local_frame(spark, found, sizes.select(*keys).schema) if found else None,
+            n_ordinary=sum(n for key, n in totals if key is None),
+            n_hot=sum(n for key, n in totals if key is not None),
+        )
 
     @classmethod
     def at_most(cls, spark: SparkSession, keys: Sequence[str], rows: int) -> Groups:
@@ -79,6 +87,16 @@ class Groups:
 By = Sequence[str] | Groups
 
 
+def spread(df: DataFrame, rows: int, *keys: str | Column, by_range: bool = False) -> DataFrame:
+    """Shuffle about so many rows by their keys, into more partitions the more they are.
+
+    Spark sizes partitions by their compressed bytes, and a regular series takes many times that in
+    a sort or an aggregate. Only rows that would fit one task are left to it.
+    """
+    spark, shuffle = df.sparkSession, df.repartitionByRange if by_range else df.repartition
+    return shuffle(tasks_for(spark, rows), *keys) if rows > TASK_ROWS.of(spark) else shuffle(*keys)
+
+
 def lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnLike, column
 from tablelearn.limits import BLOCK_ROWS, task_count
-from tablelearn.operators.groups import By, Groups, Step, lookup
+from tablelearn.operators.groups import By, Groups, Step, lookup, spread
 from tablelearn.session import checkpoint
 
 Order = Sequence[ColumnLike]
@@ -38,10 +38,11 @@ def numbered(
 
     def ordinary(rows: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*groups.keys).orderBy(*order))
-        return condense(rows.repartition(*groups.keys)).withColumn(name, position.cast("long"))
+        rows = condense(spread(rows, groups.n_ordinary, *groups.keys))
+        return rows.withColumn(name, position.cast("long"))
 
     def hot(rows: DataFrame) -> DataFrame:
-        chunks = _chunked(condense(rows), groups.keys, order)
+        chunks = _chunked(condense(rows), groups, order)
         piece = ["_table", *groups.keys, "_chunk"]
         sizes = chunks.groupBy(*piece).agg(
             F.count("*").alias("_size"), F.min("_place").alias("_first")
@@ -66,7 +67,7 @@ def running_totals(df: DataFrame, by: By, order: Order, totals: Mapping[str, str
         return rows.withColumns({name: F.sum(of).over(so_far) for name, of in totals.items()})
 
     def hot(rows: DataFrame) -> DataFrame:
-        chunks = _chunked(rows, groups.keys, order)
+        chunks = _chunked(rows, groups, order)
         piece = ["_table", *groups.keys, "_chunk"]
         carry = {name: f"_carry_{name}" for name in totals}
         carried = (
@@ -102,16 +103,19 @@ def trailing_windows(
     def ordinary(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*groups.keys).orderBy(*order)
         seq = F.row_number().over(window).cast("long")
-        return condense(rows.repartition(*groups.keys)).withColumns({"seq": seq, **columns(window)})
+        rows = condense(spread(rows, groups.n_ordinary, *groups.keys))
+        return rows.withColumns({"seq": seq, **columns(window)})
 
     def hot(rows: DataFrame) -> DataFrame:
         block_rows = max(BLOCK_ROWS.of(df.sparkSession), lookback)
         own_block = F.expr(f"(seq - 1) div {block_rows}")
         last_block_fed = F.expr(f"(seq - 1 + {lookback}) div {block_rows}")
         window = Window.partitionBy(*groups.keys, "_block").orderBy("seq")
+        all_hot = Groups(groups.keys, all_hot=True, n_hot=groups.n_hot)
+        rows = numbered(rows, all_hot, order, condense=condense)
+        fed = rows.withColumn("_block", F.explode(F.sequence(own_block, last_block_fed)))
         return (
-            numbered(rows, Groups(groups.keys, all_hot=True), order, condense=condense)
-            .withColumn("_block", F.explode(F.sequence(own_block, last_block_fed)))
+            spread(fed, groups.n_hot, *groups.keys, "_block")
             .withColumns(dict(columns(window)))
             .where(F.col("_block") == own_block)
             .drop("_block")
@@ -132,7 +136,7 @@ def sort_by_time(
     return numbered(df, by, time_order(time, *tiebreak), name)
 
 
-def _chunked(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _chunked(df: DataFrame, groups: Groups, order: Order) -> DataFrame:
     """Sort rows into ascending ``_chunk``s, within which ``_place`` counts up by one.
 
     Rows that tie are told apart by the partition they come from, so that even copies of one row
@@ -140,8 +144,8 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     ``_table`` gives a table without keys something to group by.
     """
     by_origin = df.withColumn("_chunk", F.spark_partition_id())
-    ranged = by_origin.repartitionByRange(*keys, *order, "_chunk")
-    ranged = ranged.sortWithinPartitions(*keys, *order)
+    ranged = spread(by_origin, groups.n_hot, *groups.keys, *order, "_chunk", by_range=True)
+    ranged = ranged.sortWithinPartitions(*groups.keys, *order)
     marks = (F.lit(0), F.spark_partition_id(), F.monotonically_increasing_id())
     return checkpoint(ranged.withColumns(dict(zip(_CHUNK_COLUMNS, marks))))
 

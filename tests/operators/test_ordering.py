@@ -91,3 +91,13 @@ def test_the_first_48_rows_have_no_features(spark, length, expected):
 def test_a_day_of_history_costs_the_horizon_its_first_day(spark):
     month, cutoff = hourly(spark, [1.0] * 768), START + timedelta(days=1)
     assert series.horizon_features(month, "time", "load", cutoff).count() == 720
+
+
+@pytest.mark.parametrize("group_rows", [10**6, 100])
+def test_a_task_sorts_a_bounded_number_of_rows_however_many_there_are(spark, group_rows):
+    n = 4_000 * spark.sparkContext.defaultParallelism
+    df = spark.range(n).withColumn("key", F.col("id") % (n // 125))
+    with limits(spark, task_rows=1_000, group_rows=group_rows):
+        for rows in numbered(df, ["key"], ["id"]), series.lag_features(df, "id", "id", ["key"]):
+            sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == n and max(sizes) < 3_000
