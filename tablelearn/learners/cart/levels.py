@@ -27,7 +27,7 @@ from tablelearn.learners.cart.lists import (
     entries_of,
 )
 from tablelearn.learners.cart.rules import Rules
-from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, task_count
+from tablelearn.limits import BLOCK_ROWS, BROADCAST_ROWS, task_count, tasks_for
 
 # Stretches times open leaves that a level may tally. More trees than that allows take turns.
 TALLIES_AT_ONCE = 4_000_000
@@ -61,8 +61,10 @@ def grow(
     if not sizes:
         return {}
     trees = sorted((tree, at) for at, rules in enumerate(variants) for tree in range(rules.n_trees))
-    work = sum(sizes.values()) * width * len(trees)
-    tasks = min(math.ceil(work / BLOCK_ROWS.of(spark)), task_count(spark))
+    listed = sum(sizes.values()) * width
+    worthwhile = min(math.ceil(listed * len(trees) / BLOCK_ROWS.of(spark)), task_count(spark))
+    # Every stretch reports on all open leaves, so short lists are cut only to fill the cores.
+    tasks = min(worthwhile, tasks_for(spark, listed))
     widest = min(2 ** max(max(rules.max_depth for rules in variants) - 1, 0), max(sizes.values()))
     at_once = max(TALLIES_AT_ONCE // ((tasks + len(sizes) * width) * widest), 1)
 
@@ -103,7 +105,7 @@ def _grow_together(lists: RDD, frontiers: Frontiers, width: int, max_nodes: int)
                 best = Choice.empty(outlook.totals)
                 for stretch, found in choices:
                     if stretch.fold == fold:
-                        best.improve(np.arange(len(best.scores)), found[at])
+                        best.improve(*found[at])
                 frontiers[fold][at] = _split(frontier, outlook.totals, best)
                 if len(frontiers[fold][at].forest.tree) > max_nodes:
                     raise ValueError(f"The trees have over {max_nodes} nodes; lower max_depth")
@@ -150,14 +152,14 @@ def _outlook(frontier: Frontier, fold: int, at: int, tallies: Sequence, width: i
 
 def _choose(
     stretch: Stretch, blocks: Iterator[Cells], plans: Mapping[int, tuple[Frontier, Outlook]]
-) -> dict[int, Choice]:
+) -> dict[int, tuple[np.ndarray, Choice]]:
     frontiers, wanted, scans = {}, {}, {}
     for at, (frontier, outlook) in plans.items():
         frontiers[at], wanted[at] = frontier, outlook.allowed[:, stretch.feature]
         scans[at] = Scan(frontier.rules, stretch.feature, outlook.before[stretch], outlook.totals)
     for at, entries in entries_of(blocks, stretch.feature, frontiers, wanted):
         scans[at].add(entries)
-    return {at: scan.best for at, scan in scans.items()}
+    return {at: scan.best.found() for at, scan in scans.items()}
 
 
 def _split(frontier: Frontier, totals: np.ndarray, best: Choice) -> Frontier:

@@ -93,6 +93,11 @@ class Choice(NamedTuple):
         n = totals.shape[1]
         return cls(np.full(n, math.inf), np.zeros(n, int), np.zeros(n), np.zeros_like(totals))
 
+    def found(self) -> tuple[np.ndarray, Choice]:
+        """The leaves that have a split, and their splits."""
+        leaves = np.flatnonzero(np.isfinite(self.scores))
+        return leaves, Choice(*(each[..., leaves] for each in self))
+
     def improve(self, leaves: np.ndarray, later: Choice) -> None:
         """Take over the later splits of these leaves that are better by more than a tie."""
         better = later.scores < self.scores[leaves] - TIE

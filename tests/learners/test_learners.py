@@ -266,3 +266,19 @@ def test_nothing_is_learned_from_no_rows(examples, learner, label):
     data = examples(label)
     with pytest.raises(NothingToLearn):
         learner.fit(data.with_rows(data.rows.limit(0)))
+
+
+def test_a_forest_sends_no_more_to_the_session_with_more_partitions(spark, examples, monkeypatch):
+    def reports(partitions: int) -> int:
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            with limits(spark, block_rows=20):
+                RandomForest(max_depth=1, n_estimators=20).fit(examples("grade"))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+        return len({stretch.partition for stretch, _ in found[-1]})
+
+    found, run, cores = [], levels._over_stretches, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(levels, "_over_stretches", lambda *a: found.append(run(*a)) or found[-1])
+    assert reports(4 * cores) == reports(cores)
