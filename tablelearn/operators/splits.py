@@ -108,8 +108,9 @@ def time_series_folds(df: DataFrame, order: Order, k: int = FOLD_COUNT) -> DataF
     The last ``k`` runs of ``n // (k + 1)`` rows are the folds. The rows before them are only
     trained on, and have a null fold.
     """
-    rows = numbered(df, (), order, "row_no").withColumn("row_no", F.col("row_no") - 1)
-    n = rows.count()
+    n = df.count()
+    rows = numbered(df, Groups((), all_hot=True, n_hot=n), order, "row_no")
+    rows = rows.withColumn("row_no", F.col("row_no") - 1)
     run = n // (k + 1)
     first = n - k * run
     fold = F.when(F.col("row_no") >= first, F.expr(f"(row_no - {first}) div {max(run, 1)}"))
