@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tablelearn.llm.frames import whole_text
 from tablelearn.llm.ragged import Ragged, ranges
-from tablelearn.llm.tasks import Batches, map_partitions, sliced
+from tablelearn.llm.tasks import Batches, map_partitions, release_memory, sliced
 from tablelearn.llm.words import encode_by_chunk
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -89,6 +89,8 @@ class Encoder:
         rows[rows < 0] = len(self.chunks) + np.arange(len(new))
         self.ids = Ragged.concatenate([self.ids, self._tokenize(new)])
         self.chunks = pa.concat_arrays([self.chunks, new])
+        # Each copy is larger than the last, so it would never fit into the room that one leaves.
+        release_memory()
         return self.ids.take(rows)
 
     def _tokenize(self, texts: pa.Array) -> Ragged:
