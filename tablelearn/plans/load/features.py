@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.times import calendar_parts, wall_clock
+from tablelearn.limits import TASK_ROWS
 from tablelearn.operators import series
 from tablelearn.operators.frames import distinct_rows, keep_history, select_columns, union_all
+from tablelearn.operators.groups import spread
 from tablelearn.operators.splits import FOLD_COUNT, time_series_folds
 from tablelearn.plans.load.readings import (
     CUTOFF,
@@ -106,8 +108,12 @@ def load_horizon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of one series for the whole grid: the sum of the feeders' mean readings."""
+    raw = LOAD_READINGS.load(spark, data_dir)
+    rows, n_raw = finite_readings(raw), raw.count()
+    if n_raw > TASK_ROWS.of(spark):
+        rows = spread(rows, n_raw, "feeder_id", TIME)
     system = (
-        distinct_rows(finite_readings(LOAD_READINGS.load(spark, data_dir)))
+        distinct_rows(rows)
         .groupBy("feeder_id", TIME)
         .agg(F.avg(LOAD).alias(LOAD))
         .groupBy(TIME)
