@@ -40,6 +40,11 @@ DEEPEST = 12
 # The bits that the largest value keeps. A double's other 17 hold the sum over a block of rows.
 GRID_BITS = 36
 
+# A level's histograms are handed on to the next if they have at most so many bins, and at least so
+# many rows times outputs per bin. Otherwise moving them costs more than adding up all rows again.
+KEPT_BINS = 65_536
+ENTRIES_PER_KEPT_BIN = 32
+
 
 def grid_for(largest: float) -> float:
     """The step to which values of up to this size are rounded."""
@@ -118,11 +123,19 @@ class TreeBooster(Booster):
     def _grow(
         self, derivatives: Derivatives, problem: Problem
     ) -> Generator[Probe, Any, tuple[tuple[Level, ...], np.ndarray]]:
-        """The levels of a round's trees and the totals of their leaves, in one pass per level."""
-        bins, levels = problem.bins, ()
+        """The levels of a round's trees and the totals of their leaves, in one pass per level.
+
+        Where the parents' histograms are kept, a pass adds up only the lighter child of each.
+        """
+        bins, levels, above = problem.bins, (), None
         slots, totals = np.arange(problem.outputs), np.zeros(problem.outputs, complex)
+        room = min(problem.n_rows * problem.outputs // ENTRIES_PER_KEPT_BIN, KEPT_BINS)
         while len(slots) and len(levels) < self.max_depth:
-            found = yield SplitProbe(derivatives, bins.starts, _cuts(levels), slots, self.penalty)
+            probe = SplitProbe(derivatives, bins.starts, _cuts(levels), slots, self.penalty, above)
+            if above is not None:
+                slots = np.concatenate([slots, slots ^ 1])
+            keeps = len(levels) + 1 < self.max_depth and len(slots) * bins.starts[-1] <= room
+            found = yield probe._replace(keeps_histograms=keeps)
             totals[slots] = found.totals
             splits = np.flatnonzero(found.gains)
             if not len(splits):
@@ -136,8 +149,11 @@ class TreeBooster(Booster):
             levels += (Level(feature, cut.astype(bins.dtype), gain, totals.imag.copy()),)
             totals = np.outer(totals, [1, 0]).ravel()
             totals[2 * parents], totals[2 * parents + 1] = left, right
-            children = np.concatenate([2 * parents, 2 * parents + 1])
-            slots = children[totals.imag[children] >= 2 * MIN_CHILD_COVER]
+            if keeps:
+                slots, above = 2 * parents + (right.imag < left.imag), found.histograms[splits]
+            else:
+                children = np.concatenate([2 * parents, 2 * parents + 1])
+                slots, above = children[totals.imag[children] >= 2 * MIN_CHILD_COVER], None
         return levels, totals
 
 

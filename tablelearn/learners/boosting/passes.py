@@ -14,7 +14,7 @@ from pyspark import RDD, Broadcast, StorageLevel
 
 from tablelearn.learners.blocks import add_parts
 from tablelearn.learners.boosting.binning import Bins, Block
-from tablelearn.learners.boosting.probes import Probe, Progress
+from tablelearn.learners.boosting.probes import Probe, Progress, for_blocks
 from tablelearn.learners.boosting.steps import Step
 
 # The scores are written to the shared folder this often, which bounds what a lost executor costs.
@@ -96,10 +96,10 @@ class ClusterBlocks:
             self._pieces.checkpoint()
 
     def _answer(self, probes: Mapping[FitId, Probe]) -> dict[FitId, Any]:
-        sealed = _sealed(probes)
-        parts = self._pieces.mapPartitions(partial(_sum_by_shard, sealed))
+        questions = _sealed({fit: for_blocks(probe) for fit, probe in probes.items()})
+        parts = self._pieces.mapPartitions(partial(_sum_by_shard, questions))
         n_bytes = 8 * sum(probe.size for probe in probes.values())
-        answers = add_parts(parts, self._shards, n_bytes, partial(_conclude, sealed))
+        answers = add_parts(parts, self._shards, n_bytes, partial(_conclude, _sealed(probes)))
         self._release()
         return answers
 

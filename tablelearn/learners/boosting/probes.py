@@ -7,7 +7,7 @@ draws its conclusion from them, and only that goes back to the booster.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import Any, NamedTuple, Protocol
 
@@ -102,47 +102,58 @@ class Splits(NamedTuple):
     """Per node: the first place in its histogram with the largest gain, and that gain or 0.
 
     ``lefts`` and ``totals`` are the summed derivatives up to that place, and of the whole node.
+    The ``histograms`` themselves come along only if the probe asks for them.
     """
 
     places: np.ndarray
     gains: np.ndarray
     lefts: np.ndarray
     totals: np.ndarray
+    histograms: np.ndarray | None = None
 
 
 class SplitProbe(NamedTuple):
-    """The best ``Splits`` of some slots below the given levels, from their histograms."""
+    """The best ``Splits`` of some slots below the given levels, from their histograms.
+
+    Given the histograms of the slots' ``parents``, the answer goes on with the slots' siblings.
+    Their histograms are what remains of the parents', so their rows need not be added up.
+    """
 
     derivatives: Derivatives
     starts: np.ndarray
     levels: tuple[Cuts, ...]
     slots: np.ndarray
     penalty: float
+    parents: np.ndarray | None = None
+    keeps_histograms: bool = False
 
     @property
     def size(self) -> int:
         return 2 * len(self.slots) * int(self.starts[-1])
 
     def add_to(self, sums: np.ndarray, progress: Progress) -> None:
-        bins, values = progress.block.bins, progress.derivatives(self.derivatives)
-        offset = np.full(len(values) << len(self.levels), -1)
-        offset[self.slots] = np.arange(len(self.slots)) * self.starts[-1]
-        offsets = gather(offset, progress.router.slots(self.levels))
-        if len(self.slots) < len(offset):
-            values, offsets = np.where(offsets < 0, 0, values), np.maximum(offsets, 0)
-        histograms, places = sums.view(complex), np.empty_like(offsets)
-        for start, feature in zip(self.starts, bins):
-            np.add(offsets, feature.astype(np.intp), out=places)
-            np.add.at(histograms[start:], places.ravel(), values.ravel())
+        block, values = progress.block, progress.derivatives(self.derivatives)
+        number = np.full(len(values) << len(self.levels), -1)
+        number[self.slots] = np.arange(len(self.slots))
+        nodes, rows = gather(number, progress.router.slots(self.levels)), None
+        if len(self.slots) < len(number):
+            wanted = np.flatnonzero(nodes >= 0)
+            rows = wanted - wanted // len(block.target) * len(block.target)
+            nodes, values = gather(nodes, wanted), gather(values, wanted)
+        histograms = sums.view(complex).reshape(len(self.slots), -1)
+        _scatter(histograms, nodes, rows, values, zip(self.starts, block.bins))
 
     def conclude(self, sums: np.ndarray) -> Splits:
         histograms = sums.view(complex).reshape(len(self.slots), -1)
+        if self.parents is not None:
+            histograms = np.concatenate([histograms, self.parents - histograms])
         step = max(BINS_AT_ONCE // histograms.shape[1], 1)
         parts = [self._best(histograms[at : at + step]) for at in range(0, len(histograms), step)]
-        return Splits(*map(np.concatenate, zip(*parts)))
+        kept = histograms if self.keeps_histograms else None
+        return Splits(*map(np.concatenate, zip(*parts)), kept)
 
     @np.errstate(divide="ignore", invalid="ignore")
-    def _best(self, histograms: np.ndarray) -> Splits:
+    def _best(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Only filled bins are scored, and each feature's last, which ends its running sums."""
         nodes, width = histograms.shape
         filled = histograms != 0
@@ -168,7 +179,7 @@ class SplitProbe(NamedTuple):
         chosen = winners[winners.searchsorted(firsts)]
         gains = best - totals.real**2 / np.maximum(totals.imag + self.penalty, MIN_CHILD_COVER)
         gains[gains <= NOISE * best] = 0
-        return Splits(places[chosen] % width, gains, lefts[chosen], totals)
+        return places[chosen] % width, gains, lefts[chosen], totals
 
 
 class LeafProbe(NamedTuple):
@@ -231,6 +242,11 @@ class StumpProbe(NamedTuple):
         return Gap(feature, filled[feature][place : place + 2], left[:, place], right[:, place])
 
 
+def for_blocks(probe: Probe) -> Probe:
+    """The probe without what only its conclusion needs."""
+    return probe._replace(parents=None) if isinstance(probe, SplitProbe) else probe
+
+
 def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     """The nearest multiples of the grid."""
     multiples = values * (1 / grid)
@@ -239,6 +255,21 @@ def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     return multiples
 
 
+def _scatter(
+    histograms: np.ndarray,
+    nodes: np.ndarray,
+    rows: np.ndarray | None,
+    values: np.ndarray,
+    features: Iterable[tuple[int, np.ndarray]],
+) -> None:
+    """Add the values of some or all rows to their nodes, for each feature's start and bins."""
+    offsets = nodes * histograms.shape[1]
+    flat, places = histograms.reshape(-1), np.empty(values.shape, np.intp)
+    for start, bins in features:
+        np.add(offsets, (bins if rows is None else gather(bins, rows)).astype(np.intp), out=places)
+        np.add.at(flat[start:], places.ravel(), values.ravel())
+
+
 def _sides(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class weights to the left and to the right of each gap between neighbouring bins."""
     return np.cumsum(weights[:, :-1], axis=1), np.cumsum(weights[:, :0:-1], axis=1)[:, ::-1]
