@@ -16,11 +16,15 @@ from tablelearn.learners.blocks import add_parts
 from tablelearn.learners.boosting.binning import Bins, Block
 from tablelearn.learners.boosting.bundles import bundle_of
 from tablelearn.learners.boosting.probes import Probe, Progress, for_blocks
-from tablelearn.learners.boosting.steps import Step
+from tablelearn.learners.boosting.steps import Step, Trees
 
 # The scores are written to the shared folder this often, which bounds what a lost executor costs.
 CHECKPOINT_ROUNDS = 20
 
+# Storing a regression's blocks anew costs more than taking a shallow step again in each pass of the
+# next round. So a step with up to this many leaves waits, and is stored along with the next one.
+WAITING_LEAVES = 8
+
 # Rows times outputs that a task works on at a time, so that its arrays stay in the CPU's cache.
 PIECE_ENTRIES = 40_000
 
@@ -68,13 +72,13 @@ class ClusterBlocks:
         self._problems, self._shards, self._one_block = problems, shards, one_block
         self._rounds = 0
         self._replaced: list[RDD] = []
-        self._pieces = pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._pieces = self._stored = pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __enter__(self) -> ClusterBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._replaced.append(self._pieces)
+        self._replaced.append(self._stored)
         self._release()
 
     def next_steps(self, requests: Mapping[FitId, Request]) -> dict[FitId, Step]:
@@ -89,11 +93,14 @@ class ClusterBlocks:
 
     def advance(self, steps: Mapping[FitId, Step]) -> None:
         """Add a step to each fit that goes on. The work is done as part of the next job."""
-        self._replaced.append(self._pieces)
+        waits = self._pieces is self._stored and all(map(_may_wait, steps.values()))
         self._pieces = self._pieces.mapPartitions(partial(_advance, _sealed(steps)))
-        self._pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._rounds += 1
-        if self._rounds % CHECKPOINT_ROUNDS == 0:
+        is_due = self._rounds % CHECKPOINT_ROUNDS == 0
+        if is_due or not waits:
+            self._replaced.append(self._stored)
+            self._stored = self._pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if is_due:
             self._pieces.checkpoint()
 
     def _answer(self, probes: Mapping[FitId, Probe]) -> dict[FitId, Any]:
@@ -220,6 +227,10 @@ def _conclude(probes: Mapping[FitId, bytes], fit: FitId, sums: np.ndarray) -> An
     return pickle.loads(probes[fit]).conclude(sums)
 
 
+def _may_wait(step: Step) -> bool:
+    return isinstance(step, Trees) and len(step.values) <= WAITING_LEAVES
+
+
 def _advance(steps: Mapping[FitId, bytes], pieces: Iterable[tuple]) -> Iterator[tuple]:
     opened = {}
     for shard, fits in pieces:
