@@ -5,6 +5,8 @@ stretch, the second finds the best split there. Only those tallies and splits le
 """
 
 import math
+import pickle
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
@@ -114,18 +116,23 @@ def _grow_together(lists: RDD, frontiers: Frontiers, width: int, max_nodes: int)
 def _over_stretches(
     lists: RDD, work: Callable[[Stretch, Iterator[Cells], Any], Any], by_fold: Mapping[int, Any]
 ) -> list[tuple[Stretch, Any]]:
-    """What ``work`` makes of each stretch and its fold's value, in the order of the lists."""
+    """What ``work`` makes of each stretch and its fold's value, in the order of the lists.
+
+    Spark sends task results as they are. These are mostly small counts and repeated feature values
+    held as doubles, so they are compressed for the way.
+    """
     shared = {fold: lists.context.broadcast(value) for fold, value in by_fold.items()}
 
-    def run(partition: int, blocks: Iterator[tuple]) -> Iterator[tuple[Stretch, Any]]:
+    def run(partition: int, blocks: Iterator[tuple]) -> Iterator[tuple[Stretch, bytes]]:
         for (fold, feature), own in groupby(blocks, itemgetter(0)):
             stretch = Stretch(fold, feature, partition)
-            yield stretch, work(stretch, map(itemgetter(1), own), shared[fold].value)
+            report = work(stretch, map(itemgetter(1), own), shared[fold].value)
+            yield stretch, zlib.compress(pickle.dumps(report), zlib.Z_BEST_SPEED)
 
     found = lists.mapPartitionsWithIndex(run).collect()
     for each in shared.values():
         each.destroy()
-    return found
+    return [(stretch, pickle.loads(zlib.decompress(report))) for stretch, report in found]
 
 
 def _tally(
